@@ -30,16 +30,16 @@ def onboarded_actors(acquisition: DataFrame, cfg: AnalysisConfig = DEFAULT_CONFI
     )
 
 
+def _min_kyc_rows(users: DataFrame, cfg: AnalysisConfig) -> DataFrame:
+    return users.where(
+        (F.col("current_kyc_level") == F.lit(cfg.min_kyc_level))
+        & F.col("onb_success_date").between(F.lit(cfg.start), F.lit(cfg.end))
+    ).select("actor_id")
+
+
 def min_kyc_actors(users: DataFrame, cfg: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """Users at the exact minimum KYC level whose onboarding completed in the period."""
-    return (
-        users.where(
-            (F.col("current_kyc_level") == F.lit(cfg.min_kyc_level))
-            & F.col("onb_success_date").between(F.lit(cfg.start), F.lit(cfg.end))
-        )
-        .select("actor_id")
-        .distinct()
-    )
+    return _min_kyc_rows(users, cfg).distinct()
 
 
 def risk_blocked_actors(risk: DataFrame, cfg: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -63,9 +63,9 @@ def closed_accounts(users: DataFrame) -> DataFrame:
 
 
 def excluded_actor_ids(users: DataFrame, risk: DataFrame, cfg: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Ids removed by any exclusion rule (may repeat)."""
+    """Ids removed by any exclusion rule (may repeat; the anti join needs no distinct)."""
     return (
-        min_kyc_actors(users, cfg)
+        _min_kyc_rows(users, cfg)
         .unionByName(risk_blocked_actors(risk, cfg).select("actor_id"))
         .unionByName(closed_accounts(users))
     )

@@ -52,16 +52,18 @@ def daily_txn_counts(cohort: DataFrame, savings_legs: DataFrame) -> DataFrame:
     """Daily distinct savings transactions of cohort users, without building pay_details.
 
     Equal to :func:`daily_counts_from_details` over the pay_details table: legs
-    are reduced to daily counts first and only then restricted to the cohort,
-    and cohort users without legs get (actor_id, NULL, 0).
+    are reduced to daily counts first and only then restricted to the cohort
+    (so the join sees one row per actor and day, never a busy actor's raw
+    legs), and cohort users without legs get (actor_id, NULL, 0). Both parts
+    read the same daily counts, so the ledger is scanned once.
     """
     legs = savings_legs.where(F.col("actor_id").isNotNull())
-    daily = restrict_to_cohort(daily_counts_from_details(legs), cohort)
-    leg_actors = legs.select("actor_id").distinct()
+    all_daily = daily_counts_from_details(legs)
+    daily = restrict_to_cohort(all_daily, cohort)
     inactive = (
         cohort.select("actor_id")
         .distinct()
-        .join(leg_actors, "actor_id", "left_anti")
+        .join(all_daily.select("actor_id"), "actor_id", "left_anti")
         .select("actor_id", F.lit(None).cast("date").alias("txn_date"), F.lit(0).cast("long").alias("txn_count"))
     )
     return daily.unionByName(inactive)

@@ -29,6 +29,7 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("version", T.StringType()),
         T.StructField("path", T.StringType()),
         T.StructField("rows", T.LongType()),
+        T.StructField("batch", T.StringType()),
     ]
 )
 
@@ -77,17 +78,29 @@ class TableStore:
     def _commits(self, name: str) -> str:
         return _join(self.location(name), "_commits")
 
-    def current(self, name: str) -> str | None:
-        """Path of the latest committed version of `name`, or None."""
+    def _log(self, name: str) -> DataFrame | None:
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits(name))
-            row = log.agg(F.max_by("path", "version").alias("path")).first()
+            log.limit(1).collect()
         except Exception as exc:  # no commit log yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
+        return log
+
+    def current(self, name: str) -> str | None:
+        """Path of the latest committed version of `name`, or None."""
+        log = self._log(name)
+        if log is None:
+            return None
+        row = log.agg(F.max_by("path", "version").alias("path")).first()
         return None if row is None else row["path"]
 
+    def applied(self, name: str, batch_id: str) -> bool:
+        """Whether a merge of batch `batch_id` into `name` has been committed."""
+        log = self._log(name)
+        return log is not None and log.where(F.col("batch") == batch_id).limit(1).count() > 0
+
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
 
@@ -104,6 +117,7 @@ class TableStore:
         *,
         partition_by: Sequence[str] = (),
         count_rows: bool = True,
+        batch_id: str | None = None,
     ) -> int | None:
         """Write `df` as the new version of `name` and commit it.
 
@@ -117,7 +131,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         rows = self.spark.read.parquet(path).count() if count_rows else None
-        record = self.spark.createDataFrame([(version, path, rows)], _COMMIT_SCHEMA)
+        record = self.spark.createDataFrame([(version, path, rows, batch_id)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._commits(name))
         return rows
 
@@ -126,13 +140,41 @@ class TableStore:
         name: str,
         updates: DataFrame,
         resolve: Callable[[DataFrame], DataFrame],
+        batch_id: str | None = None,
     ) -> int | None:
         """Replace `name` with ``resolve(current rows UNION ALL updates)``.
 
         `resolve` collapses rows to one per key (for example a min/max per key,
-        or the latest version by a timestamp); it must be idempotent so that
-        merging the same batch twice leaves the table unchanged.
+        or the latest version by a timestamp). When `batch_id` is given and a
+        merge of that batch is already committed, nothing happens, so additive
+        merges (counts) stay exact when a batch is delivered twice.
         """
+        if batch_id is not None and self.applied(name, batch_id):
+            return None
         current = self.read(name) if self.exists(name) else None
         combined = updates if current is None else current.unionByName(updates)
-        return self.publish(resolve(combined), name)
+        return self.publish(resolve(combined), name, count_rows=False, batch_id=batch_id)
+
+    def append_new(self, name: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> None:
+        """Append the rows of `rows` whose `key` is not stored yet (an insert-only merge).
+
+        The stored rows act as the set of keys seen so far; with `partition_by`
+        columns in the key, the anti join reads only the partitions the new
+        rows touch. Appending the same rows again adds nothing.
+        """
+        path = _join(self.location(name), "data")
+        try:
+            existing = self.spark.read.schema(rows.schema).parquet(path)
+            existing.limit(1).collect()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            existing = None
+        new = rows if existing is None else rows.join(existing.select(*key), list(key), "left_anti")
+        writer = new.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+
+    def read_appended(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(_join(self.location(name), "data"))
