@@ -28,7 +28,7 @@ def names() -> list[str]:
 def statement(name: str) -> str:
     """The complete DuckDB statement for job `name`."""
     body = _text(f"{name}.sql").strip()
-    if not body.upper().startswith("WITH"):
+    if not body.upper().startswith("WITH") or body.upper().startswith("WITH RECURSIVE"):
         return body
     common = _text("common.sql").strip().rstrip(",")
     return "WITH " + common + ",\n" + body[4:].lstrip()
