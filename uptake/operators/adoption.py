@@ -104,7 +104,7 @@ def adoption_by_onboarding_month(cohort: DataFrame, feature_base: DataFrame) ->
 
 
 def acquisition_channel(acquisition: DataFrame) -> DataFrame:
-    """Channel per actor: that of the earliest sign-up (ties: smallest non-NULL channel)."""
+    """Channel (and platform) per actor: those of the earliest sign-up (ties: smallest non-NULL channel)."""
     first = (
         acquisition.where(F.col("account_created_at_ist").isNotNull())
         .groupBy("actor_id")
@@ -112,9 +112,10 @@ def acquisition_channel(acquisition: DataFrame) -> DataFrame:
             F.col("account_created_at_ist").alias("t"),
             F.col("acquisition_channel").isNull().alias("missing"),
             F.col("acquisition_channel").alias("channel"),
+            F.col("platform").alias("platform"),
         )).alias("m"))
     )
-    return first.select("actor_id", F.col("m.channel").alias("channel"))
+    return first.select("actor_id", F.col("m.channel").alias("channel"), F.col("m.platform").alias("platform"))
 
 
 def adoption_by_channel(cohort: DataFrame, acquisition: DataFrame, adoptions: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what each job returns.
 
-Tests run these statements over the same Parquet tables, registered as views
+Statements of streaming jobs live beside them in ``uptake.streaming``. Tests
+run these statements over the same Parquet tables, registered as views
 under their table names, and compare the results with the Spark jobs. Each
 ``<job>.sql`` starts with ``WITH`` and may use the shared relations defined in
 ``common.sql`` (legs, cohort, feature activity, daily counts, anchors);
@@ -12,17 +13,27 @@ from __future__ import annotations
 from importlib import resources
 
 
+# Packages whose folders hold reference statements, besides this one.
+_OTHER_HOMES = ("uptake.streaming",)
+
+
 def _text(name: str) -> str:
-    return resources.files(__package__).joinpath(name).read_text()
+    here = resources.files(__package__).joinpath(name)
+    if here.is_file():
+        return here.read_text()
+    for pkg in _OTHER_HOMES:
+        there = resources.files(pkg).joinpath(name)
+        if there.is_file():
+            return there.read_text()
+    raise FileNotFoundError(name)
 
 
 def names() -> list[str]:
     """Jobs that have a reference statement."""
-    return sorted(
-        p.name[:-4]
-        for p in resources.files(__package__).iterdir()
-        if p.name.endswith(".sql") and p.name != "common.sql"
-    )
+    found = set()
+    for pkg in (__package__,) + _OTHER_HOMES:
+        found.update(p.name[:-4] for p in resources.files(pkg).iterdir() if p.name.endswith(".sql") and p.name != "common.sql")
+    return sorted(found)
 
 
 def statement(name: str) -> str:

@@ -170,7 +170,16 @@ class TableStore:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
             existing = None
-        new = rows if existing is None else rows.join(existing.select(*key), list(key), "left_anti")
+        if existing is None:
+            new = rows
+        else:
+            # NULL-safe key equality, so rows with NULL key columns are not re-appended.
+            seen = existing.select(*[F.col(k).alias(f"_seen_{k}") for k in key])
+            cond = None
+            for k in key:
+                c = F.col(k).eqNullSafe(F.col(f"_seen_{k}"))
+                cond = c if cond is None else cond & c
+            new = rows.join(seen, cond, "left_anti")
         writer = new.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
