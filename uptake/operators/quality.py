@@ -10,11 +10,11 @@ from uptake.functions import utc_date
 # Ledger checks, in the order they are applied; the first failing one is the
 # row's reason.
 LEDGER_CHECKS = (
-    ("missing_transaction_id", F.col("transaction_id").isNull()),
-    ("missing_status", F.col("transaction_status").isNull()),
-    ("missing_direction", F.col("credit_debit").isNull()),
-    ("missing_initiator_flag", F.col("user_initiated_txn_flag").isNull()),
-    ("missing_parties", F.col("actor_from_id").isNull() & F.col("actor_to_id").isNull()),
+    ("missing_transaction_id", lambda: F.col("transaction_id").isNull()),
+    ("missing_status", lambda: F.col("transaction_status").isNull()),
+    ("missing_direction", lambda: F.col("credit_debit").isNull()),
+    ("missing_initiator_flag", lambda: F.col("user_initiated_txn_flag").isNull()),
+    ("missing_parties", lambda: F.col("actor_from_id").isNull() & F.col("actor_to_id").isNull()),
 )
 VALID = "valid"
 
@@ -22,7 +22,8 @@ VALID = "valid"
 def with_ledger_reason(txns: DataFrame) -> DataFrame:
     """Add ``reason``: the first failing ledger check, or 'valid'."""
     reason = None
-    for name, failing in LEDGER_CHECKS:
+    for name, check in LEDGER_CHECKS:
+        failing = check()
         reason = F.when(failing, F.lit(name)) if reason is None else reason.when(failing, F.lit(name))
     return txns.withColumn("reason", reason.otherwise(F.lit(VALID)))
 
