@@ -76,8 +76,10 @@ def assert_same_bag(spark_df, duck_result, float_tol: float = 0.0101):
                 assert a == b, (g, w)
 
 
-def assert_same_sequence(spark_rows, duck_rows, key_len: int):
-    """Rows come in the same order on their first `key_len` columns."""
-    got = [tuple(_norm(v) for v in r)[:key_len] for r in spark_rows]
-    want = [tuple(_norm(v) for v in r)[:key_len] for r in duck_rows]
+def assert_same_sequence(spark_df, duck_result, sort_columns):
+    """Rows come in the same order on the given sort columns."""
+    cols, rows = duck_result
+    idx = [cols.index(c) for c in sort_columns]
+    got = [tuple(_norm(r[c]) for c in sort_columns) for r in spark_df.collect()]
+    want = [tuple(_norm(r[i]) for i in idx) for r in rows]
     assert got == want

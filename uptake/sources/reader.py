@@ -99,6 +99,22 @@ class Sources:
         if missing:
             raise ValueError(f"no location for sources: {missing}")
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Sources":
+        """Sources backed by DataFrames (for example tables already in a catalog).
+
+        Each frame is checked and projected to its declared schema like a file.
+        """
+        obj = cls.__new__(cls)
+        obj.spark = spark
+        obj.source_dir = None
+        obj.locations = {}
+        for name in SOURCE_SCHEMAS:
+            if name not in frames:
+                raise ValueError(f"missing source {name}")
+            obj.__dict__[name] = conform(frames[name], name)
+        return obj
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 

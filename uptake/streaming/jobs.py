@@ -65,9 +65,14 @@ class StreamContext:
 # ------------------------------------------------------------------ dedup
 
 def dedup_events_batch(batch: DataFrame) -> DataFrame:
-    """Within one batch, the earliest delivery of each event id."""
-    first = batch.groupBy("event_id").agg(F.min_by(F.struct(*batch.columns), "received_at").alias("e"))
-    return first.select("e.*")
+    """Within one batch, the earliest delivery of each event id.
+
+    Ties on ``received_at`` go to the smallest row, so the choice is
+    deterministic whatever the order of rows within the batch.
+    """
+    others = [c for c in batch.columns if c not in ("event_id", "received_at")]
+    first = batch.groupBy("event_id").agg(F.min(F.struct("received_at", *others)).alias("e"))
+    return first.select("event_id", *[F.col(f"e.{c}").alias(c) for c in others], F.col("e.received_at").alias("received_at"))
 
 
 def app_events_dedup_stream(spark: SparkSession, source_dir: str, ctx: StreamContext | None = None,
@@ -76,13 +81,15 @@ def app_events_dedup_stream(spark: SparkSession, source_dir: str, ctx: StreamCon
 
     Deliveries are read in arrival order, so the first delivery stored for an
     id is its earliest; within a batch the earliest ``received_at`` is kept.
-    The sink is partitioned by the event's partition date, which redeliveries
-    share, so each batch only reads the stored dates it touches.
+    Each batch is anti-joined with the ids already stored (only the id column
+    is read), keyed on the id alone so that even a redelivery whose other
+    columns differ is dropped. The sink is partitioned by the event's
+    partition date for its readers.
     """
     ctx = ctx or StreamContext(spark, source_dir, "app_events_dedup")
 
     def handle(batch: DataFrame, _epoch: int) -> None:
-        ctx.store.append_new("app_events_dedup", dedup_events_batch(batch), key=["date", "event_id"], partition_by=["date"])
+        ctx.store.append_new("app_events_dedup", dedup_events_batch(batch), key=["event_id"], partition_by=["date"])
 
     _run(stream_source(spark, source_dir, "app_events", max_files_per_trigger), handle, ctx.checkpoint)
     return ctx.store.read_appended("app_events_dedup").select(*SOURCE_SCHEMAS["app_events"].fieldNames())
