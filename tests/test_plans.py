@@ -13,11 +13,20 @@ def _plan(df) -> str:
 
 
 def _ledger_scans(df) -> list[str]:
-    """The formatted-plan sections of Parquet scans of the ledger."""
+    """Formatted-plan sections of the Parquet scans of the ledger that the
+    (final, when adaptive execution has run) plan contains."""
+    import re
+
     mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     text = df._jdf.queryExecution().explainString(mode)
-    sections = text.split("\n\n")
-    return [s for s in sections if "Scan parquet" in s and "pay_transactions" in s]
+    tree, _, details = text.partition("\n\n")
+    if "== Final Plan ==" in tree:
+        tree = tree.split("== Final Plan ==")[1].split("== Initial Plan ==")[0]
+    ids = set(re.findall(r"Scan parquet\s+\((\d+)\)", tree))
+    sections = [s.strip() for s in details.split("\n\n")]
+    return [s for s in sections
+            if re.match(r"\((\d+)\) Scan parquet", s) and re.match(r"\((\d+)\)", s).group(1) in ids
+            and "pay_transactions" in s]
 
 
 @pytest.mark.parametrize("name", [
@@ -33,6 +42,7 @@ def test_no_python_or_cartesian(spark, data_root, name):
 
 def test_feature_activity_scans_the_ledger_once_with_pushdown(spark, data_root):
     df = job("feature_activity")(spark, os.path.join(data_root, "sf0.001"))
+    df.collect()
     scans = _ledger_scans(df)
     assert len(scans) == 1
     assert "EqualTo(transaction_status,SUCCESS)" in scans[0]
@@ -40,5 +50,14 @@ def test_feature_activity_scans_the_ledger_once_with_pushdown(spark, data_root):
 
 
 def test_report_does_not_read_payload_columns(spark, data_root):
-    scans = _ledger_scans(job("cross_attach_report")(spark, os.path.join(data_root, "sf0.001")))
+    df = job("cross_attach_report")(spark, os.path.join(data_root, "sf0.001"))
+    df.collect()
+    scans = _ledger_scans(df)
     assert scans and all("raw_notification_details" not in s for s in scans)
+
+
+def test_reports_scan_the_ledger_once(spark, data_root):
+    for name in ("cross_attach_report", "delayed_adopter_report"):
+        df = job(name)(spark, os.path.join(data_root, "sf0.001"))
+        df.collect()
+        assert len(_ledger_scans(df)) == 1, name

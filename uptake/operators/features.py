@@ -194,6 +194,59 @@ def classify_events(events: DataFrame, rules: Sequence[FeatureRule], cfg: Analys
     return _explode_labels(events, labelled, F.col("user_id"), utc_date(F.col("timestamp")))
 
 
+def leg_facts(txns: DataFrame, cfg: AnalysisConfig = DEFAULT_CONFIG, rules: Sequence[FeatureRule] = DEFAULT_RULES) -> DataFrame:
+    """Distinct per-day facts of the ledger from one scan.
+
+    Rows ``(actor_id, txn_date, feature_name, transaction_id, is_label)`` are
+    either a rule label earned that day (``is_label``, ``transaction_id``
+    NULL) or a savings transaction of that day (``feature_name`` NULL). Both
+    the feature table and the daily transaction counts read this one
+    relation, so the ledger is scanned and shuffled once for both: consumers
+    split it on ``is_label``, an aggregate output, which the optimizer keeps
+    above the shared aggregation, so both plans share one exchange.
+    """
+    types = tuple(dict.fromkeys(cfg.savings_account_types + cfg.tpap_account_types))
+    legs = ledger_legs(txns, types, cfg)
+    acct = F.col("account_from_type")
+    in_class = {
+        "savings": acct.isin(*cfg.savings_account_types),
+        "tpap": acct.isin(*cfg.tpap_account_types),
+        "legs": acct.isin(*cfg.savings_account_types) | acct.isin(*cfg.tpap_account_types),
+    }
+    none = F.lit(None).cast("string")
+    facts = [
+        F.when(in_class[r.source] & r.predicate(cfg, legs.schema), F.struct(r.label_column().alias("l"), none.alias("t")))
+        for r in rules if r.source in _LEG_SOURCES
+    ]
+    facts.append(F.when(in_class["savings"], F.struct(none.alias("l"), F.col("transaction_id").alias("t"))))
+    return (
+        legs.select("actor_id", "txn_date", F.explode(F.array_compact(F.array(*facts))).alias("f"))
+        .select("actor_id", "txn_date", F.col("f.l").alias("feature_name"), F.col("f.t").alias("transaction_id"))
+        .groupBy("actor_id", "txn_date", "feature_name", "transaction_id")
+        .agg(F.max(F.col("feature_name").isNotNull()).alias("is_label"))
+    )
+
+
+def activity_from_facts(
+    facts: DataFrame,
+    usage: DataFrame | None,
+    events: DataFrame | None,
+    cohort: DataFrame,
+    cfg: AnalysisConfig = DEFAULT_CONFIG,
+    rules: Sequence[FeatureRule] = DEFAULT_RULES,
+) -> DataFrame:
+    """:func:`feature_activity` with the ledger part taken from :func:`leg_facts`."""
+    rows = facts.where(F.col("is_label")).select(
+        "actor_id", F.col("txn_date").alias("feature_activity_date"), "feature_name"
+    )
+    for part in (classify_usage(usage, rules, cfg) if usage is not None else None,
+                 classify_events(events, rules, cfg) if events is not None else None):
+        if part is not None:
+            rows = rows.unionByName(part)
+    rows = restrict_to_cohort(rows.distinct(), cohort)
+    return with_first_activity(rows).select(*ACTIVITY_COLUMNS)
+
+
 def with_first_activity(activity: DataFrame) -> DataFrame:
     """Add the earliest day per actor and label to distinct activity rows."""
     w = Window.partitionBy("actor_id", "feature_name")

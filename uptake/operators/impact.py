@@ -69,6 +69,25 @@ def daily_txn_counts(cohort: DataFrame, savings_legs: DataFrame) -> DataFrame:
     return daily.unionByName(inactive)
 
 
+def daily_txn_counts_from_facts(cohort: DataFrame, facts: DataFrame) -> DataFrame:
+    """:func:`daily_txn_counts` from the savings-transaction rows of ``leg_facts``
+    (already distinct per actor, day and transaction)."""
+    txns = facts.where(~F.col("is_label"))
+    all_daily = (
+        txns.groupBy("actor_id", "txn_date")
+        .agg(F.count("transaction_id").alias("txn_count"))
+        .where(F.col("actor_id").isNotNull())
+    )
+    daily = restrict_to_cohort(all_daily, cohort)
+    inactive = (
+        cohort.select("actor_id")
+        .distinct()
+        .join(all_daily.select("actor_id"), "actor_id", "left_anti")
+        .select("actor_id", F.lit(None).cast("date").alias("txn_date"), F.lit(0).cast("long").alias("txn_count"))
+    )
+    return daily.unionByName(inactive)
+
+
 # ------------------------------------------------------------------- anchors
 
 def first_adoptions(feature_base: DataFrame) -> DataFrame:

@@ -76,10 +76,14 @@ class Analysis:
         return pay_details(self.cohort, self.savings_legs)
 
     # ------------------------------------------------------------- features
+    @cached_property
+    def leg_facts(self) -> DataFrame:
+        return fe.leg_facts(self.src.pay_transactions, self.cfg)
+
     @cached_property
     def activity(self) -> DataFrame:
-        return fe.feature_activity(
-            self.src.pay_transactions, self.src.fc_usage_base_static, self.src.app_events, self.cohort, self.cfg
+        return fe.activity_from_facts(
+            self.leg_facts, self.src.fc_usage_base_static, self.src.app_events, self.cohort, self.cfg
         )
 
     def rule_activity(self, name: str, cfg: AnalysisConfig | None = None) -> DataFrame:
@@ -98,7 +102,7 @@ class Analysis:
     # --------------------------------------------------------------- impact
     @cached_property
     def daily(self) -> DataFrame:
-        return im.daily_txn_counts(self.cohort, self.savings_legs)
+        return im.daily_txn_counts_from_facts(self.cohort, self.leg_facts)
 
     @cached_property
     def adoptions(self) -> DataFrame:
