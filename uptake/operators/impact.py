@@ -225,9 +225,10 @@ def cross_attach_impact(
 
 def adoption_day_offsets(delayed: DataFrame, daily: DataFrame, span: int = 90) -> DataFrame:
     """Each delayed anchor with the user's daily counts within `span` days either side."""
+    # Days without a date (users without legs) fall out of the window test itself.
     joined = _window_join(
         delayed.select("actor_id", "feature_name", "feature_first_activity_date"),
-        daily.where(F.col("txn_date").isNotNull()),
+        daily,
         [DayWindow(-span, span)],
         "inner",
     )
