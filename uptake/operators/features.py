@@ -247,6 +247,22 @@ def activity_from_facts(
     return with_first_activity(rows).select(*ACTIVITY_COLUMNS)
 
 
+def classify(source: DataFrame, kind: str, rules: Sequence[FeatureRule] = DEFAULT_RULES,
+             cfg: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame | None:
+    """(actor_id, feature_activity_date, feature_name) rows of one source under the rules.
+
+    `kind` is ``legs`` (ledger legs of any account type), ``usage`` or
+    ``events``; rules reading other sources are ignored.
+    """
+    if kind == "legs":
+        return classify_legs(source, rules, cfg)
+    if kind == "usage":
+        return classify_usage(source, rules, cfg)
+    if kind == "events":
+        return classify_events(source, rules, cfg)
+    raise ValueError(f"unknown source kind {kind!r}")
+
+
 def with_first_activity(activity: DataFrame) -> DataFrame:
     """Add the earliest day per actor and label to distinct activity rows."""
     w = Window.partitionBy("actor_id", "feature_name")

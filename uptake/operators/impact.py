@@ -141,7 +141,14 @@ def delayed_adopters(adoptions: DataFrame, onboarded: DataFrame, min_days: int =
 
 # ------------------------------------------------------------- window pairing
 
-def _window_join(adoptions: DataFrame, daily: DataFrame, windows: list[DayWindow], how: str) -> DataFrame:
+def align_to_adoption(adoptions: DataFrame, daily: DataFrame, windows: list[DayWindow], how: str = "left") -> DataFrame:
+    """Pair each anchor with its user's daily counts whose day offset falls in any window.
+
+    A keyed range join: equality on the user plus the window test in the join
+    condition (never in a later filter), so with ``how="left"`` an anchor
+    without activity keeps one row with NULL day columns. Adds ``day_offset``;
+    the daily columns come back as ``d_actor_id``, ``d_txn_date``, ``d_txn_count``.
+    """
     a = adoptions.alias("a")
     d = daily.select(
         F.col("actor_id").alias("d_actor_id"), F.col("txn_date").alias("d_txn_date"), F.col("txn_count").alias("d_txn_count")
@@ -169,7 +176,7 @@ def window_counts(
     after_name: str,
 ) -> DataFrame:
     """Per anchor, summed daily counts in the before and after windows (0 when none)."""
-    joined = _window_join(adoptions, daily, [before, after], "left")
+    joined = align_to_adoption(adoptions, daily, [before, after], "left")
     return joined.groupBy("actor_id", "feature_name", "feature_first_activity_date").agg(
         _window_sum(after).alias(after_name),
         _window_sum(before).alias(before_name),
@@ -226,7 +233,7 @@ def cross_attach_impact(
 def adoption_day_offsets(delayed: DataFrame, daily: DataFrame, span: int = 90) -> DataFrame:
     """Each delayed anchor with the user's daily counts within `span` days either side."""
     # Days without a date (users without legs) fall out of the window test itself.
-    joined = _window_join(
+    joined = align_to_adoption(
         delayed.select("actor_id", "feature_name", "feature_first_activity_date"),
         daily,
         [DayWindow(-span, span)],
@@ -242,16 +249,20 @@ def adoption_day_offsets(delayed: DataFrame, daily: DataFrame, span: int = 90) -
     )
 
 
-def window_activity(offsets: DataFrame, cfg: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Transactions per (feature, window, actor) in the 'M2' and '-M2' windows."""
+def label_relative_window(offsets: DataFrame, cfg: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Label each day offset 'M2' (61..90 after) or '-M2' (90..61 before); drop other days."""
     off = F.col("day_offset")
     label = (
         F.when(off.between(cfg.delayed_after.lo, cfg.delayed_after.hi), F.lit("M2"))
         .when(off.between(cfg.delayed_before.lo, cfg.delayed_before.hi), F.lit("-M2"))
     )
+    return offsets.withColumn("mx_months", label).where(F.col("mx_months").isNotNull())
+
+
+def window_activity(offsets: DataFrame, cfg: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Transactions per (feature, window, actor) in the 'M2' and '-M2' windows."""
     return (
-        offsets.withColumn("mx_months", label)
-        .where(F.col("mx_months").isNotNull())
+        label_relative_window(offsets, cfg)
         .groupBy("feature_name", "mx_months", "actor_id")
         .agg(F.sum("txn_count").cast("long").alias("txn_count"))
     )

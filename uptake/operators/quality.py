@@ -87,24 +87,25 @@ def upi_link_funnel(events: DataFrame) -> DataFrame:
 def latest_ledger_versions(txns: DataFrame) -> DataFrame:
     """One current row per transaction id: latest update time, its status, number of versions.
 
-    Rows carry a ``row_versions`` count so that already-resolved rows and new
-    rows merge with the same rule: latest time wins, the greatest non-NULL
-    status among rows at that time, versions add up.
+    One aggregation: the maximum of (update time, status) picks the latest
+    time and, among rows at that time, the greatest non-NULL status (NULL
+    sorts lowest). Rows carry a ``row_versions`` count so that resolved rows
+    and new rows merge with the same rule.
     """
     rows = txns if "row_versions" in txns.columns else txns.withColumn("row_versions", F.lit(1).cast("long"))
-    rows = rows.where(F.col("transaction_id").isNotNull())
-    latest = rows.groupBy("transaction_id").agg(
-        F.max("updated_at_ist").alias("latest"), F.sum("row_versions").cast("long").alias("row_versions")
-    )
-    status = (
-        rows.alias("r")
-        .join(latest.alias("l"), "transaction_id")
-        .where(F.col("r.updated_at_ist").eqNullSafe(F.col("l.latest")))
+    latest = (
+        rows.where(F.col("transaction_id").isNotNull())
         .groupBy("transaction_id")
-        .agg(F.max("r.transaction_status").alias("transaction_status"))
+        .agg(
+            F.max(F.struct("updated_at_ist", "transaction_status")).alias("v"),
+            F.sum("row_versions").cast("long").alias("row_versions"),
+        )
     )
-    return latest.join(status, "transaction_id").select(
-        "transaction_id", F.col("latest").alias("updated_at_ist"), "transaction_status", "row_versions"
+    return latest.select(
+        "transaction_id",
+        F.col("v.updated_at_ist").alias("updated_at_ist"),
+        F.col("v.transaction_status").alias("transaction_status"),
+        "row_versions",
     )
 
 

@@ -71,8 +71,11 @@ def cohort_exclusion_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def cohort_size_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sign-ups in the period and how many stay after the exclusions."""
     a = Analysis(spark, source_dir)
-    onboarded = a.onboarded.groupBy("onb_month").agg(F.countDistinct("actor_id").alias("onboarded"))
-    eligible = a.cohort.groupBy("onb_month").agg(F.countDistinct("actor_id").alias("eligible"))
+    # Distinct users per month in two steps: (month, user) pairs, then counts.
+    onboarded = a.onboarded.select("onb_month", "actor_id").distinct().groupBy("onb_month").agg(
+        F.count("actor_id").alias("onboarded"))
+    eligible = a.cohort.select("onb_month", "actor_id").distinct().groupBy("onb_month").agg(
+        F.count("actor_id").alias("eligible"))
     return (
         onboarded.join(eligible, "onb_month", "left")
         .select(

@@ -15,17 +15,29 @@ def duplicate_transaction_ids(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def ledger_validation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Split the ledger into a clean table and a quarantine table (with reasons);
-    return the row count per reason, read from what was written."""
+    """Check every ledger row and write it, with its reason, in one pass.
+
+    The checked ledger is written once, partitioned by reason: the ``valid``
+    partition is the clean ledger and the other partitions are the quarantine,
+    so the ledger is scanned and written a single time. Returns the row count
+    per reason, read back from what was written.
+    """
     store = TableStore.for_sources(spark, source_dir)
     checked = qa.with_ledger_reason(Sources(spark, source_dir).pay_transactions)
-    store.publish(checked.where(F.col("reason") == qa.VALID).drop("reason"), "ledger_clean", count_rows=False)
-    store.publish(checked.where(F.col("reason") != qa.VALID), "ledger_quarantine", count_rows=False)
-    clean = store.read("ledger_clean").groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(qa.VALID).alias("reason"), "row_count"
-    )
-    quarantined = store.read("ledger_quarantine").groupBy("reason").agg(F.count(F.lit(1)).alias("row_count"))
-    return clean.where(F.col("row_count") > 0).unionByName(quarantined)
+    store.publish(checked, "ledger_checked", partition_by=["reason"], count_rows=False)
+    return store.read("ledger_checked").groupBy("reason").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def clean_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger rows that passed every check (written by ledger_validation)."""
+    store = TableStore.for_sources(spark, source_dir)
+    return store.read("ledger_checked").where(F.col("reason") == qa.VALID).drop("reason")
+
+
+def quarantined_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger rows that failed a check, with the first failing reason (written by ledger_validation)."""
+    store = TableStore.for_sources(spark, source_dir)
+    return store.read("ledger_checked").where(F.col("reason") != qa.VALID)
 
 
 def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -150,3 +150,10 @@ class Sources:
 
 def load_sources(spark: SparkSession, source_dir: str, locations: dict[str, str] | None = None) -> Sources:
     return Sources(spark, source_dir, locations)
+
+
+def read_sources(spark: SparkSession, locations: str | dict[str, str]) -> Sources:
+    """The six sources, from a folder or from a mapping of table name to location."""
+    if isinstance(locations, str):
+        return Sources(spark, locations)
+    return Sources(spark, None, locations)

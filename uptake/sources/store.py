@@ -187,3 +187,13 @@ class TableStore:
 
     def read_appended(self, name: str) -> DataFrame:
         return self.spark.read.parquet(_join(self.location(name), "data"))
+
+
+def materialize(df: DataFrame, store: TableStore, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write `df` as the new version of table `name` and return the rows read back.
+
+    Downstream work then reads stored rows instead of recomputing `df`, which
+    also cuts the lineage of long jobs.
+    """
+    store.publish(df, name, partition_by=partition_by, count_rows=False)
+    return store.read(name)
