@@ -132,10 +132,10 @@ def test_old_usage_is_an_adoption_but_not_delayed(spark):
 
 
 def test_self_transfer_counts(spark):
-    same_day = txn(1, JAN10, transaction_id="S1", actor_to_id=1, account_to_type="SAVINGS", credit_debit="Both",
+    same_day = txn(1, JAN10, transaction_id="SELF-1", actor_to_id=1, account_to_type="SAVINGS", credit_debit="Both",
                    debited_at_ist=at(JAN10, 10), credited_at_ist=at(JAN10, 11))
     late = JAN10 + dt.timedelta(days=5)
-    across = txn(1, late, transaction_id="S2", actor_to_id=1, account_to_type="SAVINGS", credit_debit="Both",
+    across = txn(1, late, transaction_id="SELF-2", actor_to_id=1, account_to_type="SAVINGS", credit_debit="Both",
                  debited_at_ist=dt.datetime(late.year, late.month, late.day, 23, 59, 59),
                  credited_at_ist=at(late + dt.timedelta(days=1), 0))
     a = _analysis(spark, txns=[same_day, across], acquisition=[signup(1, JAN10)], users=[user(1)])
