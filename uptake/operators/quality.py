@@ -29,16 +29,23 @@ def with_ledger_reason(txns: DataFrame) -> DataFrame:
 
 
 def duplicate_transaction_ids(txns: DataFrame) -> DataFrame:
-    """Transaction ids on two or more rows: rows, distinct whole rows, statuses, directions."""
-    cols = txns.columns
-    whole = txns.where(F.col("transaction_id").isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    """Transaction ids on two or more rows: rows, distinct whole rows, statuses, directions.
+
+    Repeated ids are found first from the id column alone (counts combine
+    map-side); only their rows are then compared whole, so the wide shuffle of
+    full rows covers the few repeated ids rather than the whole ledger.
+    """
+    ids = txns.where(F.col("transaction_id").isNotNull())
+    repeated = ids.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") >= 2)
+    rows = ids.join(repeated.select("transaction_id"), "transaction_id", "left_semi")
+    whole = rows.groupBy(*txns.columns).agg(F.count(F.lit(1)).alias("copies"))
     per_id = whole.groupBy("transaction_id").agg(
         F.sum("copies").cast("long").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.countDistinct("transaction_status").alias("statuses"),
         F.countDistinct("credit_debit").alias("directions"),
     )
-    return per_id.where(F.col("row_count") >= 2)
+    return per_id
 
 
 def late_arrival_profile(events: DataFrame) -> DataFrame:
