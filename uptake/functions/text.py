@@ -16,10 +16,19 @@ def contains_ci(c: Column, needle: str) -> Column:
     return F.lower(c).contains(needle.lower())
 
 
+# Joins array elements for a substring test; a control character cannot be
+# part of a needle, so a match never spans two elements.
+_ELEMENT_SEPARATOR = "\u0001"
+
+
 def any_element_contains_ci(arr: Column, needle: str) -> Column:
     """Some element of a string array, lower-cased, contains `needle`.
 
-    An empty array gives false; a NULL array gives NULL (which filters out).
+    An empty array gives false; a NULL array gives NULL (which filters out);
+    NULL elements match nothing. Written as one substring test over the joined
+    elements, which stays in generated code.
     """
     n = needle.lower()
-    return F.exists(arr, lambda x: F.lower(x).contains(n))
+    if _ELEMENT_SEPARATOR in n:
+        raise ValueError("needle may not contain the element separator")
+    return F.lower(F.array_join(arr, _ELEMENT_SEPARATOR)).contains(n)

@@ -153,7 +153,8 @@ _LEG_SOURCES = ("savings", "tpap", "legs")
 def _explode_labels(df: DataFrame, labelled: Sequence[Column], actor: Column, day: Column) -> DataFrame:
     return (
         df.select(actor.alias("actor_id"), day.alias("feature_activity_date"),
-                  F.explode(F.array_compact(F.array(*labelled))).alias("feature_name"))
+                  F.explode(F.array(*labelled)).alias("feature_name"))
+        .where(F.col("feature_name").isNotNull())
     )
 
 
@@ -220,7 +221,8 @@ def leg_facts(txns: DataFrame, cfg: AnalysisConfig = DEFAULT_CONFIG, rules: Sequ
     ]
     facts.append(F.when(in_class["savings"], F.struct(none.alias("l"), F.col("transaction_id").alias("t"))))
     return (
-        legs.select("actor_id", "txn_date", F.explode(F.array_compact(F.array(*facts))).alias("f"))
+        legs.select("actor_id", "txn_date", F.explode(F.array(*facts)).alias("f"))
+        .where(F.col("f").isNotNull())
         .select("actor_id", "txn_date", F.col("f.l").alias("feature_name"), F.col("f.t").alias("transaction_id"))
         .groupBy("actor_id", "txn_date", "feature_name", "transaction_id")
         .agg(F.max(F.col("feature_name").isNotNull()).alias("is_label"))

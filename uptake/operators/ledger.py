@@ -112,9 +112,12 @@ def ledger_legs(
         )
     if not candidates:
         raise ValueError("sides must name 'debit' and/or 'credit'")
+    # Explode the candidates and drop the empty ones afterwards (a plain filter
+    # stays in generated code, unlike compacting the array first).
     legs = (
         _qualifying_rows(txns, types)
-        .select(*_PAYLOAD, F.explode(F.array_compact(F.array(*candidates))).alias("leg"))
+        .select(*_PAYLOAD, F.explode(F.array(*candidates)).alias("leg"))
+        .where(F.col("leg").isNotNull())
         .select(
             F.col("leg.actor_id").alias("actor_id"),
             *_PAYLOAD,
