@@ -71,21 +71,17 @@ def daily_txn_counts(cohort: DataFrame, savings_legs: DataFrame) -> DataFrame:
 
 def daily_txn_counts_from_facts(cohort: DataFrame, facts: DataFrame) -> DataFrame:
     """:func:`daily_txn_counts` from the savings-transaction rows of ``leg_facts``
-    (already distinct per actor, day and transaction)."""
+    (already distinct per actor, day and transaction).
+
+    One left join from the cohort's users to the per-day counts gives both the
+    active days and the (actor_id, NULL, 0) rows of users without legs.
+    """
     txns = facts.where(~F.col("is_label"))
-    all_daily = (
-        txns.groupBy("actor_id", "txn_date")
-        .agg(F.count("transaction_id").alias("txn_count"))
-        .where(F.col("actor_id").isNotNull())
-    )
-    daily = restrict_to_cohort(all_daily, cohort)
-    inactive = (
-        cohort.select("actor_id")
-        .distinct()
-        .join(all_daily.select("actor_id"), "actor_id", "left_anti")
-        .select("actor_id", F.lit(None).cast("date").alias("txn_date"), F.lit(0).cast("long").alias("txn_count"))
+    all_daily = txns.groupBy("actor_id", "txn_date").agg(F.count("transaction_id").alias("txn_count"))
+    users = cohort.select("actor_id").distinct()
+    return users.join(all_daily, "actor_id", "left").select(
+        "actor_id", "txn_date", F.coalesce(F.col("txn_count"), F.lit(0)).cast("long").alias("txn_count")
     )
-    return daily.unionByName(inactive)
 
 
 # ------------------------------------------------------------------- anchors
@@ -105,19 +101,17 @@ def first_adoptions(feature_base: DataFrame) -> DataFrame:
 
 
 def first_adoptions_from_activity(cohort: DataFrame, activity: DataFrame) -> DataFrame:
-    """:func:`first_adoptions` computed from cohort and activity directly."""
+    """:func:`first_adoptions` computed from cohort and activity directly.
+
+    A left join from the cohort's users to their first uses keeps one NULL
+    anchor for users without any feature.
+    """
     firsts = activity.groupBy("actor_id", "feature_name").agg(
         F.min("feature_first_activity_date").alias("feature_first_activity_date")
     )
-    none = (
-        cohort.select("actor_id")
-        .distinct()
-        .join(activity.select("actor_id"), "actor_id", "left_anti")
-        .select("actor_id", F.lit(None).cast("string").alias("feature_name"),
-                F.lit(None).cast("date").alias("feature_first_activity_date"))
-    )
+    users = cohort.select("actor_id").distinct()
     return (
-        firsts.unionByName(none)
+        users.join(firsts, "actor_id", "left")
         .withColumn("fa_month", F.trunc("feature_first_activity_date", "month"))
         .select(*ADOPTION_COLUMNS)
     )
