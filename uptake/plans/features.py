@@ -115,7 +115,7 @@ def pay_features_base_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build, write (sorted by actor and activity day) and return the feature table."""
     store = TableStore.for_sources(spark, source_dir)
     store.publish(fe.feature_timeline(Analysis(spark, source_dir).feature_base), "pay_features_base", count_rows=False)
-    return store.read("pay_features_base")
+    return store.written("pay_features_base")
 
 
 def feature_timeline(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def pay_details_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and write pay_details (cohort rows with their savings legs); return the stored rows."""
     store = TableStore.for_sources(spark, source_dir)
     store.publish(Analysis(spark, source_dir).pay_details, "pay_details", count_rows=False)
-    return store.read("pay_details")
+    return store.written("pay_details")
 
 
 def derived_table_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,8 +66,8 @@ def refresh(
     written.append(("pay_details", store.publish(analysis.pay_details, "pay_details")))
     written.append(("pay_features_base", store.publish(fe.feature_timeline(analysis.feature_base), "pay_features_base")))
 
-    details = store.read("pay_details")
-    feature_base = store.read("pay_features_base")
+    details = store.written("pay_details")
+    feature_base = store.written("pay_features_base")
     daily = im.daily_counts_from_details(details)
     adoptions = im.first_adoptions(feature_base)
 

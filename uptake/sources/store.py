@@ -66,6 +66,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, str] = {}
 
     @classmethod
     def for_sources(cls, spark: SparkSession, source_dir: str, area: str = "tables") -> "TableStore":
@@ -81,7 +82,6 @@ class TableStore:
     def _log(self, name: str) -> DataFrame | None:
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits(name))
-            log.limit(1).collect()
         except Exception as exc:  # no commit log yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
@@ -133,8 +133,17 @@ class TableStore:
         rows = self.spark.read.parquet(path).count() if count_rows else None
         record = self.spark.createDataFrame([(version, path, rows, batch_id)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._commits(name))
+        self._written[name] = path
         return rows
 
+    def written(self, name: str) -> DataFrame:
+        """The version of `name` that this store object committed last.
+
+        A job that writes a table and then reads it reads exactly its own
+        version, even if another writer commits in between.
+        """
+        return self.spark.read.parquet(self._written[name])
+
     def merge(
         self,
         name: str,
