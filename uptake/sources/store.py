@@ -167,14 +167,16 @@ class TableStore:
     def append_new(self, name: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> None:
         """Append the rows of `rows` whose `key` is not stored yet (an insert-only merge).
 
-        The stored rows act as the set of keys seen so far; with `partition_by`
-        columns in the key, the anti join reads only the partitions the new
-        rows touch. Appending the same rows again adds nothing.
+        The stored rows act as the set of keys seen so far. Stored keys that
+        reappear are found with a semi join against the batch's keys -- the
+        batch is the small side, so the planner can broadcast it and the
+        stored keys are scanned (one column each) but not shuffled -- and the
+        batch is then anti-joined with that small result. Appending the same
+        rows again adds nothing; keys match NULL-safely.
         """
         path = _join(self.location(name), "data")
         try:
             existing = self.spark.read.schema(rows.schema).parquet(path)
-            existing.limit(1).collect()
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
@@ -182,13 +184,17 @@ class TableStore:
         if existing is None:
             new = rows
         else:
-            # NULL-safe key equality, so rows with NULL key columns are not re-appended.
-            seen = existing.select(*[F.col(k).alias(f"_seen_{k}") for k in key])
-            cond = None
-            for k in key:
-                c = F.col(k).eqNullSafe(F.col(f"_seen_{k}"))
-                cond = c if cond is None else cond & c
-            new = rows.join(seen, cond, "left_anti")
+            def same_key(left: DataFrame, right: DataFrame):
+                cond = None
+                for k in key:
+                    c = left[k].eqNullSafe(right[k])
+                    cond = c if cond is None else cond & c
+                return cond
+
+            seen = existing.select(*key)
+            batch_keys = rows.select(*key)
+            again = seen.join(batch_keys, same_key(seen, batch_keys), "left_semi")
+            new = rows.join(again, same_key(rows, again), "left_anti")
         writer = new.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
