@@ -56,7 +56,8 @@ def test_report_does_not_read_payload_columns(spark, data_root):
     assert scans and all("raw_notification_details" not in s for s in scans)
 
 
-def test_cross_attach_report_scans_the_ledger_once(spark, data_root):
-    df = job("cross_attach_report")(spark, os.path.join(data_root, "sf0.001"))
+@pytest.mark.parametrize("name", ["cross_attach_report", "delayed_adopter_report"])
+def test_reports_scan_the_ledger_once(spark, data_root, name):
+    df = job(name)(spark, os.path.join(data_root, "sf0.001"))
     df.collect()
     assert len(_ledger_scans(df)) == 1

@@ -200,14 +200,16 @@ def leg_facts(txns: DataFrame, cfg: AnalysisConfig = DEFAULT_CONFIG, rules: Sequ
 
     Rows ``(actor_id, txn_date, feature_name, transaction_id, is_label)`` are
     either a rule label earned that day (``is_label``, ``transaction_id``
-    NULL) or a savings transaction of that day (``feature_name`` NULL). Both
-    the feature table and the daily transaction counts read this one
-    relation, so the ledger is scanned and shuffled once for both: consumers
-    split it on ``is_label``, an aggregate output, which the optimizer keeps
-    above the shared aggregation, so both plans share one exchange.
+    NULL) or a savings transaction of that day (``feature_name`` NULL); legs
+    without an actor are dropped. Both the feature table and the daily
+    transaction counts read this one relation, so the ledger is scanned and
+    shuffled once for both: consumers split it on ``is_label``, an aggregate
+    output, which the optimizer keeps above the shared aggregation, so both
+    plans share one exchange. (Consumers should not filter on the grouping
+    columns, which would be pushed below the aggregation and split the plans.)
     """
     types = tuple(dict.fromkeys(cfg.savings_account_types + cfg.tpap_account_types))
-    legs = ledger_legs(txns, types, cfg)
+    legs = ledger_legs(txns, types, cfg).where(F.col("actor_id").isNotNull())
     acct = F.col("account_from_type")
     in_class = {
         "savings": acct.isin(*cfg.savings_account_types),

@@ -77,10 +77,15 @@ def daily_txn_counts_from_facts(cohort: DataFrame, facts: DataFrame) -> DataFram
     active days and the (actor_id, NULL, 0) rows of users without legs.
     """
     txns = facts.where(~F.col("is_label"))
-    all_daily = txns.groupBy("actor_id", "txn_date").agg(F.count("transaction_id").alias("txn_count"))
+    # The day is returned as an aggregate of its own group, so a "day is not
+    # NULL" filter that window joins downstream imply stays above this
+    # aggregation and the facts' shared exchange is still reused.
+    all_daily = txns.groupBy("actor_id", "txn_date").agg(
+        F.max("txn_date").alias("day"), F.count("transaction_id").alias("txn_count")
+    )
     users = cohort.select("actor_id").distinct()
-    return users.join(all_daily, "actor_id", "left").select(
-        "actor_id", "txn_date", F.coalesce(F.col("txn_count"), F.lit(0)).cast("long").alias("txn_count")
+    return users.join(all_daily.drop("txn_date"), "actor_id", "left").select(
+        "actor_id", F.col("day").alias("txn_date"), F.coalesce(F.col("txn_count"), F.lit(0)).cast("long").alias("txn_count")
     )
 
 
@@ -126,8 +131,11 @@ def delayed_adopters(adoptions: DataFrame, onboarded: DataFrame, min_days: int =
     cond = (F.col("a.actor_id") == F.col("o.actor_id")) & (
         day_offset(F.col("a.feature_first_activity_date"), F.col("o.onb_date")) >= min_days
     )
+    # An anchor has a feature exactly when it has a first-use day (users
+    # without features carry one anchor with both NULL); testing the day keeps
+    # the filter on an aggregate output, above the shared ledger aggregation.
     return (
-        a.where(F.col("a.feature_name").isNotNull())
+        a.where(F.col("a.feature_first_activity_date").isNotNull())
         .join(o, cond, "left_semi")
         .select(*ADOPTION_COLUMNS)
     )
