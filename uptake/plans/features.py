@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from uptake.config import DEFAULT_CONFIG
 from uptake.operators import features as fe
-from uptake.operators import impact as im
 from uptake.plans.analysis import Analysis
 from uptake.sources import TableStore
 
@@ -123,4 +122,3 @@ def feature_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     return fe.feature_timeline(Analysis(spark, source_dir).feature_base)
 
 
-__all__ = [n for n in dir() if n.startswith("feature_")] + ["first_adoptions", "pay_features_base_table"]
