@@ -61,3 +61,17 @@ def test_results_do_not_depend_on_partition_count(spark, data_root):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    from tests.helpers import assert_same_bag, duck
+    from tests.jobs import job
+    from uptake.plans.sql import statement
+
+    src = os.path.join(data_root, "sf0.001")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        for name in ("feature_upi_mapper", "upi_link_funnel", "late_arrival_profile", "onboarded_actors"):
+            assert_same_bag(job(name)(spark, src), duck(statement(name), src))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
