@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from uptake.operators import quality as qa
+from uptake.operators.cohort import restrict_to_cohort
 from uptake.plans.analysis import Analysis
 from uptake.sources import Sources, TableStore
 from uptake.sources.reader import table_path
@@ -35,8 +36,12 @@ def risk_latest_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feature_first_use_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the activity of the given sources into the stored first/last-use table."""
+    """Merge the activity of the given sources into the stored first/last-use table.
+
+    The result is read through the current cohort, so users who have left it
+    since an earlier merge drop out.
+    """
     store = TableStore.for_sources(spark, source_dir)
-    batch = qa.first_last_use(Analysis(spark, source_dir).activity)
-    store.merge("feature_first_use", batch, qa.first_last_use)
-    return store.read("feature_first_use")
+    analysis = Analysis(spark, source_dir)
+    store.merge("feature_first_use", qa.first_last_use(analysis.activity), qa.first_last_use)
+    return restrict_to_cohort(store.read("feature_first_use"), analysis.cohort)

@@ -105,27 +105,28 @@ def upi_mapper_first_use_stream(spark: SparkSession, source_dir: str, ctx: Strea
                                 cfg: AnalysisConfig = DEFAULT_CONFIG, max_files_per_trigger: int | None = None) -> DataFrame:
     """Each cohort user's first day of UPI-number linking activity, from the event stream.
 
-    The cohort is a static table joined to the stream; each batch's earliest
-    day per user is folded into the stored table with a minimum, so late
-    events with earlier days lower the stored day.
+    The stored table keeps the first day of every user with matching events,
+    folded batch by batch with a minimum, so late events with earlier days
+    lower it. The cohort is applied when the table is read, so users who
+    enter or leave the cohort between runs are handled without replaying
+    events.
     """
     ctx = ctx or StreamContext(spark, source_dir, "upi_mapper_first_use")
     src = Sources(spark, source_dir)
-    cohort = co.eligible_cohort(src.acquisition_details, src.user_base_fact, src.risk_indicators, cfg)
     rule = RULES_BY_NAME["upi_mapper"]
     events = stream_source(spark, source_dir, "app_events", max_files_per_trigger)
-    matching = events.where(rule.predicate(cfg, events.schema)).select(
+    matching = events.where(rule.predicate(cfg, events.schema) & F.col("user_id").isNotNull()).select(
         F.col("user_id").alias("actor_id"), utc_date(F.col("timestamp")).alias("first_use_date")
     )
-    in_cohort = co.restrict_to_cohort(matching, cohort)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         ctx.store.merge("upi_mapper_first_use", _min_per_actor(batch), _min_per_actor)
 
-    _run(in_cohort, handle, ctx.checkpoint)
+    _run(matching, handle, ctx.checkpoint)
     if not ctx.store.exists("upi_mapper_first_use"):
         return spark.createDataFrame([], "actor_id bigint, first_use_date date")
-    return ctx.store.read("upi_mapper_first_use")
+    cohort = co.eligible_cohort(src.acquisition_details, src.user_base_fact, src.risk_indicators, cfg)
+    return co.restrict_to_cohort(ctx.store.read("upi_mapper_first_use"), cohort)
 
 
 # --------------------------------------------------- ledger daily counts
