@@ -48,7 +48,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a job name from `uptake list` and --sources")
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"uptake-{args.job}").getOrCreate()
+    # No web UI: batch runs are inspected through event logs and plans.
+    spark = SparkSession.builder.appName(f"uptake-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     available[args.job](spark, args.sources).show(args.show, truncate=False)
     return 0
 
