@@ -8,6 +8,8 @@ stopped run leaves the last complete version visible.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,6 +51,18 @@ def source_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def _concurrently(*steps):
+    """Run independent Spark jobs from parallel driver threads; return their results in order.
+
+    Spark schedules jobs from several threads side by side, so a job that
+    leaves executor slots idle (a narrow stage, a small report) does not hold
+    up the other.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def refresh(
     spark: SparkSession,
     sources: Sources,
@@ -57,14 +71,16 @@ def refresh(
 ) -> list[tuple[str, int]]:
     """Build and write both derived tables and both reports; return rows written.
 
-    The sources are checked before anything is written. The reports are
-    computed from the written tables, as a downstream reader would see them.
+    The sources are checked before anything is written. The two tables are
+    written concurrently, then the two reports are computed -- concurrently --
+    from the written tables, as a downstream reader would see them.
     """
     sources.validate_all()
     analysis = Analysis(spark, cfg=cfg, sources=sources)
-    written = []
-    written.append(("pay_details", store.publish(analysis.pay_details, "pay_details")))
-    written.append(("pay_features_base", store.publish(fe.feature_timeline(analysis.feature_base), "pay_features_base")))
+    details_rows, base_rows = _concurrently(
+        lambda: store.publish(analysis.pay_details, "pay_details"),
+        lambda: store.publish(fe.feature_timeline(analysis.feature_base), "pay_features_base"),
+    )
 
     details = store.written("pay_details")
     feature_base = store.written("pay_features_base")
@@ -72,14 +88,20 @@ def refresh(
     adoptions = im.first_adoptions(feature_base)
 
     cross = im.cross_attach_impact(im.pre_post_counts(adoptions, daily, cfg))
-    written.append(("cross_attach_report", store.publish(cross, "cross_attach_report")))
-
     onboarded = co.onboarded_actors(sources.acquisition_details, cfg)
     delayed = im.delayed_adopters(adoptions, onboarded, cfg.delayed_min_days)
     span = max(abs(cfg.delayed_before.lo), abs(cfg.delayed_after.hi))
     report = im.delayed_adoption_impact(im.window_activity(im.adoption_day_offsets(delayed, daily, span), cfg))
-    written.append(("delayed_adopter_report", store.publish(report, "delayed_adopter_report")))
-    return written
+    cross_rows, report_rows = _concurrently(
+        lambda: store.publish(cross, "cross_attach_report"),
+        lambda: store.publish(report, "delayed_adopter_report"),
+    )
+    return [
+        ("pay_details", details_rows),
+        ("pay_features_base", base_rows),
+        ("cross_attach_report", cross_rows),
+        ("delayed_adopter_report", report_rows),
+    ]
 
 
 def feature_adoption_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
