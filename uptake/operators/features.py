@@ -6,17 +6,20 @@ a predicate. Several rules may match one row, so one day can carry several
 labels.
 
 Each source is scanned once for all of its rules: every row builds an array of
-``when(rule, label)`` values, NULLs are dropped and the array is exploded. The
-labelled rows of all sources are reduced to distinct (actor, label, day)
-triples (partial aggregation map-side, so a busy actor's thousands of legs on
-one day collapse before the shuffle), restricted to the cohort once, and given
-the first day per actor and label by one window.
+``when(rule, label)`` values, the array is exploded and the NULL entries are
+dropped. The labelled rows of all sources are reduced to distinct (actor,
+label, day) triples (partial aggregation map-side, so a busy actor's thousands
+of legs on one day collapse before the shuffle), restricted to the cohort
+once, and given the first day per actor and label by one window.
+
+For the reports, :func:`leg_facts` labels ledger legs and lists each day's
+savings transactions in the same pass, so the feature table and the daily
+transaction counts share one ledger scan and one shuffle.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
