@@ -28,7 +28,19 @@ def test_merge_is_idempotent_per_batch(spark):
     store.merge("c", batch, add_counts, batch_id="b1")
     store.merge("c", batch, add_counts, batch_id="b1")
     store.merge("c", batch, add_counts, batch_id="b2")
-    assert sorted(tuple(r) for r in store.read("c").collect()) == [(1, 4), (2, 6)]
+    assert sorted(tuple(r) for r in store.read_merged("c", add_counts).collect()) == [(1, 4), (2, 6)]
+
+
+def test_merge_compacts_deltas(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="uptake-store-"))
+
+    def smallest(df):
+        return df.groupBy("k").agg(F.min("v").alias("v"))
+
+    for i in range(5):
+        store.merge("m", spark.createDataFrame([(1, 10 - i), (2 + i, 5)], "k long, v long"), smallest, compact_after=3)
+    assert store.exists("m") and len(store.deltas("m")) < 3
+    assert sorted(tuple(r) for r in store.read_merged("m", smallest).collect()) == [(1, 6), (2, 5), (3, 5), (4, 5), (5, 5), (6, 5)]
 
 
 def test_append_new_skips_seen_rows_with_nulls(spark):
@@ -73,4 +85,5 @@ def test_merges_do_not_depend_on_batching(spark, data_root):
         batch = qa.latest_ledger_versions(parts.where(F.col("part") == p).drop("part"))
         store.merge("current", batch, qa.latest_ledger_versions, batch_id=f"part-{p}")
     whole = qa.latest_ledger_versions(txns)
-    assert sorted(map(tuple, store.read("current").collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
+    merged = store.read_merged("current", qa.latest_ledger_versions)
+    assert sorted(map(tuple, merged.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)

@@ -1,9 +1,11 @@
 """Jobs that keep current-state tables up to date by merging new rows.
 
-Each merge resolves stored rows and new rows with one associative rule (latest
-version wins, first use only moves earlier), so the stored result does not
-depend on the order or batching of arrivals. A batch id derived from the input
-location makes a repeated run of the same input a no-op.
+Each table is resolved with one associative rule (latest version wins, first
+use only moves earlier), so the stored result does not depend on the order or
+batching of arrivals. Merges commit only the resolved batch (merge on read,
+with periodic compaction), so a run costs what its input costs. A batch id
+derived from the input location makes a repeated run of the same input a
+no-op where the rule adds counts.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ def ledger_latest_version_upsert(spark: SparkSession, source_dir: str) -> DataFr
     batch = qa.latest_ledger_versions(Sources(spark, source_dir).pay_transactions)
     store.merge("current_ledger", batch, qa.latest_ledger_versions,
                 batch_id=source_key(table_path(source_dir, "pay_transactions")))
-    return store.read("current_ledger")
+    return store.read_merged("current_ledger", qa.latest_ledger_versions)
 
 
 def risk_latest_status(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,7 +34,7 @@ def risk_latest_status(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore.for_sources(spark, source_dir)
     batch = qa.latest_risk_status(Sources(spark, source_dir).risk_indicators)
     store.merge("current_risk", batch, qa.latest_risk_status)
-    return store.read("current_risk")
+    return store.read_merged("current_risk", qa.latest_risk_status)
 
 
 def feature_first_use_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -44,4 +46,4 @@ def feature_first_use_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore.for_sources(spark, source_dir)
     analysis = Analysis(spark, source_dir)
     store.merge("feature_first_use", qa.first_last_use(analysis.activity), qa.first_last_use)
-    return restrict_to_cohort(store.read("feature_first_use"), analysis.cohort)
+    return restrict_to_cohort(store.read_merged("feature_first_use", qa.first_last_use), analysis.cohort)

@@ -30,6 +30,7 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("path", T.StringType()),
         T.StructField("rows", T.LongType()),
         T.StructField("batch", T.StringType()),
+        T.StructField("kind", T.StringType()),
     ]
 )
 
@@ -88,22 +89,39 @@ class TableStore:
             raise
         return log
 
+    def _full_versions(self, log: DataFrame) -> DataFrame:
+        return log.where(F.coalesce(F.col("kind"), F.lit("full")) == "full")
+
     def current(self, name: str) -> str | None:
-        """Path of the latest committed version of `name`, or None."""
+        """Path of the latest committed full version of `name`, or None."""
         log = self._log(name)
         if log is None:
             return None
-        row = log.agg(F.max_by("path", "version").alias("path")).first()
+        row = self._full_versions(log).agg(F.max_by("path", "version").alias("path")).first()
         return None if row is None else row["path"]
 
+    def deltas(self, name: str) -> list[str]:
+        """Paths of delta versions committed after the latest full version, oldest first."""
+        log = self._log(name)
+        if log is None:
+            return []
+        base = self._full_versions(log).agg(F.max("version").alias("v")).first()["v"]
+        newer = log.where((F.col("kind") == "delta") & (F.lit(base).isNull() | (F.col("version") > F.lit(base))))
+        return [r["path"] for r in newer.orderBy("version").select("path").collect()]
+
     def applied(self, name: str, batch_id: str) -> bool:
         """Whether a merge of batch `batch_id` into `name` has been committed."""
         log = self._log(name)
         return log is not None and log.where(F.col("batch") == batch_id).limit(1).count() > 0
 
     def exists(self, name: str) -> bool:
+        """Whether `name` has a committed full version."""
         return self.current(name) is not None
 
+    def has_rows(self, name: str) -> bool:
+        """Whether `name` has any committed version, full or delta."""
+        return self.exists(name) or bool(self.deltas(name))
+
     def read(self, name: str) -> DataFrame:
         path = self.current(name)
         if path is None:
@@ -118,6 +136,7 @@ class TableStore:
         partition_by: Sequence[str] = (),
         count_rows: bool = True,
         batch_id: str | None = None,
+        kind: str = "full",
     ) -> int | None:
         """Write `df` as the new version of `name` and commit it.
 
@@ -131,7 +150,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         rows = self.spark.read.parquet(path).count() if count_rows else None
-        record = self.spark.createDataFrame([(version, path, rows, batch_id)], _COMMIT_SCHEMA)
+        record = self.spark.createDataFrame([(version, path, rows, batch_id, kind)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._commits(name))
         self._written[name] = path
         return rows
@@ -150,19 +169,35 @@ class TableStore:
         updates: DataFrame,
         resolve: Callable[[DataFrame], DataFrame],
         batch_id: str | None = None,
-    ) -> int | None:
-        """Replace `name` with ``resolve(current rows UNION ALL updates)``.
-
-        `resolve` collapses rows to one per key (for example a min/max per key,
-        or the latest version by a timestamp). When `batch_id` is given and a
-        merge of that batch is already committed, nothing happens, so additive
-        merges (counts) stay exact when a batch is delivered twice.
+        compact_after: int = 8,
+    ) -> None:
+        """Merge `updates` into the keyed table `name` (merge on read).
+
+        `resolve` collapses rows to one per key with an associative rule (a
+        minimum, a maximum, the latest version by a timestamp, summed counts),
+        so ``resolve(base UNION ALL deltas)`` is the table. A merge commits
+        only ``resolve(updates)`` as a delta version, so its cost follows the
+        batch, not the table; every `compact_after` deltas the table is
+        rewritten as a new full version. With `batch_id`, a batch whose merge
+        is already committed is skipped, which keeps additive rules (counts)
+        exact when a batch is delivered twice.
         """
         if batch_id is not None and self.applied(name, batch_id):
-            return None
-        current = self.read(name) if self.exists(name) else None
-        combined = updates if current is None else current.unionByName(updates)
-        return self.publish(resolve(combined), name, count_rows=False, batch_id=batch_id)
+            return
+        self.publish(resolve(updates), name, count_rows=False, batch_id=batch_id, kind="delta")
+        if len(self.deltas(name)) >= compact_after:
+            self.compact(name, resolve)
+
+    def read_merged(self, name: str, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The keyed table `name`: its latest full version and later deltas, resolved."""
+        parts = ([self.current(name)] if self.exists(name) else []) + self.deltas(name)
+        if not parts:
+            raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
+        return resolve(self.spark.read.parquet(*parts))
+
+    def compact(self, name: str, resolve: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite base and deltas of `name` as one full version."""
+        self.publish(self.read_merged(name, resolve), name, count_rows=False)
 
     def append_new(self, name: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> None:
         """Append the rows of `rows` whose `key` is not stored yet (an insert-only merge).

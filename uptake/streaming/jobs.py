@@ -7,8 +7,9 @@ checkpoints its progress under the shared storage folder, and writes through
 * insert-only sinks keep the set of distinct rows seen so far and append only
   unseen ones (an anti join against the stored rows, pruned to the partitions
   the batch touches), so a batch replayed after a failure adds nothing;
-* keyed sinks fold each batch into a stored table with an associative rule
-  (minimum first-use day), so replays and any split of arrivals into batches
+* keyed sinks commit each batch's per-key minimum as a delta of a stored
+  table that readers resolve with the same minimum (merge on read, with
+  periodic compaction), so replays and any split of arrivals into batches
   give the same table.
 
 The final results are then read from the sinks. Because sinks are merged by
@@ -123,10 +124,10 @@ def upi_mapper_first_use_stream(spark: SparkSession, source_dir: str, ctx: Strea
         ctx.store.merge("upi_mapper_first_use", _min_per_actor(batch), _min_per_actor)
 
     _run(matching, handle, ctx.checkpoint)
-    if not ctx.store.exists("upi_mapper_first_use"):
+    if not ctx.store.has_rows("upi_mapper_first_use"):
         return spark.createDataFrame([], "actor_id bigint, first_use_date date")
     cohort = co.eligible_cohort(src.acquisition_details, src.user_base_fact, src.risk_indicators, cfg)
-    return co.restrict_to_cohort(ctx.store.read("upi_mapper_first_use"), cohort)
+    return co.restrict_to_cohort(ctx.store.read_merged("upi_mapper_first_use", _min_per_actor), cohort)
 
 
 # --------------------------------------------------- ledger daily counts
