@@ -15,29 +15,30 @@ def duplicate_transaction_ids(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def ledger_validation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Check every ledger row and write it, with its reason, in one pass.
+    """Check every ledger row; write the clean ledger and the quarantine (with reasons).
 
-    The checked ledger is written once, partitioned by reason: the ``valid``
-    partition is the clean ledger and the other partitions are the quarantine,
-    so the ledger is scanned and written a single time. Returns the row count
-    per reason, read back from what was written.
+    The checked ledger is scanned and written once, split by outcome: the
+    clean rows become the ``ledger_clean`` table and the failing rows, with
+    their first failing reason, the ``ledger_quarantine`` table. Returns the
+    row count per reason, read back from what was written.
     """
     store = TableStore.for_sources(spark, source_dir)
-    checked = qa.with_ledger_reason(Sources(spark, source_dir).pay_transactions)
-    store.publish(checked, "ledger_checked", partition_by=["reason"], count_rows=False)
-    return store.read("ledger_checked").groupBy("reason").agg(F.count(F.lit(1)).alias("row_count"))
+    checked = qa.with_ledger_reason(Sources(spark, source_dir).pay_transactions).withColumn(
+        "outcome", F.when(F.col("reason") == qa.VALID, F.lit("clean")).otherwise(F.lit("quarantine"))
+    )
+    store.publish_split(checked, "outcome", {"clean": "ledger_clean", "quarantine": "ledger_quarantine"})
+    written = store.written("ledger_clean").unionByName(store.written("ledger_quarantine"))
+    return written.groupBy("reason").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def clean_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ledger rows that passed every check (written by ledger_validation)."""
-    store = TableStore.for_sources(spark, source_dir)
-    return store.read("ledger_checked").where(F.col("reason") == qa.VALID).drop("reason")
+    return TableStore.for_sources(spark, source_dir).read("ledger_clean").drop("reason")
 
 
 def quarantined_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ledger rows that failed a check, with the first failing reason (written by ledger_validation)."""
-    store = TableStore.for_sources(spark, source_dir)
-    return store.read("ledger_checked").where(F.col("reason") != qa.VALID)
+    return TableStore.for_sources(spark, source_dir).read("ledger_quarantine")
 
 
 def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -150,10 +150,34 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         rows = self.spark.read.parquet(path).count() if count_rows else None
+        self._commit(name, version, path, rows, batch_id, kind)
+        return rows
+
+    def _commit(self, name: str, version: str, path: str, rows, batch_id=None, kind: str = "full") -> None:
         record = self.spark.createDataFrame([(version, path, rows, batch_id, kind)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._commits(name))
         self._written[name] = path
-        return rows
+
+    def publish_split(self, df: DataFrame, column: str, tables: dict[str, str]) -> None:
+        """Write `df` once, partitioned by `column`, and commit each value's rows as its own table.
+
+        `tables` maps a value of `column` to a table name. One scan and one
+        write produce all the tables; each table's new version is the folder
+        of its value (an empty table when no row has that value).
+        """
+        version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+        path = _join(self.root, "_split", "-".join(sorted(tables.values())), f"v-{version}")
+        df.write.mode("errorifexists").partitionBy(column).parquet(path)
+        rest = df.drop(column).schema
+        for value, name in tables.items():
+            part = _join(path, f"{column}={value}")
+            try:
+                self.spark.read.schema(rest).parquet(part)
+            except Exception as exc:
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+                self.spark.createDataFrame([], rest).write.mode("errorifexists").parquet(part)
+            self._commit(name, version, part, None)
 
     def written(self, name: str) -> DataFrame:
         """The version of `name` that this store object committed last.
