@@ -3,6 +3,8 @@
 import datetime as dt
 
 
+from pyspark.sql import functions as F
+
 from uptake.config import DEFAULT_CONFIG, DayWindow
 from uptake.operators import features as fe
 from uptake.operators import impact as im
@@ -193,3 +195,14 @@ def test_custom_windows_exclude_day_zero(spark):
     assert (counts.b, counts.a) == (1, 2)
 
 
+
+
+def test_custom_rules_extend_the_feature_table(spark):
+    rule = fe.FeatureRule("rtgs", "savings", "Pay - RTGS", lambda cfg, s: F.col("payment_protocol") == "RTGS")
+    rows = [txn(1, JAN10, payment_protocol="RTGS")]
+    a = Analysis(spark, sources=sources(spark, txns=rows, acquisition=[signup(1, JAN10)], users=[user(1)]),
+                 rules=fe.DEFAULT_RULES + (rule,))
+    labels = {r.feature_name for r in a.activity.collect()}
+    assert "Pay - RTGS" in labels and "Pay - Bank transfer (non UPI)" in labels
+    report = {r.feature_name for r in a.cross_attach_report().collect()}
+    assert "Pay - RTGS" in report

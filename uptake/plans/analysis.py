@@ -41,9 +41,10 @@ class Analysis:
     """Relations of one analysis run over one set of sources."""
 
     def __init__(self, spark: SparkSession, source_dir: str | None = None, cfg: AnalysisConfig = DEFAULT_CONFIG,
-                 sources: Sources | None = None):
+                 sources: Sources | None = None, rules: tuple[fe.FeatureRule, ...] = fe.DEFAULT_RULES):
         self.spark = spark
         self.cfg = cfg
+        self.rules = tuple(rules)
         self.src = sources if sources is not None else Sources(spark, source_dir)
         self.source_dir = source_dir
 
@@ -78,16 +79,16 @@ class Analysis:
     # ------------------------------------------------------------- features
     @cached_property
     def leg_facts(self) -> DataFrame:
-        return fe.leg_facts(self.src.pay_transactions, self.cfg)
+        return fe.leg_facts(self.src.pay_transactions, self.cfg, self.rules)
 
     @cached_property
     def activity(self) -> DataFrame:
         return fe.activity_from_facts(
-            self.leg_facts, self.src.fc_usage_base_static, self.src.app_events, self.cohort, self.cfg
+            self.leg_facts, self.src.fc_usage_base_static, self.src.app_events, self.cohort, self.cfg, self.rules
         )
 
     def rule_activity(self, name: str, cfg: AnalysisConfig | None = None) -> DataFrame:
-        rule = fe.RULES_BY_NAME[name]
+        rule = {r.name: r for r in self.rules}.get(name) or fe.RULES_BY_NAME[name]
         return fe.rule_activity(
             rule, self.src.pay_transactions if rule.source in ("savings", "tpap", "legs") else None,
             self.src.fc_usage_base_static if rule.source == "usage" else None,
