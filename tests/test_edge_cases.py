@@ -205,3 +205,14 @@ def test_custom_rules_extend_the_feature_table(spark):
     assert "Pay - RTGS" in labels and "Pay - Bank transfer (non UPI)" in labels
     report = {r.feature_name for r in a.cross_attach_report().collect()}
     assert "Pay - RTGS" in report
+
+
+def test_config_rejects_inconsistent_values():
+    import pytest
+
+    with pytest.raises(ValueError):
+        DEFAULT_CONFIG.with_(start=dt.date(2025, 1, 1), end=dt.date(2024, 1, 1))
+    with pytest.raises(ValueError):
+        DEFAULT_CONFIG.with_(savings_account_types=())
+    with pytest.raises(ValueError):
+        DEFAULT_CONFIG.with_(blocked_statuses=("02. fraud_blocked",))

@@ -49,6 +49,16 @@ class AnalysisConfig:
     delayed_after: DayWindow = field(default_factory=lambda: DayWindow(61, 90))
     delayed_before: DayWindow = field(default_factory=lambda: DayWindow(-90, -61))
 
+    def __post_init__(self) -> None:
+        if self.start > self.end:
+            raise ValueError(f"period starts after it ends: {self.start} > {self.end}")
+        if not self.savings_account_types or not self.tpap_account_types:
+            raise ValueError("account type sets may not be empty")
+        if not self.blocked_statuses:
+            raise ValueError("at least one blocking risk status is needed")
+        if any(s != s.upper() for s in self.blocked_statuses):
+            raise ValueError("blocking statuses are compared upper-cased; give them in upper case")
+
     def with_(self, **changes) -> "AnalysisConfig":
         return replace(self, **changes)
 
