@@ -87,3 +87,16 @@ def test_merges_do_not_depend_on_batching(spark, data_root):
     whole = qa.latest_ledger_versions(txns)
     merged = store.read_merged("current", qa.latest_ledger_versions)
     assert sorted(map(tuple, merged.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
+
+
+def test_materialize_and_read_sources(spark, data_root):
+    from uptake.sources import materialize, read_sources
+
+    src = read_sources(spark, os.path.join(data_root, "sf0.001"))
+    by_name = read_sources(spark, {n: os.path.join(data_root, "sf0.001", f"{n}.parquet") for n in (
+        "pay_transactions", "acquisition_details", "user_base_fact", "risk_indicators", "fc_usage_base_static", "app_events")})
+    assert src.acquisition_details.count() == by_name.acquisition_details.count()
+    store = TableStore(spark, tempfile.mkdtemp(prefix="uptake-store-"))
+    stored = materialize(src.acquisition_details, store, "acq")
+    assert stored.count() == src.acquisition_details.count()
+    assert stored.columns == src.acquisition_details.columns

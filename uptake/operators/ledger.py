@@ -85,6 +85,8 @@ def ledger_legs(
     receiving account type in ``account_from_type``.
     """
     types = tuple(dict.fromkeys(account_types))
+    if not types:
+        raise ValueError("at least one account type is needed")
     debit_day = leg_date(F.col("debited_at_ist"), F.col("server_created_at_ist"))
     credit_day = leg_date(F.col("credited_at_ist"), F.col("server_created_at_ist"))
     candidates = []
