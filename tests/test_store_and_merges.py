@@ -100,3 +100,13 @@ def test_materialize_and_read_sources(spark, data_root):
     stored = materialize(src.acquisition_details, store, "acq")
     assert stored.count() == src.acquisition_details.count()
     assert stored.columns == src.acquisition_details.columns
+
+
+def test_uncommitted_version_is_invisible(spark):
+    """A write stopped before its commit (files present, no commit record) is never read."""
+    store = TableStore(spark, tempfile.mkdtemp(prefix="uptake-store-"))
+    store.publish(spark.range(4), "t")
+    spark.range(100).write.parquet(os.path.join(store.location("t"), "v-99999999T999999999999-stopped"))
+    assert store.read("t").count() == 4
+    store.publish(spark.range(7), "t")
+    assert store.read("t").count() == 7
