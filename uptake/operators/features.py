@@ -182,6 +182,10 @@ def pay_usage(usage: DataFrame) -> DataFrame:
 
 
 def classify_usage(usage: DataFrame, rules: Sequence[FeatureRule], cfg: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame | None:
+    """(actor_id, feature_activity_date, feature_name) per pay-product usage row and matching usage rule.
+
+    Usage rules have no date bound: days before sign-up count.
+    """
     rules = [r for r in rules if r.source == "usage"]
     if not rules:
         return None
@@ -191,6 +195,10 @@ def classify_usage(usage: DataFrame, rules: Sequence[FeatureRule], cfg: Analysis
 
 
 def classify_events(events: DataFrame, rules: Sequence[FeatureRule], cfg: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame | None:
+    """(actor_id, feature_activity_date, feature_name) per app event and matching event rule.
+
+    The actor is the event's user; the day is the UTC date of the event time.
+    """
     rules = [r for r in rules if r.source == "events"]
     if not rules:
         return None

@@ -75,6 +75,7 @@ class TableStore:
         return cls(spark, _join(storage_root(spark), "uptake", source_key(source_dir), area))
 
     def location(self, name: str) -> str:
+        """Folder holding the versions and commit log of table `name`."""
         return _join(self.root, name)
 
     def _commits(self, name: str) -> str:
@@ -123,6 +124,7 @@ class TableStore:
         return self.exists(name) or bool(self.deltas(name))
 
     def read(self, name: str) -> DataFrame:
+        """The latest committed full version of `name`."""
         path = self.current(name)
         if path is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
@@ -260,6 +262,7 @@ class TableStore:
         writer.parquet(path)
 
     def read_appended(self, name: str) -> DataFrame:
+        """All rows appended to `name` with :meth:`append_new`."""
         return self.spark.read.parquet(_join(self.location(name), "data"))
 
 
