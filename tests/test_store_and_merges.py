@@ -110,3 +110,16 @@ def test_uncommitted_version_is_invisible(spark):
     assert store.read("t").count() == 4
     store.publish(spark.range(7), "t")
     assert store.read("t").count() == 7
+
+
+def test_clean_and_quarantine_split_the_ledger(spark, data_root):
+    from uptake.plans import quality
+    from uptake.sources import Sources
+
+    src = os.path.join(data_root, "odd")
+    counts = {r.reason: r.row_count for r in quality.ledger_validation(spark, src).collect()}
+    total = Sources(spark, src).pay_transactions.count()
+    assert sum(counts.values()) == total
+    clean, quarantined = quality.clean_ledger(spark, src), quality.quarantined_ledger(spark, src)
+    assert clean.count() == counts.get("valid", 0) and clean.count() + quarantined.count() == total
+    assert quarantined.where(F.col("reason") == "valid").count() == 0
