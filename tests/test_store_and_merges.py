@@ -123,3 +123,23 @@ def test_clean_and_quarantine_split_the_ledger(spark, data_root):
     clean, quarantined = quality.clean_ledger(spark, src), quality.quarantined_ledger(spark, src)
     assert clean.count() == counts.get("valid", 0) and clean.count() + quarantined.count() == total
     assert quarantined.where(F.col("reason") == "valid").count() == 0
+
+
+def test_feature_table_is_written_in_timeline_order(spark, data_root):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from uptake.plans import features
+
+    src = os.path.join(data_root, "sf0.001")
+    features.pay_features_base_table(spark, src)
+    path = TableStore.for_sources(spark, src).current("pay_features_base")
+    keys = []
+    for part in sorted(glob.glob(os.path.join(path.replace("file:", ""), "part-*.parquet"))):
+        t = pq.read_table(part, columns=["actor_id", "feature_activity_date"]).to_pylist()
+        for r in t:
+            day = r["feature_activity_date"]
+            # NULL days sort first within an actor.
+            keys.append((r["actor_id"], day is not None, day.toordinal() if day else 0))
+    assert keys and keys == sorted(keys)
