@@ -27,7 +27,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's toxicity by compression distance; two thirds of the labelled ones are learned from."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     labels = table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.where(~held_out(3)).join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out(3)))
     scored = docs.select("doc_id", held_out(3).alias("held_out"), toxicity.toxicity_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
 

@@ -18,6 +18,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -129,16 +130,18 @@ def _logistic(design: np.ndarray, y: np.ndarray, penalty: float = 0.1) -> tuple[
     return beta, float(-np.mean(np.where(y == 1, np.log(p), np.log(1 - p))))
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", sample: int = 2000) -> ToxicityModel:
-    """Learn from labelled texts (1: toxic, 0: ordinary).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 2000) -> ToxicityModel:
+    """Learn from the texts of `docs` (doc_id, text) that `labels` (doc_id, toxic: 1 or 0) marks.
 
-    Of each class the `sample` texts with the smallest hash are read, the same
-    ones on every run; this bounds what the driver holds. Rows with a null
-    label or text are left out. Without toxic texts nothing scores as toxic.
+    Of each class the `sample` labels with the smallest hash of doc_id are used,
+    the same ones on every run. This bounds what is broadcast and what the driver
+    holds. Null labels, ids and texts are left out. Without toxic texts nothing
+    scores as toxic.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).where("text is not null and label in (0, 1)")
-    parts = [rows.where(F.col("label") == k).orderBy(F.xxhash64("text"), "text").limit(sample).toArrow() for k in (0, 1)]
-    ordinary, toxic = (part.column("text").combine_chunks() for part in parts)
+    ids = [labels.where(F.col("toxic") == k).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for k in (0, 1)]
+    chosen = F.broadcast(ids[0].unionByName(ids[1]))
+    rows = docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id").orderBy("doc_id", "text").toArrow()
+    ordinary, toxic = (rows.filter(pc.equal(rows["toxic"], k))["text"].combine_chunks() for k in (0, 1))
     counts = []
     for texts in (ordinary, toxic):
         held: Counter = Counter()
