@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
@@ -143,7 +144,7 @@ def _list_lattices(table: PieceTable, batches: Iterator[pa.RecordBatch]) -> Iter
     known, numbers, used = np.zeros(0, np.uint64), np.zeros(0, np.int32), 0
     for batch in batches:
         done = 0
-        for column in blocks(batch.column(1), 1 << 20):
+        for column in blocks(batch.column(1), 1 << 19):
             data, offsets = utf8(column)
             # Each text begins with a blank, as in the vocabulary.
             data = np.insert(data, offsets[:-1], 32)
@@ -198,7 +199,8 @@ def _trace(paths: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return chosen[np.argsort(place)].astype(np.int32), np.bincount(word, minlength=len(origin))
 
 
-def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _look_up(batches: Iterator[pa.RecordBatch], table: PieceTable | None = None) -> Iterator[pa.RecordBatch]:
+    """Pieces of each text, and with a piece table the text that they stand for."""
     pieces, ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
     for batch in batches:
         for row in range(len(batch)):
@@ -211,44 +213,47 @@ def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             chosen, lengths = gather(pieces, ends[word], ends[word + 1])
             upto = np.r_[0, np.cumsum(counts.flatten().to_numpy())]
             offsets = np.r_[0, np.cumsum(lengths)][upto].astype(np.int32)
-            yield pa.RecordBatch.from_arrays([ids.flatten(), pa.ListArray.from_arrays(pa.array(offsets), pa.array(chosen.astype(np.int32)))], ["doc_id", "pieces"])
+            encoded = pa.RecordBatch.from_arrays([ids.flatten(), pa.ListArray.from_arrays(pa.array(offsets), pa.array(chosen.astype(np.int32)))], ["doc_id", "pieces"])
+            yield from _decode([encoded], table) if table else [encoded]
 
 
-def encode_pieces(docs: DataFrame, table: PieceTable) -> DataFrame:
+def _decode(batches: Iterator[pa.RecordBatch], table: PieceTable) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pieces = batch.column(1)
+        flat, ends = pieces.flatten().to_numpy(zero_copy_only=False), np.cumsum(pieces.value_lengths().fill_null(0).to_numpy())
+        for low, high in _portions(ends, 1 << 19):
+            before = ends[low - 1] if low else 0
+            ids = flat[before : ends[high - 1]]
+            data, lengths = gather(table.text, table.ends[ids], table.ends[ids + 1])
+            places = np.r_[0, np.cumsum(lengths)][np.r_[0, ends[low:high] - before]]
+            # The blank that encoding put before each text goes.
+            filled = places[:-1] < places[1:]
+            keep = np.ones(len(data), bool)
+            keep[places[:-1][filled]] = False
+            offsets = places - np.r_[0, np.cumsum(filled)]
+            texts = pa.StringArray.from_buffers(high - low, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[keep].astype(np.uint8)))
+            own = pieces.slice(low, high - low)
+            texts = pc.if_else(own.is_null(), pa.scalar(None, pa.string()), texts)
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, high - low), own, texts], ["doc_id", "pieces", "text"])
+
+
+def encode_pieces(docs: DataFrame, table: PieceTable, decoded: bool = False) -> DataFrame:
     """(doc_id, pieces) for each row of `docs` (doc_id, text): the piece ids with the best total score.
 
-    An empty text is a single blank; a null text reads as empty. Repeated rows are
-    encoded alike. Other columns of `docs` are not read.
+    With `decoded`, a column text holds what the ids stand for; the same task
+    decodes them. An empty text is a single blank; a null text reads as empty.
+    Repeated rows are encoded alike. Other columns of `docs` are not read.
     """
     lattices = docs.selectExpr("cast(doc_id as bigint) as doc_id", "text").mapInArrow(lambda batches: _list_lattices(table, batches), _LATTICES)
     paths = lattices.selectExpr("fresh", "ids", "counts", "words", f"{_FOLD} as paths")
+    if decoded:
+        return paths.mapInArrow(lambda batches: _look_up(batches, table), "doc_id bigint, pieces array<int>, text string")
     return paths.mapInArrow(_look_up, "doc_id bigint, pieces array<int>")
 
 
 def decode_pieces(encoded: DataFrame, table: PieceTable) -> DataFrame:
     """(doc_id, pieces, text): the text that the ids of each row stand for; null ids give a null text."""
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pieces = batch.column(1)
-            # A null list counts as empty here; its text is set to null below.
-            flat, ends = pieces.flatten().to_numpy(zero_copy_only=False), np.cumsum(pieces.value_lengths().fill_null(0).to_numpy())
-            for low, high in _portions(ends, 1 << 20):
-                ids = flat[ends[low - 1] if low else 0 : ends[high - 1]]
-                data, lengths = gather(table.text, table.ends[ids], table.ends[ids + 1])
-                upto = np.r_[0, ends[low:high] - (ends[low - 1] if low else 0)]
-                places = np.r_[0, np.cumsum(lengths)][upto]
-                # The blank that encoding put before each text goes.
-                filled = places[:-1] < places[1:]
-                keep = np.ones(len(data), bool)
-                keep[places[:-1][filled]] = False
-                offsets = places - np.r_[0, np.cumsum(filled)]
-                texts = pa.StringArray.from_buffers(high - low, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[keep].astype(np.uint8)))
-                missing = pieces.slice(low, high - low).is_null()
-                texts = pa.compute.if_else(missing, pa.scalar(None, pa.string()), texts)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, high - low), pieces.slice(low, high - low), texts], ["doc_id", "pieces", "text"])
-
-    return encoded.select("doc_id", "pieces").mapInArrow(decode, "doc_id bigint, pieces array<int>, text string")
+    return encoded.select("doc_id", "pieces").mapInArrow(lambda batches: _decode(batches, table), "doc_id bigint, pieces array<int>, text string")
 
 
 def _portions(ends: np.ndarray, most: int) -> Iterator[tuple[int, int]]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.llm import pieces, repeats, toxicity
+from uptake.llm import leaks, nearcopies, pieces, repeats, toxicity
 
 #: Score from which a document counts as toxic.
 TOXIC = 0.7
@@ -35,7 +35,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Encode every document in SentencePiece pieces and decode them again: doc_id, pieces, text."""
     pieces_of = pieces.PieceTable.load(vocabulary or pieces.vocabulary_path())
-    return pieces.decode_pieces(pieces.encode_pieces(table(spark, folder, "documents"), pieces_of), pieces_of)
+    return pieces.encode_pieces(table(spark, folder, "documents"), pieces_of, decoded=True)
 
 
 def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,3 +48,13 @@ def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose weighted five-word shingles agree by 0.8 or more: doc_id, group_id, kept."""
+    return nearcopies.near_copy_groups(table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the benchmark items that documents hold: doc_id, item_id, similarity, first_word."""
+    return leaks.benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

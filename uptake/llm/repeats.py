@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptake.llm.arrays import RangeHashes, blocks, gather, utf8
+from uptake.sources.scratch import stored
 
 #: Bytes whose hash makes a position an anchor.
 ANCHOR_BYTES = 16
@@ -243,12 +244,16 @@ def _merge(rows: pa.Table, length: int) -> pa.Table:
     return pa.table({"owner": owners[whose], "start": start.astype(np.int32), "stop": stop.astype(np.int32)})
 
 
-def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut_out(texts: pa.Array, spans: pa.Array, characters: bool) -> pa.Array:
     kept, removed, count = [], [], []
     for text, own in zip(texts, spans, strict=True):
         raw, end, pieces, merged = (text.as_py() or "").encode(), 0, [], 0
         # Spans by start; those that touch or overlap count as one.
         for start, stop in sorted((s["start"], s["stop"]) for s in own.as_py() or ()):
+            while characters and start < stop and raw[start] & 0xC0 == 0x80:
+                start += 1
+            while characters and start < stop < len(raw) and raw[stop] & 0xC0 == 0x80:
+                stop -= 1
             if start > end or not merged:
                 pieces.append(raw[end:start])
                 merged += 1
@@ -265,9 +270,10 @@ def repeated_spans(texts: DataFrame, length: int, owner: str = "__row", text: st
     Spans of one owner may overlap. Rows with equal owner and text count as two
     places. Texts shorter than `length` have none.
     """
-    pairs = texts.select(owner, text).mapInArrow(lambda batches: _beginnings(batches, length), "key bigint, owner bigint").checkpoint()
-    repeated = pairs.groupBy("key").count().where("count > 1").select("key")
-    wanted = pairs.join(repeated, "key").groupBy(F.col("owner").alias(owner)).agg(F.collect_set("key").alias("__keys")).checkpoint()
+    pairs = stored(texts.select(owner, text).mapInArrow(lambda batches: _beginnings(batches, length), "key bigint, owner bigint"))
+    # Written, so that the join reads it from a shuffle of its own and can split a key that many texts hold.
+    repeated = stored(pairs.groupBy("key").count().where("count > 1").select("key"))
+    wanted = stored(pairs.join(repeated, "key").groupBy(F.col("owner").alias(owner)).agg(F.collect_set("key").alias("__keys")))
     parts = max(1, (wanted.agg(F.sum(F.size("__keys"))).first()[0] or 0) // MERGED)
     # All columns come along, so that this shuffle of the texts serves a later join too.
     first = [owner, text, "__keys"]
@@ -276,12 +282,13 @@ def repeated_spans(texts: DataFrame, length: int, owner: str = "__row", text: st
     return runs.groupBy("part").applyInArrow(lambda rows: _merge(rows, length), _SPANS)
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text", characters: bool = False) -> DataFrame:
     """Cut every string of `length` bytes that also starts anywhere else out of all texts.
 
-    Adds to each row of `docs`: kept (binary: the remaining bytes, which may end
-    within a character), n_removed (bytes) and n_spans (stretches removed);
-    columns of these names are replaced. All copies of a string go, overlapping
+    Adds to each row of `docs`: kept (binary: the remaining bytes), n_removed
+    (bytes) and n_spans (stretches removed); columns of these names are replaced.
+    A stretch may begin or end within a character; with `characters` the parts of
+    such a character stay, so that what is kept is text. All copies of a string go, overlapping
     ones too, judged on the texts as given. A null text reads as empty. Repeated
     rows are copies of each other. An empty table gives an empty table.
     """
@@ -289,6 +296,6 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
     identity = [F.col(f"`{c}`") for c in docs.columns if c in ("doc_id", text)]
     rows = docs.select(*given, F.xxhash64(*identity).alias("__row"))
     spans = repeated_spans(rows, length, text=text).groupBy(F.col("owner").alias("__row")).agg(F.collect_set(F.struct("start", "stop")).alias("__spans"))
-    cut_out = F.arrow_udf(_cut_out, "struct<kept:binary,n_removed:bigint,n_spans:bigint>")
+    cut_out = F.arrow_udf(lambda texts, spans: _cut_out(texts, spans, characters), "struct<kept:binary,n_removed:bigint,n_spans:bigint>")
     cut = rows.join(spans, "__row", "left").select(*given, cut_out(F.col(f"`{text}`"), F.col("__spans")).alias("__cut"))
     return cut.select(*given, "__cut.kept", "__cut.n_removed", "__cut.n_spans")
