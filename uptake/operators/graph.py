@@ -5,9 +5,9 @@ Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014):
 each round is a few joins and aggregations over the edge list, the number of
 rounds grows with the logarithm of the component size (not its diameter), and
 a high-degree node (a merchant or a collections account) only ever contributes
-one aggregated row per key before its join. Each round's edges are written
-with ``checkpoint()`` to the session's checkpoint folder so lineage stays short
-and a lost executor does not replay earlier rounds.
+one aggregated row per key before its join. Each round's edges are written to
+the session's shared storage folder so lineage stays short and a lost executor
+does not replay earlier rounds.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from uptake.sources.scratch import stored
+
 
 def transfer_edges(txns: DataFrame) -> DataFrame:
     """Distinct undirected edges (src < dst) between the two parties of successful rows."""
@@ -56,27 +58,30 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalise(linked.unionByName(m.select(F.col("u").alias("x"), F.col("m").alias("y"))))
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    # Converged when every edge joins a root (a node never on the larger
-    # side) to a node that has exactly one edge.
-    centre_is_leaf = edges.select(F.col("src").alias("n")).join(edges.select(F.col("dst").alias("n")), "n", "left_semi")
-    multi_parent = edges.groupBy("dst").count().where(F.col("count") > 1)
-    return centre_is_leaf.limit(1).count() == 0 and multi_parent.limit(1).count() == 0
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Number of edges and a checksum that does not depend on their order."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(actor_id, component_id): every node with the smallest node of its component."""
-    nodes = edges.select(F.col("src").alias("actor_id")).unionByName(edges.select(F.col("dst").alias("actor_id"))).distinct()
-    current = edges.checkpoint()
+    """(actor_id, component_id): every node with the smallest node of its component.
+
+    The rounds end when one leaves the edges as they were: only a forest of stars
+    is left alone.
+    """
+    edges = stored(edges)
+    current, before = edges, _fingerprint(edges)
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
-        if _is_star_forest(current):
+        current = stored(_small_star(_large_star(current)))
+        after = _fingerprint(current)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    parent = current.select(F.col("dst").alias("actor_id"), F.col("src").alias("root"))
-    return nodes.join(parent, "actor_id", "left").select(
-        "actor_id", F.coalesce("root", "actor_id").alias("component_id")
+    # In a star every node but the centre has one edge, to the centre.
+    return current.select(F.col("dst").alias("actor_id"), F.col("src").alias("component_id")).unionByName(
+        current.select(F.col("src").alias("actor_id"), F.col("src").alias("component_id")).distinct()
     )
 
 
@@ -84,10 +89,10 @@ def hops_from_seeds(edges: DataFrame, seeds: DataFrame, max_hops: int = 3) -> Da
     """(actor_id, hops): non-seed nodes within `max_hops` edges of a seed, with the shortest distance.
 
     A breadth-first search: each level joins the frontier with the edge list
-    and removes nodes already reached; every level is checkpointed.
+    and removes nodes already reached; the edges and every level are written once.
     """
-    d = _both_ways(edges)
-    seen = seeds.select(F.col("actor_id").alias("node")).distinct().withColumn("hops", F.lit(0)).checkpoint()
+    d = _both_ways(stored(edges))
+    seen = stored(seeds.select(F.col("actor_id").alias("node")).distinct().withColumn("hops", F.lit(0)))
     frontier = seen.select("node")
     for h in range(1, max_hops + 1):
         reached = (
@@ -96,7 +101,7 @@ def hops_from_seeds(edges: DataFrame, seeds: DataFrame, max_hops: int = 3) -> Da
             .distinct()
             .join(seen.select("node"), "node", "left_anti")
         )
-        level = reached.withColumn("hops", F.lit(h)).checkpoint()
+        level = stored(reached.withColumn("hops", F.lit(h)))
         seen = seen.unionByName(level)
         frontier = level.select("node")
     return seen.where(F.col("hops") > 0).select(F.col("node").alias("actor_id"), F.col("hops").cast("int").alias("hops"))
