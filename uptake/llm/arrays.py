@@ -73,7 +73,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def _power(base: int, n: int) -> np.ndarray:
     if len(_powers[base]) < n:
-        steps = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
+        steps = np.full(n + n // 4 + 1, base, np.uint64)
         steps[0] = 1
         _powers[base] = np.multiply.accumulate(steps)
     return _powers[base][:n]

@@ -8,10 +8,10 @@ Consistent Sampling, Weighted Minhash and L1 Sketching", ICDM 2010). Texts that
 agree on all samples of a band meet in a bucket.
 
 A bucket's texts are not paired with each other. They are compared with a pivot,
-exactly, by weighted Jaccard similarity; the pivot then leaves. A bucket is done
-when the rest belongs to one group already, so a bucket of near copies takes a
-round or two, however large it is, and no link between its texts is missed that
-could join two groups.
+exactly, by weighted Jaccard similarity; the pivot then leaves. The pivot is the
+text that meets most others over all buckets: an original meets each of its
+copies more often than the copies meet one another. A bucket is done when the
+rest belongs to one group already, or after `rounds` pivots.
 """
 
 from __future__ import annotations
@@ -137,26 +137,24 @@ def similar(pairs: DataFrame, weight: np.ndarray, least: float, size: int = 5) -
     return pairs.select("src", "dst", "a", "b").mapInArrow(compare, "src bigint, dst bigint")
 
 
-def near_copy_links(texts: DataFrame, weight: np.ndarray, least: float, size: int = 5) -> DataFrame:
+def near_copy_links(texts: DataFrame, weight: np.ndarray, least: float, size: int = 5, rounds: int = 4) -> DataFrame:
     """(node, group): each distinct text (node, text) that is similar to another, with the smallest node of its group."""
     members = bands(texts, weight, size).select(F.explode("bands").alias("bucket"), "node").distinct()
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = stored(members.join(shared, "bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    met = stored(members.join(shared, "bucket"))
+    members = stored(met.drop("size").join(met.groupBy("node").agg(F.sum("size").alias("met")), "node"))
     wanted = stored(texts.join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]).select("node", "text"))
     spark = texts.sparkSession
     links = spark.createDataFrame([], "src bigint, dst bigint")
     groups = spark.createDataFrame([], "node bigint, group bigint")
-    pivots = 1
-    while True:
-        labelled = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("group", "node").alias("group"))
-        # Several pivots of a bucket are the first in different orders.
-        orders = [F.min(F.struct(F.xxhash64("node", F.lit(k)).alias("rank"), "node", "group")) for k in range(pivots)]
+    for _ in range(rounds):
+        labelled = members.join(groups, "node", "left").select("bucket", "node", "met", F.coalesce("group", "node").alias("group"))
         chosen = stored(
-            labelled.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.array_distinct(F.array(*orders)).alias("pivots"))
-            .where("low < high").select("bucket", F.explode("pivots").alias("pivot")).select("bucket", F.col("pivot.node").alias("pivot"), F.col("pivot.group").alias("pivot_group"))
+            labelled.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.struct("met", "node", "group")).alias("pivot"))
+            .where("low < high").select("bucket", F.col("pivot.node").alias("pivot"), F.col("pivot.group").alias("pivot_group"))
         )
         if chosen.isEmpty():
-            return groups
+            break
         pairs = (
             labelled.join(chosen, "bucket").where("group != pivot_group")
             .select(F.least("node", "pivot").alias("src"), F.greatest("node", "pivot").alias("dst")).distinct()
@@ -164,9 +162,8 @@ def near_copy_links(texts: DataFrame, weight: np.ndarray, least: float, size: in
         compared = pairs.join(wanted.select(F.col("node").alias("dst"), F.col("text").alias("b")), "dst").join(wanted.select(F.col("node").alias("src"), F.col("text").alias("a")), "src")
         links = stored(links.unionByName(similar(compared, weight, least, size)))
         groups = connected_components(links).select(F.col("actor_id").alias("node"), F.col("component_id").alias("group"))
-        active = chosen.select("bucket").distinct()
-        members = stored(members.join(active, "bucket", "left_semi").join(chosen.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti"))
-        pivots = min(4 * pivots, 64)
+        members = stored(members.join(chosen, "bucket").where("node != pivot").select("bucket", "node", "met"))
+    return groups
 
 
 def near_copy_groups(docs: DataFrame, least: float = 0.8, size: int = 5) -> DataFrame:

@@ -30,7 +30,7 @@ from uptake.llm.arrays import RangeHashes, blocks, gather, utf8
 #: Scores worse than any piece of a real vocabulary, for bytes.
 BYTE_SCORE = -1e6
 #: Distinct words whose pieces a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 _BLANK = "▁"
 _EDGE = pa.struct([("begin", pa.int32()), ("score", pa.float64()), ("piece", pa.int32())])
 _LATTICES = "fresh boolean, ids array<bigint>, counts array<int>, words array<int>, lattices array<array<array<struct<begin:int,score:double,piece:int>>>>"
@@ -144,7 +144,7 @@ def _list_lattices(table: PieceTable, batches: Iterator[pa.RecordBatch]) -> Iter
     known, numbers, used = np.zeros(0, np.uint64), np.zeros(0, np.int32), 0
     for batch in batches:
         done = 0
-        for column in blocks(batch.column(1), 1 << 19):
+        for column in blocks(batch.column(1), 1 << 18):
             data, offsets = utf8(column)
             # Each text begins with a blank, as in the vocabulary.
             data = np.insert(data, offsets[:-1], 32)
@@ -221,7 +221,7 @@ def _decode(batches: Iterator[pa.RecordBatch], table: PieceTable) -> Iterator[pa
     for batch in batches:
         pieces = batch.column(1)
         flat, ends = pieces.flatten().to_numpy(zero_copy_only=False), np.cumsum(pieces.value_lengths().fill_null(0).to_numpy())
-        for low, high in _portions(ends, 1 << 19):
+        for low, high in _portions(ends, 1 << 18):
             before = ends[low - 1] if low else 0
             ids = flat[before : ends[high - 1]]
             data, lengths = gather(table.text, table.ends[ids], table.ends[ids + 1])

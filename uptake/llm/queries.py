@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.llm import leaks, nearcopies, pieces, repeats, toxicity
+from uptake.llm import languages, leaks, nearcopies, ngrams, pieces, quality, repeats, toxicity, vectors
+from uptake.sources.scratch import stored
 
 #: Score from which a document counts as toxic.
 TOXIC = 0.7
@@ -58,3 +59,42 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Find the benchmark items that documents hold: doc_id, item_id, similarity, first_word."""
     return leaks.benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language; two thirds of the documents are learned from."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    found = languages.language(languages.fit_languages(docs.where(~held_out(3))))
+    predicted = docs.select("doc_id", held_out(3).alias("held_out"), found.alias("found"))
+    return predicted.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Grade every document: 0 poor, 1 sound but toxic, 2 sound.
+
+    Returns doc_id, held_out, the expected grade, the probability of at least
+    grade 1 and of grade 2, and kept: whether the text is likelier sound than poor.
+    """
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("toxic") == 0, 2)
+    ratings = table(spark, folder, "labels").where(~held_out(3)).select("doc_id", grade.alias("grade"))
+    tails = quality.quality_tails(quality.fit_quality(docs, ratings, grades=3))
+    graded = docs.select("doc_id", held_out(3).alias("held_out"), tails.alias("tails"))
+    return graded.select(
+        "doc_id", "held_out", (F.col("tails")[0] + F.col("tails")[1]).alias("expected_grade"),
+        F.col("tails")[0].alias("at_least_1"), F.col("tails")[1].alias("at_least_2"), (F.col("tails")[0] >= 0.5).alias("kept"),
+    )
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Link the embeddings of each label whose cosine is 0.93 or more: vec_id, n_links, component_id, kept."""
+    return vectors.linked_vectors(table(spark, folder, "embeddings"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with an n-gram model of four fifths of them, beside single-token probabilities."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    learned = docs.where(~held_out(5))
+    counts = stored(ngrams.ngram_counts(learned))
+    scored = ngrams.score_texts(docs, ngrams.fit_ngrams(learned, counts), counts)
+    return scored.select("doc_id", held_out(5).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
