@@ -137,7 +137,7 @@ def similar(pairs: DataFrame, weight: np.ndarray, least: float, size: int = 5) -
     return pairs.select("src", "dst", "a", "b").mapInArrow(compare, "src bigint, dst bigint")
 
 
-def near_copy_links(texts: DataFrame, weight: np.ndarray, least: float, size: int = 5, rounds: int = 4) -> DataFrame:
+def near_copy_links(texts: DataFrame, weight: np.ndarray, least: float, size: int = 5, rounds: int = 3) -> DataFrame:
     """(node, group): each distinct text (node, text) that is similar to another, with the smallest node of its group."""
     members = bands(texts, weight, size).select(F.explode("bands").alias("bucket"), "node").distinct()
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
@@ -146,9 +146,10 @@ def near_copy_links(texts: DataFrame, weight: np.ndarray, least: float, size: in
     wanted = stored(texts.join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]).select("node", "text"))
     spark = texts.sparkSession
     links = spark.createDataFrame([], "src bigint, dst bigint")
-    groups = spark.createDataFrame([], "node bigint, group bigint")
     for _ in range(rounds):
-        labelled = members.join(groups, "node", "left").select("bucket", "node", "met", F.coalesce("group", "node").alias("group"))
+        # A text goes by the smallest pivot that it is linked to, or by itself.
+        pivots = links.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("group"))
+        labelled = members.join(pivots, "node", "left").select("bucket", "node", "met", F.coalesce("group", "node").alias("group"))
         chosen = stored(
             labelled.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.struct("met", "node", "group")).alias("pivot"))
             .where("low < high").select("bucket", F.col("pivot.node").alias("pivot"), F.col("pivot.group").alias("pivot_group"))
@@ -157,13 +158,12 @@ def near_copy_links(texts: DataFrame, weight: np.ndarray, least: float, size: in
             break
         pairs = (
             labelled.join(chosen, "bucket").where("group != pivot_group")
-            .select(F.least("node", "pivot").alias("src"), F.greatest("node", "pivot").alias("dst")).distinct()
+            .select(F.col("pivot").alias("src"), F.col("node").alias("dst")).distinct()
         )
         compared = pairs.join(wanted.select(F.col("node").alias("dst"), F.col("text").alias("b")), "dst").join(wanted.select(F.col("node").alias("src"), F.col("text").alias("a")), "src")
         links = stored(links.unionByName(similar(compared, weight, least, size)))
-        groups = connected_components(links).select(F.col("actor_id").alias("node"), F.col("component_id").alias("group"))
         members = stored(members.join(chosen, "bucket").where("node != pivot").select("bucket", "node", "met"))
-    return groups
+    return connected_components(links).select(F.col("actor_id").alias("node"), F.col("component_id").alias("group"))
 
 
 def near_copy_groups(docs: DataFrame, least: float = 0.8, size: int = 5) -> DataFrame:
