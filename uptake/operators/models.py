@@ -226,8 +226,9 @@ def transaction_anomaly_scores(legs: DataFrame, min_history: int = 5, threshold:
     hist = Window.partitionBy("actor_id").orderBy("txn_date").rowsBetween(Window.unboundedPreceding, -1)
 
     def z(col: str) -> Column:
-        sd = F.stddev_samp(col).over(hist)
-        return F.when(sd > 0, (F.col(col) - F.avg(col).over(hist)) / sd)
+        # A steady history still varies by chance: at least by the square root of its mean, and by one.
+        mean = F.avg(col).over(hist)
+        return (F.col(col) - mean) / F.greatest(F.stddev_samp(col).over(hist), F.sqrt(F.abs(mean)), F.lit(1.0))
 
     scored = daily.select(
         "actor_id", "txn_date", "txn_count", "amount",
@@ -244,7 +245,8 @@ def transaction_anomaly_scores(legs: DataFrame, min_history: int = 5, threshold:
 # ------------------------------------------------------- matched uplift
 
 def _bucket(c: Column) -> Column:
-    return F.when(c <= 0, 0).when(c <= 2, 1).when(c <= 5, 2).when(c <= 10, 3).otherwise(4)
+    """Logarithmic classes without a top: 0, 1-2, 3-6, 7-14, and so on."""
+    return F.when(c <= 0, 0).otherwise(F.floor(F.log2(c + F.lit(1.0))).cast("int"))
 
 
 def monthly_pseudo_windows(cohort: DataFrame, daily: DataFrame, cfg: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -52,7 +52,7 @@ def cross_attach_custom_windows(spark: SparkSession, source_dir: str) -> DataFra
 def cross_attach_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cross-attach comparison by amounts 30-60 days before and after first use."""
     a = Analysis(spark, source_dir)
-    return ac.cross_attach_amounts(a.adoptions, ac.daily_amounts(a.cohort_legs))
+    return ac.cross_attach_amounts(a.label_adoptions, ac.daily_amounts(a.cohort_legs))
 
 
 def cross_attach_by_adoption_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,12 +10,12 @@ from uptake.plans.analysis import Analysis
 
 def feature_pair_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per pair of features: cohort users adopting both, and which came first."""
-    return ad.feature_pair_overlap(Analysis(spark, source_dir).adoptions)
+    return ad.feature_pair_overlap(Analysis(spark, source_dir).label_adoptions)
 
 
 def adoption_order_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which features users adopt next after each feature."""
-    return ad.adoption_order_transitions(Analysis(spark, source_dir).adoptions)
+    return ad.adoption_order_transitions(Analysis(spark, source_dir).label_adoptions)
 
 
 def time_to_first_use(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,12 +32,12 @@ def adoption_by_onboarding_month(spark: SparkSession, source_dir: str) -> DataFr
 def adoption_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Adoption per acquisition channel."""
     a = Analysis(spark, source_dir)
-    return ad.adoption_by_channel(a.cohort, a.src.acquisition_details, a.adoptions)
+    return ad.adoption_by_channel(a.cohort, a.src.acquisition_details, a.label_adoptions)
 
 
 def feature_monthly_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly active, new users and active days per feature."""
-    return ad.feature_monthly_active_users(Analysis(spark, source_dir).activity)
+    return ad.feature_monthly_active_users(Analysis(spark, source_dir).label_activity)
 
 
 def post_adoption_retention_curve(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,4 +48,4 @@ def post_adoption_retention_curve(spark: SparkSession, source_dir: str) -> DataF
 
 def window_coverage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Adopters whose comparison windows lie fully inside the analysis period."""
-    return ad.window_coverage_audit(Analysis(spark, source_dir).adoptions)
+    return ad.window_coverage_audit(Analysis(spark, source_dir).label_adoptions)

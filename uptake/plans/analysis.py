@@ -87,6 +87,16 @@ class Analysis:
             self.leg_facts, self.src.fc_usage_base_static, self.src.app_events, self.cohort, self.cfg, self.rules
         )
 
+    @cached_property
+    def label_activity(self) -> DataFrame:
+        """The same rows as `activity` for jobs that need no transaction counts: no transaction ids are shuffled."""
+        return fe.feature_activity(self.src.pay_transactions, self.src.fc_usage_base_static, self.src.app_events, self.cohort, self.cfg, self.rules)
+
+    @cached_property
+    def label_adoptions(self) -> DataFrame:
+        """The same rows as `adoptions`, from `label_activity`."""
+        return im.first_adoptions_from_activity(self.cohort, self.label_activity)
+
     def rule_activity(self, name: str, cfg: AnalysisConfig | None = None) -> DataFrame:
         rule = {r.name: r for r in self.rules}.get(name) or fe.RULES_BY_NAME[name]
         return fe.rule_activity(
@@ -98,7 +108,7 @@ class Analysis:
 
     @cached_property
     def feature_base(self) -> DataFrame:
-        return fe.pay_features_base(self.cohort, self.activity)
+        return fe.pay_features_base(self.cohort, self.label_activity)
 
     # --------------------------------------------------------------- impact
     @cached_property

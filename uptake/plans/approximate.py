@@ -16,7 +16,7 @@ def approx_daily_transactors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_feature_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct cohort users per feature and month."""
-    return sk.approx_feature_reach(Analysis(spark, source_dir).activity)
+    return sk.approx_feature_reach(Analysis(spark, source_dir).label_activity)
 
 
 def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,14 +60,13 @@ def cohort_exclusion_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         "risk_blocked": co.risk_blocked_actors(a.src.risk_indicators).select("actor_id"),
         "closed": co.closed_accounts(a.src.user_base_fact),
     }
-    parts = [onboarded.select(F.lit("onboarded").alias("reason"), "actor_id")]
+    parts = {"onboarded": onboarded}
     for reason, ids in rules.items():
-        parts.append(onboarded.join(ids, "actor_id", "left_semi").select(F.lit(reason).alias("reason"), "actor_id"))
-    parts.append(a.cohort.select(F.lit("eligible").alias("reason"), "actor_id").distinct())
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return rows.groupBy("reason").agg(F.count("actor_id").alias("actors"))
+        parts[reason] = onboarded.join(ids, "actor_id", "left_semi")
+    parts["eligible"] = a.cohort.select("actor_id").distinct()
+    # Counted apart, so that a rule that removes nobody still has its row.
+    counts = [ids.agg(F.count("actor_id").alias("actors")).select(F.lit(reason).alias("reason"), "actors") for reason, ids in parts.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def cohort_size_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -102,12 +102,12 @@ def feature_any_transaction(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feature_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """All rules' activity of cohort users with first use per user and feature."""
-    return Analysis(spark, source_dir).activity
+    return Analysis(spark, source_dir).label_activity
 
 
 def first_adoptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """One anchor per cohort user and feature (NULL feature for users without any)."""
-    return Analysis(spark, source_dir).adoptions
+    return Analysis(spark, source_dir).label_adoptions
 
 
 def pay_features_base_table(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,16 +16,14 @@ from uptake.operators import quality as qa
 from uptake.operators.cohort import restrict_to_cohort
 from uptake.plans.analysis import Analysis
 from uptake.sources import Sources, TableStore
-from uptake.sources.reader import table_path
-from uptake.sources.store import source_key
 
 
 def ledger_latest_version_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge ledger rows into one current row per transaction id (latest version wins)."""
     store = TableStore.for_sources(spark, source_dir)
     batch = qa.latest_ledger_versions(Sources(spark, source_dir).pay_transactions)
-    store.merge("current_ledger", batch, qa.latest_ledger_versions,
-                batch_id=source_key(table_path(source_dir, "pay_transactions")))
+    # The latest version wins however often a row arrives, so no batch needs to be skipped.
+    store.merge("current_ledger", batch, qa.latest_ledger_versions)
     return store.read_merged("current_ledger", qa.latest_ledger_versions)
 
 
@@ -45,5 +43,5 @@ def feature_first_use_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     store = TableStore.for_sources(spark, source_dir)
     analysis = Analysis(spark, source_dir)
-    store.merge("feature_first_use", qa.first_last_use(analysis.activity), qa.first_last_use)
+    store.merge("feature_first_use", qa.first_last_use(analysis.label_activity), qa.first_last_use)
     return restrict_to_cohort(store.read_merged("feature_first_use", qa.first_last_use), analysis.cohort)

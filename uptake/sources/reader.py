@@ -75,24 +75,9 @@ def conform(raw: DataFrame, name: str, *, required: tuple[str, ...] | None = Non
     return raw.select(*cols)
 
 
-# Footer schemas already read in this process, by location. Reading a
-# footer is a small Spark job; jobs that read the same sources again reuse it.
-_FOOTER_SCHEMAS: dict[str, T.StructType] = {}
-
-
-def read_source(spark: SparkSession, path: str, name: str, *, refresh_schema: bool = False) -> DataFrame:
-    """Read one source table from `path` with its declared schema.
-
-    The physical schema is read from the file footers the first time a
-    location is read in this process (or again with `refresh_schema`).
-    """
-    physical = None if refresh_schema else _FOOTER_SCHEMAS.get(path)
-    if physical is None:
-        raw = spark.read.parquet(path)
-        _FOOTER_SCHEMAS[path] = raw.schema
-    else:
-        raw = spark.read.schema(physical).parquet(path)
-    return conform(raw, name)
+def read_source(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read one source table from `path` with its declared schema, checked against the files as they are now."""
+    return conform(spark.read.parquet(path), name)
 
 
 class Sources:
