@@ -89,8 +89,8 @@ def test_anomaly_scores_match_direct_computation(spark, data_root):
             if len(prior) >= 2:
                 mean = sum(prior) / len(prior)
                 sd = math.sqrt(sum((x - mean) ** 2 for x in prior) / (len(prior) - 1))
-                if sd > 0:
-                    assert abs(r.count_zscore - (r.txn_count - mean) / sd) < 1e-9
+                # A steady history counts as varying by the square root of its mean, and by one.
+                assert abs(r.count_zscore - (r.txn_count - mean) / max(sd, math.sqrt(mean), 1)) < 1e-9
 
 
 def test_sampled_estimate_brackets_full_report(spark, data_root):
