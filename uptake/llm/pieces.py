@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding of a corpus over a lattice of vocabulary pieces.
 
-Every text is cut into words (blanks, then the characters up to the next
-blank); no piece reaches over such a cut. For each word that a task has not met
+Every text is cut into words wherever no piece of the vocabulary holds the two
+bytes beside the cut: no path could use a piece that reaches over it. For each word that a task has not met
 yet, all substrings up to the longest piece are listed and equi-joined to the
 piece table on their hash. The matches are the edges of the word's lattice,
 grouped by where they end, and Spark's `aggregate` folds them into the path
@@ -30,7 +30,7 @@ from uptake.llm.arrays import RangeHashes, blocks, gather, utf8
 #: Scores worse than any piece of a real vocabulary, for bytes.
 BYTE_SCORE = -1e6
 #: Distinct words whose pieces a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 _BLANK = "▁"
 _EDGE = pa.struct([("begin", pa.int32()), ("score", pa.float64()), ("piece", pa.int32())])
 _LATTICES = "fresh boolean, ids array<bigint>, counts array<int>, words array<int>, lattices array<array<array<struct<begin:int,score:double,piece:int>>>>"
@@ -44,7 +44,7 @@ _FOLD = """transform(lattices, word -> aggregate(
 
 @dataclass
 class PieceTable:
-    """A vocabulary as arrays: the hash, length, score and id of each piece, and the bytes each id stands for."""
+    """A vocabulary as arrays: the hash, length, score and id of each piece, the bytes each id stands for, and which bytes follow each other in a piece."""
 
     hashes: np.ndarray
     lengths: np.ndarray
@@ -53,6 +53,7 @@ class PieceTable:
     byte_ids: np.ndarray
     text: np.ndarray
     ends: np.ndarray
+    joined: np.ndarray
 
     @classmethod
     def load(cls, path: str) -> PieceTable:
@@ -76,13 +77,15 @@ class PieceTable:
         order = np.argsort(hashes)
         ids = ids[order]
         scores = np.array([model.get_score(int(k)) for k in ids])
-        return cls(hashes[order], ends[ids + 1] - ends[ids], scores, ids, byte_ids, text, ends)
+        joined = np.zeros((256, 256), bool)
+        within = np.setdiff1d(gather(np.arange(len(text)), ends[ids], ends[ids + 1])[0], ends[ids])
+        joined[text[within - 1], text[within]] = True
+        return cls(hashes[order], ends[ids + 1] - ends[ids], scores, ids, byte_ids, text, ends, joined)
 
 
-def _cut(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where words begin: at a text's start, at the first of some blanks, and around a line feed."""
-    blank, line = data == 32, data == 10
-    begin = np.r_[True, (blank[1:] & ~blank[:-1]) | line[1:] | line[:-1]]
+def _cut(table: PieceTable, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where words begin: at a text's start, and at each character that no piece joins to the one before."""
+    begin = np.r_[True, ~table.joined[data[:-1], data[1:]] & ((data[1:] & 0xC0) != 0x80)]
     begin[offsets[:-1]] = True
     return np.flatnonzero(begin)
 
@@ -149,20 +152,20 @@ def _list_lattices(table: PieceTable, batches: Iterator[pa.RecordBatch]) -> Iter
             # Each text begins with a blank, as in the vocabulary.
             data = np.insert(data, offsets[:-1], 32)
             offsets = offsets + np.arange(len(offsets))
-            starts = _cut(data, offsets)
+            starts = _cut(table, data, offsets)
             ends = np.r_[starts[1:], len(data)]
             hashes, at, back = np.unique(RangeHashes(data)(starts, ends), return_index=True, return_inverse=True)
             fresh = used + len(hashes) > REMEMBERED
             if fresh:
                 known, numbers, used = known[:0], numbers[:0], 0
-            place = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
+            slot = np.searchsorted(known, hashes)
+            place = np.minimum(slot, max(len(known) - 1, 0))
             new = known[place] != hashes if len(known) else np.ones(len(hashes), bool)
             number = np.zeros(len(hashes), np.int32)
             number[~new] = numbers[place[~new]] if len(known) else 0
             number[new] = used + np.arange(new.sum())
             used += int(new.sum())
-            order = np.argsort(known := np.r_[known, hashes[new]])
-            known, numbers = known[order], np.r_[numbers, number[new]][order]
+            known, numbers = np.insert(known, slot[new], hashes[new]), np.insert(numbers, slot[new], number[new])
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([fresh]),
