@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 #: Blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -25,17 +25,26 @@ _BASE = 0x9E3779B97F4A7C15
 _powers = {_BASE: np.ones(1, np.uint64), pow(_BASE, -1, 1 << 64): np.ones(1, np.uint64)}
 
 
-def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
-    """Slices of a string column with at most `max_bytes` each; a longer text gets a slice of its own."""
-    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-    ends, at = np.cumsum(lengths, dtype=np.int64), 0
+def portions(ends: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of rows with at most `most` items, or one row each; `ends` counts the items up to each row's end."""
+    at = 0
     while at < len(ends):
-        before = ends[at - 1] if at else 0
-        upto = max(at + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
-        yield texts.slice(at, upto - at)
+        upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, "right")))
+        yield at, upto
         at = upto
 
 
+def sizes(texts: pa.Array) -> np.ndarray:
+    """Bytes of each text of a string column."""
+    return pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
+    """Slices of a string column with at most `max_bytes` each; a longer text gets a slice of its own."""
+    for low, high in portions(np.cumsum(sizes(texts)), max_bytes):
+        yield texts.slice(low, high - low)
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column one after the other, and where each text starts (with a last entry for the end). Null reads as empty."""
     column = pc.cast(pc.fill_null(column, ""), pa.large_string())

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptake.llm.arrays import RangeHashes, blocks, lower, mix, shingles, utf8, words
+from uptake.llm.arrays import BLOCK_BYTES, RangeHashes, blocks, lower, mix, portions, shingles, sizes, utf8, words
 from uptake.operators.graph import connected_components
 from uptake.sources.scratch import stored
 
@@ -94,7 +94,7 @@ def bands(texts: DataFrame, weight: np.ndarray, size: int = 5) -> DataFrame:
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for column in blocks(batch.column(1), 1 << 20):
+            for column in blocks(batch.column(1)):
                 text, hashes, counts = _shingle_counts(column, size)
                 nodes = batch.column(0).slice(done, len(column))
                 done += len(column)
@@ -119,10 +119,10 @@ def similar(pairs: DataFrame, weight: np.ndarray, least: float, size: int = 5) -
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = 0
-            for a in blocks(batch.column(2), 1 << 20):
-                sides, rows = [], len(a)
-                for column in (a, batch.column(3).slice(done, rows)):
+            a, b = batch.column(2), batch.column(3)
+            for low, high in portions(np.cumsum(sizes(a) + sizes(b)), BLOCK_BYTES):
+                sides, rows = [], high - low
+                for column in (a.slice(low, rows), b.slice(low, rows)):
                     text, hashes, counts = _shingle_counts(column, size)
                     weights = counts * weight[_bucket(hashes)]
                     sides.append(((text.astype(np.uint64) << np.uint64(_HASH_BITS)) | hashes, text, weights))
@@ -131,8 +131,7 @@ def similar(pairs: DataFrame, weight: np.ndarray, least: float, size: int = 5) -
                 both = np.bincount(text[i], np.minimum(first[i], second[j]), rows)
                 either = np.bincount(text, first, rows) + np.bincount(other, second, rows) - both
                 found = pa.array(both >= least * np.maximum(either, 1e-9))
-                yield batch.slice(done, rows).select([0, 1]).filter(found)
-                done += rows
+                yield batch.slice(low, rows).select([0, 1]).filter(found)
 
     return pairs.select("src", "dst", "a", "b").mapInArrow(compare, "src bigint, dst bigint")
 

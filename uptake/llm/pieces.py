@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from uptake.llm.arrays import RangeHashes, blocks, gather, utf8
+from uptake.llm.arrays import RangeHashes, blocks, gather, portions, utf8
 
 #: Scores worse than any piece of a real vocabulary, for bytes.
 BYTE_SCORE = -1e6
@@ -224,7 +224,7 @@ def _decode(batches: Iterator[pa.RecordBatch], table: PieceTable) -> Iterator[pa
     for batch in batches:
         pieces = batch.column(1)
         flat, ends = pieces.flatten().to_numpy(zero_copy_only=False), np.cumsum(pieces.value_lengths().fill_null(0).to_numpy())
-        for low, high in _portions(ends, 1 << 18):
+        for low, high in portions(ends, 1 << 18):
             before = ends[low - 1] if low else 0
             ids = flat[before : ends[high - 1]]
             data, lengths = gather(table.text, table.ends[ids], table.ends[ids + 1])
@@ -259,15 +259,6 @@ def decode_pieces(encoded: DataFrame, table: PieceTable) -> DataFrame:
     return encoded.select("doc_id", "pieces").mapInArrow(lambda batches: _decode(batches, table), "doc_id bigint, pieces array<int>, text string")
 
 
-def _portions(ends: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
-    """Ranges of rows with at most `most` items, or one row each."""
-    at = 0
-    while at < len(ends):
-        upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, "right")))
-        yield at, upto
-        at = upto
-
-
 def vocabulary_path(folder: str | None = None) -> str:
     """The SentencePiece vocabulary in a folder of tokenizer files, by default the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
