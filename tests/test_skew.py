@@ -8,6 +8,7 @@ thresholds are lowered to the size of this small input.
 import datetime as dt
 
 from tests.builders import signup, sources, txn, user
+from uptake.operators import activity as ac
 from uptake.plans.analysis import Analysis
 
 SETTINGS = {
@@ -49,3 +50,16 @@ def test_hot_receiver_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_busy_account_is_counted_before_the_cohort_join(spark):
+    """Legs meet no shuffle by actor alone until they are one row per user and month or day."""
+    day = dt.date(2024, 3, 1)
+    rows = [txn(100 + i % 20, day, actor_to_id=7, account_to_type="SAVINGS", credit_debit="Both") for i in range(60)]
+    a = Analysis(spark, sources=sources(spark, txns=rows, acquisition=[signup(7, day)], users=[user(7)]))
+    monthly = ac.actor_monthly_activity(a.savings_legs, a.cohort)
+    assert [(r.actor_id, r.txn_count, r.active_days) for r in monthly.collect()] == [(7, 60, 1)]
+    for found in (monthly, ac.daily_amounts(a.savings_legs)):
+        plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        joins = [k for k, line in enumerate(plan) if "Join LeftSemi" in line]
+        assert all(k < min(i for i, line in enumerate(plan) if "Aggregate" in line) for k in joins)

@@ -43,6 +43,25 @@ def test_merge_compacts_deltas(spark):
     assert sorted(tuple(r) for r in store.read_merged("m", smallest).collect()) == [(1, 6), (2, 5), (3, 5), (4, 5), (5, 5), (6, 5)]
 
 
+def test_merge_during_compaction_is_kept(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="uptake-store-"))
+
+    def total(df):
+        return df.groupBy("k").agg(F.sum("n").alias("n"))
+
+    def total_while_another_merges(df):
+        store.merge("c", spark.createDataFrame([(1, 100)], "k long, n long"), total)
+        return total(df)
+
+    store.merge("c", spark.createDataFrame([(1, 1)], "k long, n long"), total)
+    store.merge("c", spark.createDataFrame([(1, 2), (2, 5)], "k long, n long"), total)
+    store.compact("c", total_while_another_merges)
+    assert sorted(map(tuple, store.read_merged("c", total).collect())) == [(1, 103), (2, 5)]
+    store.compact("c", total)
+    assert store.deltas("c") == []
+    assert sorted(map(tuple, store.read_merged("c", total).collect())) == [(1, 103), (2, 5)]
+
+
 def test_append_new_skips_seen_rows_with_nulls(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="uptake-store-"))
     rows = spark.createDataFrame([(1, None), (2, "x")], "k long, v string")
@@ -73,6 +92,20 @@ def test_upserts_are_stable_on_rerun(spark, data_root):
         assert_same_bag(job(spark, src), duck(statement(name), src))
 
 
+def test_ledger_upsert_takes_each_new_file_once(spark, data_root):
+    from uptake.operators import quality as qa
+    from uptake.sources import Sources
+
+    txns = Sources(spark, os.path.join(data_root, "odd")).pay_transactions
+    src = tempfile.mkdtemp(prefix="uptake-arrivals-")
+    late = F.abs(F.hash("transaction_id", "updated_at_ist")) % 2 == 1
+    for part in (~late, late):
+        txns.where(part).coalesce(1).write.mode("append").parquet(os.path.join(src, "pay_transactions.parquet"))
+        maintenance.ledger_latest_version_upsert(spark, src)
+    found = maintenance.ledger_latest_version_upsert(spark, src)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, qa.latest_ledger_versions(txns).collect()), key=str)
+
+
 def test_merges_do_not_depend_on_batching(spark, data_root):
     """Merging the ledger in three parts equals resolving it at once."""
     from uptake.operators import quality as qa

@@ -4,7 +4,8 @@ Counts of distinct transactions per actor are computed by first forming the
 distinct (group, actor, transaction) rows -- a shuffle keyed on the transaction
 too, so one very busy account (a collections account may book a tenth of all
 rows) is spread over many tasks -- and then counting per group, which combines
-map-side before the second, small shuffle.
+map-side before the second, small shuffle. Only the counts are then restricted to
+the cohort: a join of the legs by actor would gather the busy account in one task.
 """
 
 from __future__ import annotations
@@ -15,19 +16,20 @@ from pyspark.sql import functions as F
 from uptake.config import DEFAULT_CONFIG, AnalysisConfig, DayWindow
 from uptake.functions import day_offset, half_up_ratio, safe_ratio
 from uptake.operators import impact as im
+from uptake.operators.cohort import restrict_to_cohort
 
 
 def _distinct_count(df: DataFrame, keys: list[str], item: str, name: str) -> DataFrame:
     return df.select(*keys, item).distinct().groupBy(*keys).agg(F.count(item).alias(name))
 
 
-def actor_monthly_activity(cohort_legs: DataFrame) -> DataFrame:
-    """Per (actor, month): distinct transactions and distinct active days."""
-    legs = cohort_legs.where(F.col("txn_month").isNotNull())
+def actor_monthly_activity(legs: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Per (cohort actor, month): distinct transactions and distinct active days."""
+    legs = legs.where(F.col("actor_id").isNotNull() & F.col("txn_month").isNotNull())
     keys = ["actor_id", "txn_month"]
     txns = _distinct_count(legs, keys, "transaction_id", "txn_count")
     days = _distinct_count(legs, keys, "txn_date", "active_days")
-    return txns.join(days, keys).select("actor_id", "txn_month", "txn_count", "active_days")
+    return restrict_to_cohort(txns.join(days, keys).select("actor_id", "txn_month", "txn_count", "active_days"), cohort)
 
 
 def monthly_active_transactors(monthly: DataFrame) -> DataFrame:
@@ -86,10 +88,10 @@ def cross_attach_custom_windows(adoptions: DataFrame, daily: DataFrame, before:
     return im.cross_attach_impact(counts, "txn_before", "txn_after", tag="")
 
 
-def daily_amounts(cohort_legs: DataFrame) -> DataFrame:
+def daily_amounts(legs: DataFrame) -> DataFrame:
     """Per (actor, day): sum of amounts over distinct (transaction, amount) pairs."""
     return (
-        cohort_legs.where(F.col("txn_date").isNotNull())
+        legs.where(F.col("actor_id").isNotNull() & F.col("txn_date").isNotNull())
         .select("actor_id", "txn_date", "transaction_id", "transaction_amount")
         .distinct()
         .groupBy("actor_id", "txn_date")

@@ -338,15 +338,15 @@ def matched_adoption_uplift(pre_post: DataFrame, cohort: DataFrame, controls: Da
 
 # ------------------------------------------------------ sampled estimate
 
-def sampled_cross_attach_estimate(pre_post: DataFrame, cohort: DataFrame, fraction: float = 0.2, seed: int = 17) -> DataFrame:
-    """Cross-attach estimates from a random sample of cohort users, with 95% intervals.
+def sampled_cross_attach_estimate(pre_post: DataFrame, fraction: float = 0.2) -> DataFrame:
+    """Cross-attach estimates from a sample of cohort users, with 95% intervals.
 
-    Users (not rows) are sampled, so each sampled user's anchors stay together.
+    Users (not rows) are sampled, by a hash of their id: every run takes the same
+    ones, and the planner applies the test to the ledger before any shuffle.
     Totals are scaled by 1/fraction; the interval of the average change is the
     normal interval over the sampled anchors.
     """
-    sample = cohort.select("actor_id").distinct().sample(withReplacement=False, fraction=fraction, seed=seed)
-    rows = pre_post.join(sample, "actor_id", "left_semi").withColumn(
+    rows = pre_post.where(F.pmod(F.xxhash64("actor_id"), F.lit(1000)) < round(1000 * fraction)).withColumn(
         "change", F.col("txn_count_30_60_days_after") - F.col("txn_count_30_60_days_before")
     )
     g = rows.groupBy("feature_name").agg(

@@ -17,14 +17,16 @@ def actor_monthly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     Written as a table partitioned by month, then read back.
     """
     store = TableStore.for_sources(spark, source_dir)
-    mart = ac.actor_monthly_activity(Analysis(spark, source_dir).cohort_legs)
+    a = Analysis(spark, source_dir)
+    mart = ac.actor_monthly_activity(a.savings_legs, a.cohort)
     store.publish(mart, "actor_monthly_activity", partition_by=["txn_month"], count_rows=False)
-    return store.read("actor_monthly_activity").select("actor_id", "txn_month", "txn_count", "active_days")
+    return store.read("actor_monthly_activity", mart.schema).select("actor_id", "txn_month", "txn_count", "active_days")
 
 
 def monthly_active_transactors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month: cohort users with savings transactions, their transactions and user-days."""
-    return ac.monthly_active_transactors(ac.actor_monthly_activity(Analysis(spark, source_dir).cohort_legs))
+    a = Analysis(spark, source_dir)
+    return ac.monthly_active_transactors(ac.actor_monthly_activity(a.savings_legs, a.cohort))
 
 
 def top_receiving_actors(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,7 +54,7 @@ def cross_attach_custom_windows(spark: SparkSession, source_dir: str) -> DataFra
 def cross_attach_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cross-attach comparison by amounts 30-60 days before and after first use."""
     a = Analysis(spark, source_dir)
-    return ac.cross_attach_amounts(a.label_adoptions, ac.daily_amounts(a.cohort_legs))
+    return ac.cross_attach_amounts(a.label_adoptions, ac.daily_amounts(a.savings_legs))
 
 
 def cross_attach_by_adoption_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -66,12 +66,6 @@ class Analysis:
     def tpap_legs(self) -> DataFrame:
         return le.tpap_legs(self.src.pay_transactions, self.cfg)
 
-    @cached_property
-    def cohort_legs(self) -> DataFrame:
-        """Savings legs of cohort actors, once each (pay_details without the
-        sign-up doubling and without the NULL-padded rows)."""
-        return co.restrict_to_cohort(self.savings_legs.where(self.savings_legs["actor_id"].isNotNull()), self.cohort)
-
     @cached_property
     def pay_details(self) -> DataFrame:
         return pay_details(self.cohort, self.savings_legs)

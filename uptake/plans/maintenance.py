@@ -3,9 +3,8 @@
 Each table is resolved with one associative rule (latest version wins, first
 use only moves earlier), so the stored result does not depend on the order or
 batching of arrivals. Merges commit only the resolved batch (merge on read,
-with periodic compaction), so a run costs what its input costs. A batch id
-derived from the input location makes a repeated run of the same input a
-no-op where the rule adds counts.
+with periodic compaction), so a run costs what its input costs. Where the rule
+adds counts, each input file is merged only once.
 """
 
 from __future__ import annotations
@@ -16,15 +15,22 @@ from uptake.operators import quality as qa
 from uptake.operators.cohort import restrict_to_cohort
 from uptake.plans.analysis import Analysis
 from uptake.sources import Sources, TableStore
+from uptake.streaming.jobs import StreamContext, run_available, stream_source
 
 
 def ledger_latest_version_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge ledger rows into one current row per transaction id (latest version wins)."""
-    store = TableStore.for_sources(spark, source_dir)
-    batch = qa.latest_ledger_versions(Sources(spark, source_dir).pay_transactions)
-    # The latest version wins however often a row arrives, so no batch needs to be skipped.
-    store.merge("current_ledger", batch, qa.latest_ledger_versions)
-    return store.read_merged("current_ledger", qa.latest_ledger_versions)
+    """Merge ledger rows into one current row per transaction id (latest version wins).
+
+    The ledger is read as a stream of files: each file is merged once, however
+    often the job runs, so the counts of row versions stay exact.
+    """
+    ctx = StreamContext(spark, source_dir, "current_ledger_files")
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        ctx.store.merge("current_ledger", batch, qa.latest_ledger_versions, batch_id=f"files-{epoch}")
+
+    run_available(stream_source(spark, source_dir, "pay_transactions"), handle, ctx.checkpoint)
+    return ctx.store.read_merged("current_ledger", qa.latest_ledger_versions)
 
 
 def risk_latest_status(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -51,6 +51,4 @@ def matched_adoption_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
 def sampled_cross_attach_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cross-attach estimates from a 20% sample of cohort users, with 95% intervals."""
     a = Analysis(spark, source_dir)
-    return mo.sampled_cross_attach_estimate(a.pre_post, a.cohort)
-
-
+    return mo.sampled_cross_attach_estimate(a.pre_post)

@@ -31,6 +31,8 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("rows", T.LongType()),
         T.StructField("batch", T.StringType()),
         T.StructField("kind", T.StringType()),
+        # Of a compacted version: the delta versions that need not be read beside it.
+        T.StructField("includes", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -101,14 +103,27 @@ class TableStore:
         row = self._full_versions(log).agg(F.max_by("path", "version").alias("path")).first()
         return None if row is None else row["path"]
 
-    def deltas(self, name: str) -> list[str]:
-        """Paths of delta versions committed after the latest full version, oldest first."""
+    def _parts(self, name: str) -> tuple[str | None, list[str], list[str]]:
+        """What makes up `name`: its latest full version's path, the paths of the deltas
+        to resolve with it (oldest first), and all delta versions committed so far.
+
+        A compacted version names the deltas it includes, so a merge that is
+        committed while a compaction runs stays visible beside its result.
+        """
         log = self._log(name)
         if log is None:
-            return []
-        base = self._full_versions(log).agg(F.max("version").alias("v")).first()["v"]
-        newer = log.where((F.col("kind") == "delta") & (F.lit(base).isNull() | (F.col("version") > F.lit(base))))
-        return [r["path"] for r in newer.orderBy("version").select("path").collect()]
+            return None, [], []
+        base = self._full_versions(log).agg(F.max_by(F.struct("version", "path", "includes"), "version").alias("base")).first()["base"]
+        deltas = log.where("kind = 'delta'").orderBy("version").select("version", "path").collect()
+        versions = [d["version"] for d in deltas]
+        if base is None:
+            return None, [d["path"] for d in deltas], versions
+        done = set(base["includes"]) if base["includes"] is not None else {v for v in versions if v < base["version"]}
+        return base["path"], [d["path"] for d in deltas if d["version"] not in done], versions
+
+    def deltas(self, name: str) -> list[str]:
+        """Paths of the delta versions that the latest full version does not include, oldest first."""
+        return self._parts(name)[1]
 
     def applied(self, name: str, batch_id: str) -> bool:
         """Whether a merge of batch `batch_id` into `name` has been committed."""
@@ -123,12 +138,12 @@ class TableStore:
         """Whether `name` has any committed version, full or delta."""
         return self.exists(name) or bool(self.deltas(name))
 
-    def read(self, name: str) -> DataFrame:
-        """The latest committed full version of `name`."""
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """The latest committed full version of `name`. A partitioned table that may be empty needs its `schema`."""
         path = self.current(name)
         if path is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
 
     def publish(
         self,
@@ -139,6 +154,7 @@ class TableStore:
         count_rows: bool = True,
         batch_id: str | None = None,
         kind: str = "full",
+        includes: Sequence[str] | None = None,
     ) -> int | None:
         """Write `df` as the new version of `name` and commit it.
 
@@ -152,11 +168,11 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         rows = self.spark.read.parquet(path).count() if count_rows else None
-        self._commit(name, version, path, rows, batch_id, kind)
+        self._commit(name, version, path, rows, batch_id, kind, includes)
         return rows
 
-    def _commit(self, name: str, version: str, path: str, rows, batch_id=None, kind: str = "full") -> None:
-        record = self.spark.createDataFrame([(version, path, rows, batch_id, kind)], _COMMIT_SCHEMA)
+    def _commit(self, name: str, version: str, path: str, rows, batch_id=None, kind: str = "full", includes=None) -> None:
+        record = self.spark.createDataFrame([(version, path, rows, batch_id, kind, includes)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._commits(name))
         self._written[name] = path
 
@@ -215,15 +231,20 @@ class TableStore:
             self.compact(name, resolve)
 
     def read_merged(self, name: str, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The keyed table `name`: its latest full version and later deltas, resolved."""
-        parts = ([self.current(name)] if self.exists(name) else []) + self.deltas(name)
-        if not parts:
+        """The keyed table `name`: its latest full version and the deltas beside it, resolved."""
+        return self._resolved(name, resolve)[0]
+
+    def _resolved(self, name: str, resolve: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[str]]:
+        base, deltas, versions = self._parts(name)
+        paths = ([base] if base else []) + deltas
+        if not paths:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return resolve(self.spark.read.parquet(*parts))
+        return resolve(self.spark.read.parquet(*paths)), versions
 
     def compact(self, name: str, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite base and deltas of `name` as one full version."""
-        self.publish(self.read_merged(name, resolve), name, count_rows=False)
+        table, versions = self._resolved(name, resolve)
+        self.publish(table, name, count_rows=False, includes=versions)
 
     def append_new(self, name: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> None:
         """Append the rows of `rows` whose `key` is not stored yet (an insert-only merge).

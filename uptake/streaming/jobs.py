@@ -50,7 +50,8 @@ def stream_source(spark: SparkSession, source_dir: str, name: str, max_files_per
     return reader.parquet(path)
 
 
-def _run(stream: DataFrame, handle, checkpoint: str) -> None:
+def run_available(stream: DataFrame, handle, checkpoint: str) -> None:
+    """Pass the files that arrived since the last run to `handle`, batch by batch, then stop."""
     query = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -92,7 +93,7 @@ def app_events_dedup_stream(spark: SparkSession, source_dir: str, ctx: StreamCon
     def handle(batch: DataFrame, _epoch: int) -> None:
         ctx.store.append_new("app_events_dedup", dedup_events_batch(batch), key=["event_id"], partition_by=["date"])
 
-    _run(stream_source(spark, source_dir, "app_events", max_files_per_trigger), handle, ctx.checkpoint)
+    run_available(stream_source(spark, source_dir, "app_events", max_files_per_trigger), handle, ctx.checkpoint)
     return ctx.store.read_appended("app_events_dedup").select(*SOURCE_SCHEMAS["app_events"].fieldNames())
 
 
@@ -123,7 +124,7 @@ def upi_mapper_first_use_stream(spark: SparkSession, source_dir: str, ctx: Strea
     def handle(batch: DataFrame, epoch: int) -> None:
         ctx.store.merge("upi_mapper_first_use", _min_per_actor(batch), _min_per_actor)
 
-    _run(matching, handle, ctx.checkpoint)
+    run_available(matching, handle, ctx.checkpoint)
     if not ctx.store.has_rows("upi_mapper_first_use"):
         return spark.createDataFrame([], "actor_id bigint, first_use_date date")
     cohort = co.eligible_cohort(src.acquisition_details, src.user_base_fact, src.risk_indicators, cfg)
@@ -147,7 +148,7 @@ def ledger_daily_counts_stream(spark: SparkSession, source_dir: str, ctx: Stream
         ctx.store.append_new("ledger_txn_days", batch.distinct(), key=["txn_date", "actor_id", "transaction_id"],
                              partition_by=["txn_date"])
 
-    _run(triples, handle, ctx.checkpoint)
+    run_available(triples, handle, ctx.checkpoint)
     return (
         ctx.store.read_appended("ledger_txn_days")
         .groupBy("actor_id", "txn_date")
@@ -173,7 +174,7 @@ def usage_daily_feature_stream(spark: SparkSession, source_dir: str, ctx: Stream
     def handle(batch: DataFrame, _epoch: int) -> None:
         ctx.store.append_new("usage_rows", batch.distinct(), key=list(USAGE_COLUMNS), partition_by=["daily_date"])
 
-    _run(rows, handle, ctx.checkpoint)
+    run_available(rows, handle, ctx.checkpoint)
     stored = ctx.store.read_appended("usage_rows")
     per_user = stored.groupBy("daily_date", "feature", "actor_id").agg(F.sum("usage_count").alias("usage"))
     return per_user.groupBy("daily_date", "feature").agg(
