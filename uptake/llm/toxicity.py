@@ -174,7 +174,7 @@ def toxicity_score(model: ToxicityModel, text: str = "text"):
     @F.arrow_udf("double")
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            parts = list(model.score(blocks(column)))
+            parts = list(model.score(blocks(column, 1 << 19)))
             yield pa.array(np.concatenate(parts) if parts else np.zeros(0), pa.float64())
 
     return score(F.col(text))
