@@ -24,8 +24,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    return docs.join(nearcopies.near_copy_groups(docs).where("not kept").select("doc_id"), "doc_id", "left_anti")
+    """One row of each group of near copies: the one with the smallest id. Rows that repeat an id are judged one by one."""
+    rows = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    copies = nearcopies.near_copy_groups(rows.select(F.struct("doc_id", "__row").alias("doc_id"), "text")).where("not kept").select("doc_id.__row")
+    # Only rows that stand there several times are shuffled with their texts.
+    repeated = stored(rows.groupBy("__row").count().where("count > 1").select("__row"))
+    once = rows.join(repeated, "__row", "left_anti").unionByName(rows.join(repeated, "__row", "left_semi").dropDuplicates(["doc_id", "text"]))
+    return once.join(copies, "__row", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from uptake.llm import chat, languages, leaks, nearcopies, ngrams, pieces, quality, repeats, toxicity, vectors
 
 DOCS = "doc_id long, text string, lang string, kept string, count long"
@@ -65,6 +66,16 @@ def test_near_copies(spark):
     assert [k for k, r in found.items() if not r.kept] == [n + 2, n + 3] or {k for k, r in found.items() if not r.kept} == {n + 2, n + 3}
 
 
+def test_repeated_rows_keep_one_text(spark):
+    text, other = words(9, 200), " ".join(words(10, 200))
+    changed = " ".join([*text[:199], "changed"])
+    text = " ".join(text)
+    rows = spark.createDataFrame([(1, text, 0), (1, text, 0), (2, other, 0), (2, changed, 0), (3, None, 0), (3, None, 0)], "doc_id long, text string, n_chars long")
+    found = corpus_pipeline.cut_repeats(spark, corpus_pipeline.drop_near_copies(spark, rows, ""), "")
+    assert sorted((r.doc_id, r.text) for r in found.where("text is not null").collect()) == [(1, text), (2, other)]
+    assert found.count() == 3
+
+
 def test_consistent_samples_estimate_similarity():
     rng = np.random.default_rng(0)
     hashes = rng.integers(0, 1 << 48, 300, dtype=np.uint64)
