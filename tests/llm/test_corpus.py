@@ -93,6 +93,15 @@ def test_benchmark_leaks(spark):
     assert {(r.doc_id, r.item_id, round(r.similarity, 3), r.first_word) for r in rows} == {(n + 1, 1, 1.0, 50), (n + 2, 1, round(25 / 27, 3), 0)}
 
 
+def test_all_leaks_at_the_least_similarity_are_found(spark):
+    items = [words(1000 + k, 31) for k in range(400)]
+    # 24 of 27 shingles are left on each side: a similarity of 24 / 30.
+    changed = [" ".join([*item[:28], "one", "two", "three"]) for item in items]
+    listed = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    rows = leaks.benchmark_leaks(docs(spark, changed), listed).collect()
+    assert {(r.doc_id, r.item_id, r.similarity) for r in rows} == {(k, k, 0.8) for k in range(400)}
+
+
 def test_pieces_round_trip(spark):
     table = pieces.PieceTable.load(pieces.vocabulary_path())
     texts = [*ODD, " ".join(words(8, 500)), "  two  blanks\r\n", "▁▁"]
