@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import math
 import random
 
@@ -66,6 +67,18 @@ def test_near_copies(spark):
     assert [k for k, r in found.items() if not r.kept] == [n + 2, n + 3] or {k for k, r in found.items() if not r.kept} == {n + 2, n + 3}
 
 
+def test_near_copies_within_a_template(spark):
+    template, texts = words(20, 401), []
+    for k, places in enumerate(list(itertools.combinations(range(33), 2))[::2][:200]):
+        # Pairs from one template, each with words of its own at two places: similar in pairs only.
+        own = list(template)
+        for place in places:
+            own[4 + 12 * place : 12 + 12 * place] = [f"own{k}x{place}x{j}" for j in range(8)]
+        texts += [" ".join(own), " ".join([*own[:400], f"end{k}"])]
+    found = {r.doc_id: r.group_id for r in nearcopies.near_copy_groups(docs(spark, texts)).collect()}
+    assert found == {k: k - k % 2 for k in range(400)}
+
+
 def test_repeated_rows_keep_one_text(spark):
     text, other = words(9, 200), " ".join(words(10, 200))
     changed = " ".join([*text[:199], "changed"])

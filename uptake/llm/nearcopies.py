@@ -11,7 +11,13 @@ A bucket's texts are not paired with each other. They are compared with a pivot,
 exactly, by weighted Jaccard similarity; the pivot then leaves. The pivot is the
 text that meets most others over all buckets: an original meets each of its
 copies more often than the copies meet one another. A bucket is done when the
-rest belongs to one group already, or after `rounds` pivots.
+rest belongs to one group already.
+
+Texts built on one template meet in large buckets without being near copies of a
+pivot. What `rounds` pivots leave is searched with a prefix filter: the rarest
+shingles of a text come first, and two similar texts share one before the rest
+weighs too little for the similarity. An equi-join on these finds all pairs that
+can be similar, and they are compared like the others.
 """
 
 from __future__ import annotations
@@ -20,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake.llm.arrays import BLOCK_BYTES, RangeHashes, blocks, lower, mix, portions, shingles, sizes, utf8, words
@@ -136,6 +142,42 @@ def similar(pairs: DataFrame, weight: np.ndarray, least: float, size: int = 5) -
     return pairs.select("src", "dst", "a", "b").mapInArrow(compare, "src bigint, dst bigint")
 
 
+def _weighed(texts: DataFrame, weight: np.ndarray, size: int) -> DataFrame:
+    """(node, shingle, weight) of each distinct shingle of the texts (node, text)."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for column in blocks(batch.column(1)):
+                text, hashes, counts = _shingle_counts(column, size)
+                nodes = batch.column(0).slice(done, len(column)).take(pa.array(text))
+                done += len(column)
+                yield pa.RecordBatch.from_arrays([nodes, pa.array(hashes.view(np.int64)), pa.array((counts * weight[_bucket(hashes)]).astype(np.float64))], ["node", "shingle", "weight"])
+
+    return texts.select("node", "text").mapInArrow(weigh, "node bigint, shingle bigint, weight double")
+
+
+def possible_pairs(texts: DataFrame, weight: np.ndarray, least: float, size: int = 5) -> DataFrame:
+    """(src, dst): all pairs of the texts (node, text, group) from different groups that can have a similarity of at least `least`."""
+    shingle = stored(_weighed(texts, weight, size))
+    held = shingle.groupBy("shingle").agg(F.count("*").alias("held"))
+    by_rarity = Window.partitionBy("node").orderBy("held", "shingle").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # rest: what the shingle and all more common ones weigh. The small number is for rounding.
+    ranked = shingle.join(held, "shingle").select("node", "shingle", "held", F.sum("weight").over(by_rarity).alias("rest"), F.sum("weight").over(Window.partitionBy("node")).alias("total"))
+    listed = stored(ranked.where((F.col("held") > 1) & (F.col("rest") >= least * F.col("total") - 1e-6)).join(texts.select("node", "group"), "node").select("shingle", "node", "group", "rest", "total"))
+    # Similar texts share at least this part of what both weigh.
+    part = least / (1 + least)
+    groups = listed.groupBy("shingle", "group").agg(F.count("*").alias("n"), F.min("total").alias("smallest"))
+    # Pairs within a shingle's largest group are never formed: one side is always from another group.
+    largest = groups.groupBy("shingle").agg(F.max(F.struct("n", "group")).getField("group").alias("largest"), F.min("smallest").alias("smallest"), F.count("*").alias("groups")).where("groups > 1")
+    able = stored(listed.join(largest, "shingle").where(F.col("rest") >= part * (F.col("total") + F.col("smallest")) - 1e-6).drop("smallest", "groups"))
+    a, b = able.where("group != largest").alias("a"), able.alias("b")
+    return (
+        a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") != F.col("b.group")) & (F.least("a.rest", "b.rest") >= part * (F.col("a.total") + F.col("b.total")) - 1e-6))
+        .select(F.least("a.node", "b.node").alias("src"), F.greatest("a.node", "b.node").alias("dst")).distinct()
+    )
+
+
 def near_copy_links(texts: DataFrame, weight: np.ndarray, least: float, size: int = 5, rounds: int = 3) -> DataFrame:
     """(node, group): each distinct text (node, text) that is similar to another, with the smallest node of its group."""
     members = bands(texts, weight, size).select(F.explode("bands").alias("bucket"), "node").distinct()
@@ -145,10 +187,18 @@ def near_copy_links(texts: DataFrame, weight: np.ndarray, least: float, size: in
     wanted = stored(texts.join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]).select("node", "text"))
     spark = texts.sparkSession
     links = spark.createDataFrame([], "src bigint, dst bigint")
-    for _ in range(rounds):
-        # A text goes by the smallest pivot that it is linked to, or by itself.
+
+    def grouped() -> DataFrame:
+        """The members, each with the smallest pivot that it is linked to, or itself."""
         pivots = links.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("group"))
-        labelled = members.join(pivots, "node", "left").select("bucket", "node", "met", F.coalesce("group", "node").alias("group"))
+        return members.join(pivots, "node", "left").select("bucket", "node", "met", F.coalesce("group", "node").alias("group"))
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(wanted.select(F.col("node").alias("dst"), F.col("text").alias("b")), "dst").join(wanted.select(F.col("node").alias("src"), F.col("text").alias("a")), "src")
+        return stored(links.unionByName(similar(both, weight, least, size)))
+
+    for _ in range(rounds):
+        labelled = grouped()
         chosen = stored(
             labelled.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.struct("met", "node", "group")).alias("pivot"))
             .where("low < high").select("bucket", F.col("pivot.node").alias("pivot"), F.col("pivot.group").alias("pivot_group"))
@@ -159,9 +209,14 @@ def near_copy_links(texts: DataFrame, weight: np.ndarray, least: float, size: in
             labelled.join(chosen, "bucket").where("group != pivot_group")
             .select(F.col("pivot").alias("src"), F.col("node").alias("dst")).distinct()
         )
-        compared = pairs.join(wanted.select(F.col("node").alias("dst"), F.col("text").alias("b")), "dst").join(wanted.select(F.col("node").alias("src"), F.col("text").alias("a")), "src")
-        links = stored(links.unionByName(similar(compared, weight, least, size)))
+        links = compared(pairs)
         members = stored(members.join(chosen, "bucket").where("node != pivot").select("bucket", "node", "met"))
+    else:
+        labelled = grouped()
+        unfinished = labelled.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("bucket")
+        left = stored(labelled.join(unfinished, "bucket").select("node", "group").distinct())
+        if not left.isEmpty():
+            links = compared(possible_pairs(wanted.join(left, "node"), weight, least, size))
     return connected_components(links).select(F.col("actor_id").alias("node"), F.col("component_id").alias("group"))
 
 
