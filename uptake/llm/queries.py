@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.llm import languages, leaks, nearcopies, ngrams, pieces, quality, repeats, toxicity, vectors
+from uptake.llm import languages, leaks, nearcopies, ngrams, pieces, quality, repeats, toxicity, urls, vectors
 from uptake.sources.scratch import stored
 
 #: Score from which a document counts as toxic.
 TOXIC = 0.7
+#: Which parts of the web are wanted whatever their names say.
+URL_RULES = (urls.Rule("net/", True), urls.Rule("example.net/en/", False), urls.Rule("example.com/de/", True), urls.Rule("org/fr/", False))
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,3 +100,8 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     counts = stored(ngrams.ngram_counts(learned))
     scored = ngrams.score_texts(docs, ngrams.fit_ngrams(learned, counts), counts)
     return scored.select("doc_id", held_out(5).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Block or allow every page by its URL: by rules, else by the words in its host and path."""
+    return urls.judge_urls(table(spark, folder, "pages"), URL_RULES)
