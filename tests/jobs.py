@@ -17,6 +17,7 @@ JOB_MODULES = (
     "uptake.plans.network",
     "uptake.plans.approximate",
     "uptake.plans.models",
+    "uptake.plans.campaign",
     "uptake.streaming.jobs",
 )
 

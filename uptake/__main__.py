@@ -16,7 +16,7 @@ MODULES = (
     "uptake.plans.ledger", "uptake.plans.cohort", "uptake.plans.features", "uptake.plans.impact",
     "uptake.plans.adoption", "uptake.plans.activity", "uptake.plans.tables", "uptake.plans.quality",
     "uptake.plans.maintenance", "uptake.plans.network", "uptake.plans.approximate", "uptake.plans.models",
-    "uptake.streaming.jobs",
+    "uptake.plans.campaign", "uptake.streaming.jobs",
 )
 
 

@@ -162,3 +162,27 @@ def leg_date_mismatch(txns: DataFrame) -> DataFrame:
         F.count(F.when(differ, 1)).alias("mismatched"),
     )
     return g.withColumn("share", safe_ratio(F.col("mismatched"), F.col("both_times")))
+
+
+def monthly_transactor_movements(active: DataFrame, cfg: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per calendar month of the period: users active in it, split by whether they are new, retained or returned, and users lapsed since the month before.
+
+    `active` has distinct (actor_id, txn_month). Each active month also says whether
+    its user is missing in the next one, so a user gives at most two rows per month.
+    """
+    by_month = Window.partitionBy("actor_id").orderBy("txn_month")
+    last, following = F.lag("txn_month").over(by_month), F.add_months("txn_month", 1)
+    state = F.when(last.isNull(), "new").when(last == F.add_months("txn_month", -1), "retained").otherwise("returned")
+    stays = F.coalesce(F.lead("txn_month").over(by_month) == following, F.lit(False))
+    moves = active.select("txn_month", state.alias("state"), stays.alias("stays")).select(F.explode(F.array(
+        F.struct("txn_month", "state"), F.when(~F.col("stays"), F.struct(following.alias("txn_month"), F.lit("lapsed").alias("state"))),
+    )).alias("move")).where("move is not null").groupBy("move.txn_month").agg(
+        *[F.count_if(F.col("move.state") == s).alias(f"{s}_users") for s in ("new", "retained", "returned", "lapsed")]
+    )
+    first, end = F.trunc(F.lit(cfg.start), "month"), F.trunc(F.lit(cfg.end), "month")
+    months = active.sparkSession.range(1).select(F.explode(F.sequence(first, end, F.expr("interval 1 month"))).alias("txn_month"))
+    counts = months.join(moves, "txn_month", "left").na.fill(0)
+    return counts.select(
+        "txn_month", (F.col("new_users") + F.col("retained_users") + F.col("returned_users")).alias("active_users"),
+        "new_users", "retained_users", "returned_users", "lapsed_users",
+    )

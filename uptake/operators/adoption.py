@@ -195,3 +195,55 @@ def window_coverage_audit(adoptions: DataFrame, cfg: AnalysisConfig = DEFAULT_CO
         F.count(F.when(inside(90), 1)).alias("full_61_90"),
     )
     return out.withColumn("share_full_30_60", safe_ratio(F.col("full_30_60"), F.col("adopters")))
+
+
+def feature_uptake_curve(
+    cohort: DataFrame, adoptions: DataFrame, days: tuple[int, ...] = (30, 90, 180, 365), cfg: AnalysisConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Per feature and day: users followed that long since joining, and the share who started the feature by then (Kaplan-Meier).
+
+    Users are followed from their first sign-up to their first use, or to the
+    period's end. Those who used a feature before joining are left out of its
+    curve. Users are never paired with features they don't use: how many are
+    followed for a number of days is the count of all users, less those with the
+    feature, plus the latter up to their first use. All three are histograms by day.
+    """
+    users = cohort.groupBy("actor_id").agg(F.min("onb_date").alias("joined"))
+    whole = F.date_diff(F.lit(cfg.end), "joined")
+    starts = adoptions.where("feature_name is not null").join(users, "actor_id").select(
+        "feature_name", whole.alias("whole"), F.date_diff("feature_first_activity_date", "joined").alias("used")
+    )
+    seen = starts.where("used <= whole")
+    # One entry for each day of the period at most.
+    everyone = users.groupBy(whole.alias("t")).agg(F.count("*").alias("followed")).agg(F.collect_list(F.struct("t", "followed"))).scalar()
+    zero = F.lit(0).cast("long")
+    marks = F.transform(F.array(*map(F.lit, days)), lambda t: F.struct(t.alias("t"), zero.alias("followed")))
+    followed = (
+        starts.select("feature_name").distinct()
+        .select("feature_name", F.explode(F.concat(everyone, marks)).alias("d")).select("feature_name", "d.*", zero.alias("started"))
+        .unionByName(seen.groupBy("feature_name", F.col("whole").alias("t")).agg((-F.count("*")).alias("followed")).withColumn("started", zero))
+        .unionByName(seen.where("used >= 0").groupBy("feature_name", F.col("used").alias("t")).agg(F.count("*").alias("followed"), F.count("*").alias("started")))
+    )
+    by_day = followed.groupBy("feature_name", "t").agg(F.sum("followed").alias("followed"), F.sum("started").alias("started"))
+    at_risk = by_day.withColumn("users", F.sum("followed").over(Window.partitionBy("feature_name").orderBy(F.desc("t"))))
+    upto = at_risk.select("*", F.explode(F.array(*map(F.lit, days))).alias("day")).where("t <= day")
+    curve = upto.groupBy("feature_name", "day").agg(
+        F.sum(F.when(F.col("t") == F.col("day"), F.col("users"))).alias("users_followed"),
+        F.product(F.when(F.col("started") > 0, 1 - F.col("started") / F.col("users")).otherwise(1.0)).alias("unstarted"),
+    )
+    return curve.select("feature_name", "day", "users_followed", F.when(F.col("users_followed") > 0, 1 - F.col("unstarted")).alias("uptake"))
+
+
+def feature_adoption_funnel(cohort: DataFrame, activity: DataFrame) -> DataFrame:
+    """Per feature: users who tried it, used it on 2 or more days and in 2 or more months, and their shares of the cohort."""
+    users = activity.groupBy("feature_name", "actor_id").agg(
+        F.min("feature_activity_date").alias("first"), F.max("feature_activity_date").alias("last")
+    )
+    # Two different first and last days, or months, are all that the stages need.
+    reached = {
+        "tried": F.lit(True), "2_days": F.col("first") < F.col("last"), "2_months": F.trunc("first", "month") < F.trunc("last", "month"),
+    }
+    counts = users.groupBy("feature_name").agg(*[F.count_if(test).alias(f"users_{stage}") for stage, test in reached.items()])
+    total = cohort.select(F.count_distinct("actor_id")).scalar()
+    shares = [F.try_divide(F.col(f"users_{stage}"), F.col("cohort_users")).alias(f"share_{stage}") for stage in reached]
+    return counts.select("feature_name", total.alias("cohort_users"), *[f"users_{s}" for s in reached]).select("*", *shares)

@@ -114,6 +114,11 @@ def _tags_mention(needle: str, schema: T.StructType) -> Column:
     return tags.isNotNull() & test
 
 
+def standing_instruction(schema: T.StructType) -> Column:
+    """Whether the tags of a ledger row mention a standing instruction."""
+    return _tags_mention("standing", schema)
+
+
 DEFAULT_RULES: tuple[FeatureRule, ...] = (
     FeatureRule("bank_transfer", "savings", BANK_TRANSFER,
                 lambda cfg, s: F.col("payment_protocol").isin(*NON_UPI_PROTOCOLS)),
@@ -133,7 +138,7 @@ DEFAULT_RULES: tuple[FeatureRule, ...] = (
     FeatureRule("add_funds", "savings", ADD_FUNDS,
                 lambda cfg, s: F.col("add_funds_method") == "TPAP Add Funds"),
     FeatureRule("standing_instructions", "savings", STANDING_INSTRUCTIONS,
-                lambda cfg, s: _tags_mention("standing", s)),
+                lambda cfg, s: standing_instruction(s)),
     FeatureRule("tpap_credit_card", "tpap", TPAP_CREDIT_CARD,
                 lambda cfg, s: contains_ci(F.col("account_from_type"), "credit")),
     FeatureRule("tpap_phone", "tpap", TPAP_PHONE,

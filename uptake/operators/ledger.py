@@ -63,12 +63,20 @@ def _side_ok(direction_excluded: str, account: str, day: Column, types: tuple[st
     )
 
 
+def _made_by_user() -> Column:
+    return (F.col("transaction_status") == "SUCCESS") & (F.col("user_initiated_txn_flag") == 1) & F.col("credit_debit").isNotNull()
+
+
+def is_debit_leg(account_types: Iterable[str] = ("SAVINGS",), cfg: AnalysisConfig = DEFAULT_CONFIG) -> Column:
+    """Whether a ledger row gives a leg of :func:`debit_legs`."""
+    day = leg_date(F.col("debited_at_ist"), F.col("server_created_at_ist"))
+    return _made_by_user() & _side_ok("CREDIT", "account_from_type", day, tuple(account_types), cfg)
+
+
 def _qualifying_rows(txns: DataFrame, types: tuple[str, ...]) -> DataFrame:
     """Rows that can give at least one leg; every test here is pushed to the scan."""
     return txns.where(
-        (F.col("transaction_status") == "SUCCESS")
-        & (F.col("user_initiated_txn_flag") == 1)
-        & F.col("credit_debit").isNotNull()
+        _made_by_user()
         & (F.col("account_from_type").isin(*types) | F.col("account_to_type").isin(*types))
     )
 

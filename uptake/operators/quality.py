@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from uptake.config import DEFAULT_CONFIG, AnalysisConfig
 from uptake.functions import utc_date
 
 # Ledger checks, in the order they are applied; the first failing one is the
@@ -142,3 +143,21 @@ def first_last_use(activity: DataFrame) -> DataFrame:
     return rows.groupBy("actor_id", "feature_name").agg(
         F.min("first_use_date").alias("first_use_date"), F.max("last_use_date").alias("last_use_date")
     )
+
+
+def usage_ledger_agreement(usage: DataFrame, ledger_days: DataFrame, cfg: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per month: user-days with payments in both the usage table and the ledger, and in one of them only.
+
+    `ledger_days` has actor_id and feature_activity_date. Both sides are reduced to
+    one row per user-day in the same grouping, so nothing is joined.
+    """
+    days = usage.where(F.lower("product") == "pay").select("actor_id", F.col("daily_date").alias("day"), F.lit(True).alias("used")).unionByName(
+        ledger_days.select("actor_id", F.col("feature_activity_date").alias("day"), F.lit(False).alias("used"))
+    )
+    kept = days.where(F.col("actor_id").isNotNull() & F.col("day").between(F.lit(cfg.start), F.lit(cfg.end)))
+    sides = kept.groupBy("actor_id", "day").agg(F.max("used").alias("usage"), F.max(~F.col("used")).alias("ledger"))
+    return sides.groupBy(F.trunc("day", "month").alias("activity_month")).agg(
+        F.count_if(F.col("usage") & F.col("ledger")).alias("days_both"),
+        F.count_if(~F.col("ledger")).alias("days_usage_only"),
+        F.count_if(~F.col("usage")).alias("days_ledger_only"),
+    )

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from uptake.config import DayWindow
 from uptake.operators import activity as ac
 from uptake.operators import ledger as le
+from uptake.operators import recurring as rc
+from uptake.operators.cohort import restrict_to_cohort
 from uptake.plans.analysis import Analysis
 from uptake.sources import Sources, TableStore
 
@@ -62,3 +64,14 @@ def cross_attach_by_adoption_month(spark: SparkSession, source_dir: str) -> Data
     return ac.cross_attach_by_adoption_month(Analysis(spark, source_dir).pre_post)
 
 
+def monthly_transactor_movements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: cohort users with savings transactions who are new, retained or returned, and those who lapsed."""
+    a = Analysis(spark, source_dir)
+    active = a.savings_legs.where("actor_id is not null").select("actor_id", "txn_month").distinct()
+    return ac.monthly_transactor_movements(restrict_to_cohort(active, a.cohort), a.cfg)
+
+
+def recurring_payment_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payees whom cohort users pay by hand in three or more months running, without a standing instruction."""
+    a = Analysis(spark, source_dir)
+    return rc.recurring_payment_candidates(a.src.pay_transactions, a.cohort, a.cfg)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from uptake.operators import adoption as ad
+from uptake.operators.features import UPI_MAPPER
 from uptake.plans.analysis import Analysis
 
 
@@ -49,3 +51,16 @@ def post_adoption_retention_curve(spark: SparkSession, source_dir: str) -> DataF
 def window_coverage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Adopters whose comparison windows lie fully inside the analysis period."""
     return ad.window_coverage_audit(Analysis(spark, source_dir).label_adoptions)
+
+
+def feature_uptake_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per feature, the share of users who start it within 30 to 365 days of joining, allowing for recent joiners."""
+    a = Analysis(spark, source_dir)
+    # UPI-number links are only recorded for the last months, which would look like a late start.
+    return ad.feature_uptake_curve(a.cohort, a.label_adoptions.where(F.col("feature_name") != UPI_MAPPER), cfg=a.cfg)
+
+
+def feature_adoption_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per feature: cohort users who tried it, used it on two or more days, and in two or more months."""
+    a = Analysis(spark, source_dir)
+    return ad.feature_adoption_funnel(a.cohort, a.label_activity)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.operators import quality as qa
+from uptake.plans.analysis import Analysis
 from uptake.sources import Sources, TableStore
 
 
@@ -49,3 +50,9 @@ def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def upi_link_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily UPI-number linking funnel in the app."""
     return qa.upi_link_funnel(Sources(spark, source_dir).app_events)
+
+
+def usage_ledger_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, on how many user-days the usage table and the ledger agree that a payment was made."""
+    a = Analysis(spark, source_dir)
+    return qa.usage_ledger_agreement(a.src.fc_usage_base_static, a.rule_activity("any_transaction"), a.cfg)

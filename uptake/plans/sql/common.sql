@@ -111,14 +111,16 @@ adoptions AS (
            CAST(date_trunc('month', feature_first_activity_date) AS DATE) AS fa_month
     FROM feature_base
 ),
-pre_post AS (
-    SELECT a.actor_id, a.feature_name, a.feature_first_activity_date,
-           CAST(coalesce(sum(CASE WHEN t.txn_date - a.feature_first_activity_date BETWEEN 30 AND 60 THEN t.txn_count END), 0) AS BIGINT)
-               AS txn_count_30_60_days_after,
-           CAST(coalesce(sum(CASE WHEN t.txn_date - a.feature_first_activity_date BETWEEN -60 AND -30 THEN t.txn_count END), 0) AS BIGINT)
-               AS txn_count_30_60_days_before
+around_first_use AS (
+    SELECT a.actor_id, a.feature_name, a.feature_first_activity_date, t.txn_count,
+           t.txn_date - a.feature_first_activity_date AS day_offset
     FROM adoptions a LEFT JOIN daily t ON t.actor_id = a.actor_id
-    GROUP BY a.actor_id, a.feature_name, a.feature_first_activity_date
+),
+pre_post AS (
+    SELECT actor_id, feature_name, feature_first_activity_date,
+           CAST(coalesce(sum(txn_count) FILTER (day_offset BETWEEN 30 AND 60), 0) AS BIGINT) AS txn_count_30_60_days_after,
+           CAST(coalesce(sum(txn_count) FILTER (day_offset BETWEEN -60 AND -30), 0) AS BIGINT) AS txn_count_30_60_days_before
+    FROM around_first_use GROUP BY ALL
 ),
 onboarded_any AS (SELECT actor_id, onb_date FROM onboarded),
 delayed AS (

@@ -8,9 +8,10 @@ stopped run leaves the last complete version visible.
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,8 +19,13 @@ from uptake.config import DEFAULT_CONFIG, AnalysisConfig
 from uptake.operators import cohort as co
 from uptake.operators import features as fe
 from uptake.operators import impact as im
-from uptake.plans.analysis import Analysis
-from uptake.sources import SOURCE_SCHEMAS, Sources, TableStore
+from uptake.operators import ledger as le
+from uptake.operators import restate as rs
+from uptake.plans.analysis import PAY_DETAILS_COLUMNS, Analysis, pay_details
+from uptake.sources import SOURCE_SCHEMAS, Sources, TableStore, materialize
+
+#: Ledger rows updated from this moment on come too late for the first build of the table by month.
+LEDGER_CLOSED = dt.datetime(2025, 7, 1)
 
 _COUNTS = T.StructType([T.StructField("output_name", T.StringType()), T.StructField("row_count", T.LongType())])
 
@@ -109,3 +115,55 @@ def feature_adoption_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore.for_sources(spark, source_dir, area="refresh")
     written = refresh(spark, Sources(spark, source_dir), store)
     return spark.createDataFrame(written, _COUNTS)
+
+
+class MonthlyPayDetails:
+    """The pay_details table stored by month, so that late ledger rows rewrite only their months.
+
+    `cohort` has to stay the same between :meth:`build` and :meth:`add_late`; after a change, build anew.
+    """
+
+    name = "pay_details_by_month"
+
+    def __init__(self, store: TableStore, cohort: DataFrame, cfg: AnalysisConfig = DEFAULT_CONFIG):
+        self.store, self.cohort, self.cfg = store, cohort, cfg
+
+    def build(self, txns: DataFrame) -> None:
+        """Write the whole table from the ledger rows `txns`."""
+        rows = pay_details(self.cohort, le.savings_legs(txns, self.cfg))
+        self.schema = rows.schema
+        self.store.publish(rows.hint("rebalance", "txn_month"), self.name, partition_by=["txn_month"], count_rows=False)
+
+    def read(self) -> DataFrame:
+        return self.store.read_parts(self.name, "txn_month", self.schema).select(*PAY_DETAILS_COLUMNS)
+
+    def add_late(self, txns: DataFrame, late: Column) -> list[dt.date | None]:
+        """Bring the table up to date with the rows of `txns` that are `late`; returns the months rewritten.
+
+        Users whose first leg is late also leave the rows without a month.
+        """
+        touched = materialize(rs.late_users(txns, late, self.cohort, self.cfg), self.store, "late_users")
+        months = [r.txn_month for r in touched.select("txn_month").distinct().orderBy("txn_month").collect()]
+        if not months:
+            return []
+        rows = rs.month_details(txns, self.cohort, months, self.cfg).select(*PAY_DETAILS_COLUMNS)
+        without = self.read().where("txn_month is null")
+        if not without.join(touched, "actor_id", "left_semi").isEmpty():
+            rows = rows.unionByName(without.join(touched, "actor_id", "left_anti"))
+            months.append(None)
+        self.store.replace_parts(rows.hint("rebalance", "txn_month"), self.name, "txn_month", months)
+        return months
+
+
+def pay_details_late_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build pay_details by month from the ledger as it stood on 1 July 2025, add the rows updated since, and report each month's change."""
+    a = Analysis(spark, source_dir)
+    txns = a.src.pay_transactions
+    early = F.coalesce(F.col("updated_at_ist") < F.lit(LEDGER_CLOSED), F.lit(False))
+    table = MonthlyPayDetails(TableStore.for_sources(spark, source_dir, area="late-refresh"), a.cohort, a.cfg)
+    table.build(txns.where(early))
+    before = table.read()
+    table.add_late(txns, ~early)
+    both = before.select("txn_month", F.lit(1).alias("b"), F.lit(0).alias("a")).unionByName(table.read().select("txn_month", F.lit(0).alias("b"), F.lit(1).alias("a")))
+    counts = both.groupBy("txn_month").agg(F.sum("b").alias("rows_before"), F.sum("a").alias("rows_after"))
+    return counts.withColumn("restated", F.col("rows_before") != F.col("rows_after"))

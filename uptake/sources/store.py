@@ -197,6 +197,35 @@ class TableStore:
                 self.spark.createDataFrame([], rest).write.mode("errorifexists").parquet(part)
             self._commit(name, version, part, None)
 
+    def replace_parts(self, df: DataFrame, name: str, column: str, values: Sequence) -> None:
+        """Replace the rows of `name` that have one of `values` (None: null) in `column` with `df`.
+
+        Only these rows are written; files with other values stay as they are.
+        """
+        self.publish(df, name, partition_by=[column], count_rows=False, kind="parts", includes=["" if v is None else str(v) for v in values])
+
+    def read_parts(self, name: str, column: str, schema: T.StructType) -> DataFrame:
+        """The table `name`, partitioned by `column`: its latest full version with all parts replaced since.
+
+        A version that no value is read from any more is left out, so the number
+        of versions read never exceeds the number of values.
+        """
+        log = self._log(name)
+        versions = [] if log is None else log.where("kind in ('full', 'parts')").orderBy(F.desc("version")).collect()
+        value = F.coalesce(F.col(column).cast("string"), F.lit(""))
+        found, newer = None, set()
+        for version in versions:
+            rows = self.spark.read.schema(schema).parquet(version["path"])
+            if version["kind"] == "full":
+                rows = rows.where(~value.isin(*newer)) if newer else rows
+                return rows if found is None else found.unionByName(rows)
+            own = set(version["includes"]) - newer
+            newer |= own
+            if own:
+                rows = rows.where(value.isin(*own))
+                found = rows if found is None else found.unionByName(rows)
+        raise FileNotFoundError(f"table {name} has no committed full version under {self.root}")
+
     def written(self, name: str) -> DataFrame:
         """The version of `name` that this store object committed last.
 
