@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from uptake.config import DEFAULT_CONFIG, AnalysisConfig
 from uptake.operators import cohort as co
@@ -22,19 +23,25 @@ from uptake.sources import Sources
 PAY_DETAILS_COLUMNS = ("actor_id", "onb_date", "onb_month") + tuple(c for c in le.LEG_COLUMNS if c != "actor_id")
 
 
-def pay_details(cohort: DataFrame, savings_legs: DataFrame) -> DataFrame:
-    """Every cohort row with each savings leg of its actor; NULL-padded without legs.
+def matched_details(cohort: DataFrame, savings_legs: DataFrame) -> DataFrame:
+    """Every cohort row with each savings leg of its actor.
 
-    Written as an inner join plus the cohort rows without legs rather than a
-    left join from the cohort, so that a skewed actor on the leg side can be
-    split by adaptive skew handling (a left outer join cannot split its right
-    side).
+    An inner join, so that adaptive execution can split a skewed actor on the leg
+    side (a left outer join cannot split its right side).
     """
-    legs = savings_legs.where(savings_legs["actor_id"].isNotNull())
-    matched = cohort.join(legs, "actor_id", "inner")
-    leg_actors = legs.select("actor_id").distinct()
-    padded = cohort.join(leg_actors, "actor_id", "left_anti")
-    return matched.unionByName(padded, allowMissingColumns=True).select(*PAY_DETAILS_COLUMNS)
+    return cohort.join(savings_legs, "actor_id").select(*PAY_DETAILS_COLUMNS)
+
+
+def idle_details(cohort: DataFrame, matched: DataFrame) -> DataFrame:
+    """The cohort rows of actors without `matched` rows, with NULL in the leg columns."""
+    idle = cohort.join(matched.select("actor_id").distinct(), "actor_id", "left_anti")
+    return idle.select("actor_id", "onb_date", "onb_month", *[F.lit(None).cast(matched.schema[c].dataType).alias(c) for c in PAY_DETAILS_COLUMNS[3:]])
+
+
+def pay_details(cohort: DataFrame, savings_legs: DataFrame) -> DataFrame:
+    """Every cohort row with each savings leg of its actor; NULL-padded without legs."""
+    matched = matched_details(cohort, savings_legs)
+    return matched.unionByName(idle_details(cohort, matched))
 
 
 class Analysis:

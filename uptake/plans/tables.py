@@ -21,7 +21,7 @@ from uptake.operators import features as fe
 from uptake.operators import impact as im
 from uptake.operators import ledger as le
 from uptake.operators import restate as rs
-from uptake.plans.analysis import PAY_DETAILS_COLUMNS, Analysis, pay_details
+from uptake.plans.analysis import PAY_DETAILS_COLUMNS, Analysis, idle_details, matched_details
 from uptake.sources import SOURCE_SCHEMAS, Sources, TableStore, materialize
 
 #: Ledger rows updated from this moment on come too late for the first build of the table by month.
@@ -30,17 +30,27 @@ LEDGER_CLOSED = dt.datetime(2025, 7, 1)
 _COUNTS = T.StructType([T.StructField("output_name", T.StringType()), T.StructField("row_count", T.LongType())])
 
 
+def publish_pay_details(store: TableStore, cohort: DataFrame, savings_legs: DataFrame, name: str = "pay_details", **options) -> int | None:
+    """Write pay_details as table `name`: first the users with legs, then those that are not among them. Reads the ledger once."""
+    matched = matched_details(cohort, savings_legs)
+    if options.get("partition_by"):
+        matched = matched.hint("rebalance", *options["partition_by"])
+    return store.publish(matched, name, rest=lambda written: idle_details(cohort, written), **options)
+
+
 def pay_details_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and write pay_details (cohort rows with their savings legs); return the stored rows."""
     store = TableStore.for_sources(spark, source_dir)
-    store.publish(Analysis(spark, source_dir).pay_details, "pay_details", count_rows=False)
+    a = Analysis(spark, source_dir)
+    publish_pay_details(store, a.cohort, a.savings_legs, count_rows=False)
     return store.written("pay_details")
 
 
 def derived_table_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write pay_details to its table location, replacing earlier contents, and read it back."""
     store = TableStore.for_sources(spark, source_dir, area="roundtrip")
-    store.publish(Analysis(spark, source_dir).pay_details, "pay_details", count_rows=False)
+    a = Analysis(spark, source_dir)
+    publish_pay_details(store, a.cohort, a.savings_legs, count_rows=False)
     return store.read("pay_details")
 
 
@@ -84,7 +94,7 @@ def refresh(
     sources.validate_all()
     analysis = Analysis(spark, cfg=cfg, sources=sources)
     details_rows, base_rows = _concurrently(
-        lambda: store.publish(analysis.pay_details, "pay_details"),
+        lambda: publish_pay_details(store, analysis.cohort, analysis.savings_legs),
         lambda: store.publish(fe.feature_timeline(analysis.feature_base), "pay_features_base"),
     )
 
@@ -130,9 +140,9 @@ class MonthlyPayDetails:
 
     def build(self, txns: DataFrame) -> None:
         """Write the whole table from the ledger rows `txns`."""
-        rows = pay_details(self.cohort, le.savings_legs(txns, self.cfg))
-        self.schema = rows.schema
-        self.store.publish(rows.hint("rebalance", "txn_month"), self.name, partition_by=["txn_month"], count_rows=False)
+        legs = le.savings_legs(txns, self.cfg)
+        self.schema = matched_details(self.cohort, legs).schema
+        publish_pay_details(self.store, self.cohort, legs, self.name, partition_by=["txn_month"], count_rows=False)
 
     def read(self) -> DataFrame:
         return self.store.read_parts(self.name, "txn_month", self.schema).select(*PAY_DETAILS_COLUMNS)

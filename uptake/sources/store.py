@@ -155,9 +155,12 @@ class TableStore:
         batch_id: str | None = None,
         kind: str = "full",
         includes: Sequence[str] | None = None,
+        rest: Callable[[DataFrame], DataFrame] | None = None,
     ) -> int | None:
         """Write `df` as the new version of `name` and commit it.
 
+        With `rest`, the version also gets the rows that it derives from those
+        written, which spares computing `df` twice.
         Returns the number of rows written (from the written files' metadata
         when `count_rows`), else None.
         """
@@ -167,6 +170,9 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        if rest is not None:
+            more = rest(self.spark.read.schema(df.schema).parquet(path)).write.mode("append")
+            (more.partitionBy(*partition_by) if partition_by else more).parquet(path)
         rows = self.spark.read.parquet(path).count() if count_rows else None
         self._commit(name, version, path, rows, batch_id, kind, includes)
         return rows
