@@ -200,3 +200,22 @@ def test_empty_tables(spark):
     assert chat.conversation_digests(chat.chat_windows(spark.createDataFrame([], "conv_id long, turn long, role string, text string"))).count() == 0
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert none.select(toxicity.toxicity_score(toxicity.fit_toxicity(none, labels))).count() == 0
+
+
+def test_leak_recall_against_brute_force(spark):
+    """Items with words changed, put into texts: nearly all windows with a similarity of 0.8 or more are found, and no others."""
+    rng = random.Random(12)
+    items, texts, want = {}, {}, set()
+    for k in range(300):
+        item = words(7000 + k, rng.randint(14, 60))
+        changed = list(item)
+        for at in rng.sample(range(len(item)), rng.choice((0, 1, 1, 2))):
+            changed[at] = "changed"
+        items[k], texts[k] = item, words(9000 + k, 20) + changed + words(9500 + k, 20)
+        grams = [collections.Counter(zip(*(w[i:] for i in range(5)), strict=False)) for w in (item, changed)]
+        if (grams[0] & grams[1]).total() / (grams[0] | grams[1]).total() >= 0.8:
+            want.add((k, k))
+    listed = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string")
+    rows = leaks.benchmark_leaks(docs(spark, [" ".join(w) for w in texts.values()]), listed).collect()
+    found = {(r.doc_id, r.item_id) for r in rows}
+    assert found <= want and len(found) >= 0.98 * len(want) > 100

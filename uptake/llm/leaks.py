@@ -1,12 +1,16 @@
-"""Benchmark items that stand in documents, exactly or slightly changed.
+"""Benchmark items that stand in documents, exactly or slightly changed, found with SimHash windows.
 
 1. Only windows that share a five-word shingle with some item can resemble one.
    Each such place gives a window of the item's size, laid so that the shared
    shingle stands where the item has it.
-2. A window that resembles an item lacks only a few of the item's shingles, so it
-   holds one of any few more. Each item is listed under that many of its shingles,
-   the ones that the fewest items have, and an equi-join finds all candidates.
-3. Candidates are compared exactly, by the weighted Jaccard similarity of their
+2. Each window and each item gets a 64-bit SimHash of its shingles.
+3. The fingerprints are cut into four blocks of 16 bits. If two differ in at most
+   19 bits, some block differs in at most 4. Each item is listed under every such
+   value of each block, so an equi-join finds all fingerprints within the radius.
+   The length that a window was laid for is part of the key, so a window only
+   meets items of that length. At a similarity of 0.8, fingerprints differ in about
+   10 bits; around one pair in a thousand differs in more than 19.
+4. Candidates are compared exactly, by the weighted Jaccard similarity of their
    shingles; a shingle weighs as much as it occurs often.
 
 Only built-in functions are used.
@@ -14,9 +18,12 @@ Only built-in functions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 4, 16, 4
+RADIUS = BLOCKS * BLOCK_RADIUS + BLOCKS - 1
+
 
 def _shingles(text: Column, size: int) -> Column:
     """Hash of every run of `size` words of a text, in order; no entry if it has fewer. Letter case is ignored."""
@@ -28,21 +35,27 @@ def _shingles(text: Column, size: int) -> Column:
     return F.when(enough, F.get(held, 0)).otherwise(F.array().cast("array<bigint>"))
 
 
+def _simhash(shingles: Column) -> Column:
+    """Each bit is set if it is set in most of the shingles' hashes."""
+    votes = lambda bit: F.aggregate(shingles, F.lit(0), lambda n, h: n + F.getbit(h, bit).cast("int"))
+    return F.aggregate(
+        F.sequence(F.lit(0), F.lit(63)),
+        F.lit(0).cast("long"),
+        lambda bits, bit: F.when(2 * votes(bit) > F.size(shingles), bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))).otherwise(bits),
+    )
+
+
+def _blocks(fingerprint: Column) -> Column:
+    """(block, value) of each block of a fingerprint."""
+    mask = (1 << BLOCK_BITS) - 1
+    return F.array(*[F.struct(F.lit(k).alias("block"), F.shiftrightunsigned(fingerprint, BLOCK_BITS * k).bitwiseAND(F.lit(mask)).alias("value")) for k in range(BLOCKS)])
+
+
 def _numbered(shingles: Column) -> Column:
     """Each shingle with the number of its occurrence, so that repeated ones count as often as they occur."""
     return F.transform(shingles, lambda h, at: F.struct(h.alias("h"), F.size(F.filter(F.slice(shingles, 1, at + 1), lambda x: x == h)).alias("nth")))
 
 
-def _listed(item: DataFrame, least: float) -> DataFrame:
-    """(shingle, item_id, length): shingles of each item of which every text with a similarity of `least` holds one."""
-    own = item.select("item_id", F.xxhash64("item_shingles").alias("text"), F.size("item_shingles").alias("length"), F.explode(F.array_distinct("item_shingles")).alias("shingle")).distinct()
-    held = own.withColumn("held", F.count("*").over(Window.partitionBy("shingle")))
-    nth = F.row_number().over(Window.partitionBy("item_id", "text").orderBy("held", "shingle"))
-    # A similar text has at least this share of the item's shingles; the small number is for rounding.
-    lacking = F.col("length") - F.ceil(F.col("length") * least - 1e-6)
-    return held.withColumn("nth", nth).where(F.col("nth") <= lacking + 1).select("shingle", "item_id", "length")
-
-
 def benchmark_leaks(docs: DataFrame, items: DataFrame, least: float = 0.8, size: int = 5) -> DataFrame:
     """(doc_id, item_id, similarity, first_word): items (item_id, text) that a document (doc_id, text) holds.
 
@@ -60,15 +73,21 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, least: float = 0.8, size:
     own = docs.select("doc_id", "text").join(starts, "doc_id").select("doc_id", "starts", _shingles(F.col("text"), size).alias("all"))
     windows = own.select(
         "doc_id",
-        F.explode(F.transform("starts", lambda s: F.struct(s.start.alias("start"), F.slice("all", s.start + 1, s.length).alias("shingles")))).alias("window"),
+        F.explode(F.transform("starts", lambda s: F.struct(s.start.alias("start"), s.length.alias("length"), F.slice("all", s.start + 1, s.length).alias("shingles")))).alias("window"),
     ).select("doc_id", "window.*")
-    # A passage that many documents share is compared once.
-    windows = windows.withColumn("passage", F.xxhash64("shingles"))
-    passages = windows.groupBy("passage").agg(F.first("shingles").alias("shingles"))
+    # A passage that many documents share is fingerprinted and compared once.
+    windows = windows.withColumn("passage", F.xxhash64("length", "shingles"))
+    passages = windows.groupBy("passage").agg(F.first("length").alias("length"), F.first("shingles").alias("shingles")).withColumn("fingerprint", _simhash(F.col("shingles")))
+    flips = F.lit([flip for flip in range(1 << BLOCK_BITS) if flip.bit_count() <= BLOCK_RADIUS])
+    printed = item.withColumn("item_fingerprint", _simhash(F.col("item_shingles")))
+    listed = (
+        printed.select("item_id", F.size("item_shingles").alias("length"), "item_fingerprint", F.explode(_blocks(F.col("item_fingerprint"))).alias("b"))
+        .select("item_id", "length", "item_fingerprint", "b.block", F.explode(F.transform(flips, lambda f: f.bitwiseXOR(F.col("b.value")))).alias("value"))
+    )
     near = (
-        passages.select("passage", F.size("shingles").alias("size"), F.explode(F.array_distinct("shingles")).alias("shingle"))
-        .join(_listed(item, least), "shingle")
-        .where((F.col("size") >= F.col("length") * least - 1e-6) & (F.col("length") >= F.col("size") * least - 1e-6))
+        passages.select("passage", "length", "fingerprint", F.explode(_blocks(F.col("fingerprint"))).alias("b")).select("passage", "length", "fingerprint", "b.block", "b.value")
+        .join(listed, ["length", "block", "value"])
+        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS)
         .select("passage", "item_id").distinct()
     )
     compared = near.join(passages.select("passage", _numbered(F.col("shingles")).alias("a")), "passage").join(item.select("item_id", _numbered(F.col("item_shingles")).alias("b")), "item_id")
