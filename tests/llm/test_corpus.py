@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+import sentencepiece
 
 import corpus_pipeline
 from uptake.llm import chat, languages, leaks, nearcopies, ngrams, pieces, quality, repeats, toxicity, vectors
@@ -133,6 +134,16 @@ def test_pieces_have_the_best_score(spark):
         assert sum(score[k] for k in row.pieces) == pytest.approx(best[-1])
 
 
+def test_pieces_resemble_the_vocabularys_own_encoding(spark):
+    """A vocabulary of merges has no probabilities; those derived from ranks keep common words whole and need about as many pieces."""
+    table = pieces.PieceTable.load(pieces.vocabulary_path())
+    own = sentencepiece.SentencePieceProcessor(model_file=pieces.vocabulary_path())
+    texts = ["the cat", "the people of the city have always been very friendly to visitors from other countries", "In the first half of the year there were few changes, but many more came after 1990."]
+    found = {r.doc_id: r.pieces for r in pieces.encode_pieces(docs(spark, texts), table).collect()}
+    assert found[0] == own.encode(texts[0]) and len(found[0]) == 2
+    assert sum(map(len, found.values())) == pytest.approx(sum(len(own.encode(t)) for t in texts), abs=2)
+
+
 def test_chat_windows_read_back(spark):
     rows = [(1, 0, "system", "be <|end|> nice <\\|x"), (1, 1, "user", "q" * 90), (1, 2, "assistant", "a<|b $1 \\1"), (1, 3, None, None), (1, 4, "assistant", "y🎉" * 40), (2, None, "assistant", "z")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")

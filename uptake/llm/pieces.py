@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from uptake.llm.arrays import RangeHashes, blocks, gather, portions, utf8
+from uptake.llm.arrays import BLOCK_BYTES, RangeHashes, blocks, gather, portions, utf8
 
 #: Scores worse than any piece of a real vocabulary, for bytes.
 BYTE_SCORE = -1e6
@@ -42,6 +42,18 @@ _FOLD = """transform(lattices, word -> aggregate(
         'score', best[e.begin].score + e.score, 'begin', e.begin, 'piece', e.piece))))))"""
 
 
+def log_probabilities(scores: np.ndarray) -> np.ndarray:
+    """Scores of pieces as logarithms of probabilities, which add up along a path.
+
+    A vocabulary of merges scores each piece by its rank, in whole numbers from 0
+    down. Ranks follow frequency, so the Zipf-Mandelbrot law gives a probability.
+    """
+    if (scores != np.round(scores)).any():
+        return scores
+    frequencies = 1 / (40 - scores)
+    return np.log(frequencies / frequencies.sum())
+
+
 @dataclass
 class PieceTable:
     """A vocabulary as arrays: the hash, length, score and id of each piece, the bytes each id stands for, and which bytes follow each other in a piece."""
@@ -76,7 +88,7 @@ class PieceTable:
         hashes = RangeHashes(text)(ends[ids], ends[ids + 1])
         order = np.argsort(hashes)
         ids = ids[order]
-        scores = np.array([model.get_score(int(k)) for k in ids])
+        scores = log_probabilities(np.array([model.get_score(int(k)) for k in ids]))
         joined = np.zeros((256, 256), bool)
         within = np.setdiff1d(gather(np.arange(len(text)), ends[ids], ends[ids + 1])[0], ends[ids])
         joined[text[within - 1], text[within]] = True
@@ -147,7 +159,7 @@ def _list_lattices(table: PieceTable, batches: Iterator[pa.RecordBatch]) -> Iter
     known, numbers, used = np.zeros(0, np.uint64), np.zeros(0, np.int32), 0
     for batch in batches:
         done = 0
-        for column in blocks(batch.column(1), 1 << 18):
+        for column in blocks(batch.column(1), BLOCK_BYTES):
             data, offsets = utf8(column)
             # Each text begins with a blank, as in the vocabulary.
             data = np.insert(data, offsets[:-1], 32)
