@@ -86,7 +86,8 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, least: float = 0.8, size:
     )
     near = (
         passages.select("passage", "length", "fingerprint", F.explode(_blocks(F.col("fingerprint"))).alias("b")).select("passage", "length", "fingerprint", "b.block", "b.value")
-        .join(listed, ["length", "block", "value"])
+        # The list grows with the benchmark by ten thousand rows an item, which the planner can't foresee: never broadcast it.
+        .join(listed.hint("merge"), ["length", "block", "value"])
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS)
         .select("passage", "item_id").distinct()
     )
