@@ -7,7 +7,9 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from tests.builders import at, day, frame, txn
 from tests.helpers import assert_same_bag, duck
+from uptake.plans.maintenance import ledger_latest_version_upsert
 from uptake.plans.sql import statement
 from uptake.sources import TableStore
 from uptake.streaming import jobs
@@ -46,3 +48,42 @@ def test_batched_stream_equals_reference(spark, data_root, name):
     assert_same_bag(result, expected)
     # A restart with nothing new changes nothing.
     assert_same_bag(run(spark, split, ctx=ctx, max_files_per_trigger=1), expected)
+
+
+def _deliver(folder: str, name: str, rows, age: int = 0) -> None:
+    """Write rows as one file, dated `age` days before the newest."""
+    os.makedirs(folder, exist_ok=True)
+    path = os.path.join(folder, name)
+    pq.write_table(rows.toArrow(), path)
+    os.utime(path, (1_700_000_000 - 86_400 * age,) * 2)
+
+
+def test_upsert_takes_rewritten_and_old_files(spark, tmp_path):
+    ledger = str(tmp_path / "pay_transactions.parquet")
+    rows = lambda ids, status="SUCCESS": frame(spark, "pay_transactions", [txn(1, day(0), transaction_id=i, transaction_status=status) for i in ids])
+    now = lambda: {r.transaction_id: (r.transaction_status, r.row_versions) for r in ledger_latest_version_upsert(spark, str(tmp_path)).collect()}
+    _deliver(ledger, "a.parquet", rows(["x", "y", "y"]))
+    assert now() == {"x": ("SUCCESS", 1), "y": ("SUCCESS", 2)}
+    _deliver(ledger, "b.parquet", rows(["x", "z"]), age=30)
+    assert now() == {"x": ("SUCCESS", 2), "y": ("SUCCESS", 2), "z": ("SUCCESS", 1)}
+    _deliver(ledger, "a.parquet", rows(["x", "w", "w", "w"], "REVERSED"))
+    assert now() == now() == {"x": ("SUCCESS", 2), "w": ("REVERSED", 3), "z": ("SUCCESS", 1)}
+
+
+def test_tied_deliveries_and_old_files(spark, tmp_path):
+    """Two deliveries at the same time: the smaller row counts, in one batch or two."""
+    event = lambda user: frame(spark, "app_events", [{"event_id": "e", "user_id": user, "event": "ScreenViewed", "received_at": at(day(0)), "date": day(0), "timestamp": at(day(0))}])
+    for users, sink in (((9, 3), "first"), ((3, 9), "second")):
+        source = tmp_path / sink
+        ctx = jobs.StreamContext(spark, str(source), sink, TableStore(spark, str(tmp_path / f"{sink}-sink")))
+        for k, user in enumerate(users):
+            _deliver(str(source / "app_events.parquet"), f"{k}.parquet", event(user), age=20 * k)
+            found = jobs.app_events_dedup_stream(spark, str(source), ctx=ctx)
+        assert [r.user_id for r in found.collect()] == [3]
+
+
+@pytest.mark.parametrize("name, table", [("app_events_dedup_stream", "app_events"), ("ledger_daily_counts_stream", "pay_transactions"), ("usage_daily_feature_stream", "fc_usage_base_static")])
+def test_streams_without_qualifying_rows(spark, tmp_path, name, table):
+    rows = [txn(1, day(0), transaction_status="FAILED")] if table == "pay_transactions" else []
+    _deliver(str(tmp_path / f"{table}.parquet"), "a.parquet", frame(spark, table, rows))
+    assert getattr(jobs, name)(spark, str(tmp_path)).collect() == []

@@ -92,8 +92,8 @@ def upi_link_funnel(events: DataFrame) -> DataFrame:
     )
 
 
-def latest_ledger_versions(txns: DataFrame) -> DataFrame:
-    """One current row per transaction id: latest update time, its status, number of versions.
+def latest_ledger_versions(txns: DataFrame, *by: str) -> DataFrame:
+    """One current row per transaction id (and each value of the columns `by`): latest update time, its status, number of versions.
 
     One aggregation: the maximum of (update time, status) picks the latest
     time and, among rows at that time, the greatest non-NULL status (NULL
@@ -103,13 +103,14 @@ def latest_ledger_versions(txns: DataFrame) -> DataFrame:
     rows = txns if "row_versions" in txns.columns else txns.withColumn("row_versions", F.lit(1).cast("long"))
     latest = (
         rows.where(F.col("transaction_id").isNotNull())
-        .groupBy("transaction_id")
+        .groupBy(*by, "transaction_id")
         .agg(
             F.max(F.struct("updated_at_ist", "transaction_status")).alias("v"),
             F.sum("row_versions").cast("long").alias("row_versions"),
         )
     )
     return latest.select(
+        *by,
         "transaction_id",
         F.col("v.updated_at_ist").alias("updated_at_ist"),
         F.col("v.transaction_status").alias("transaction_status"),

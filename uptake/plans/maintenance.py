@@ -10,27 +10,42 @@ adds counts, each input file is merged only once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from uptake.operators import quality as qa
 from uptake.operators.cohort import restrict_to_cohort
 from uptake.plans.analysis import Analysis
-from uptake.sources import Sources, TableStore
-from uptake.streaming.jobs import StreamContext, run_available, stream_source
+from uptake.sources import SOURCE_SCHEMAS, Sources, TableStore, materialize
+from uptake.sources.reader import table_path
 
 
 def ledger_latest_version_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge ledger rows into one current row per transaction id (latest version wins).
 
-    The ledger is read as a stream of files: each file is merged once, however
-    often the job runs, so the counts of row versions stay exact.
+    The table keeps each ledger file's versions apart. A file is known by its path,
+    size and time: new ones are added, whatever their date, and one written anew
+    replaces its earlier rows, so the counts of row versions stay exact. Unchanged
+    files are not read again. A file that is gone keeps its rows.
     """
-    ctx = StreamContext(spark, source_dir, "current_ledger_files")
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        ctx.store.merge("current_ledger", batch, qa.latest_ledger_versions, batch_id=f"files-{epoch}")
-
-    run_available(stream_source(spark, source_dir, "pay_transactions"), handle, ctx.checkpoint)
-    return ctx.store.read_merged("current_ledger", qa.latest_ledger_versions)
+    store = TableStore.for_sources(spark, source_dir)
+    ledger = spark.read.schema(SOURCE_SCHEMAS["pay_transactions"]).parquet(table_path(source_dir, "pay_transactions"))
+    file = F.xxhash64("_metadata.file_path").cast("string").alias("file")
+    found = ledger.select(
+        F.col("_metadata.file_path").alias("path"), file, F.xxhash64("_metadata.file_size", "_metadata.file_modification_time").alias("stamp")
+    ).distinct()
+    merged = store.exists("ledger_files")
+    files = materialize(found, store, "ledger_files_now")
+    new = files.join(store.read("ledger_files"), ["file", "stamp"], "left_anti") if merged else files
+    names = {r.path: r.file for r in new.select("path", "file").collect()}
+    rows = ledger.where(F.col("_metadata.file_path").isin(*names)).select("*", file)
+    versions = qa.latest_ledger_versions(rows, "file").hint("rebalance", "file")
+    if not merged:
+        store.publish(versions, "current_ledger_files", partition_by=["file"], count_rows=False)
+    elif names:
+        store.replace_parts(versions, "current_ledger_files", "file", list(names.values()), compact_after=8)
+    if names or not merged:
+        store.publish(files, "ledger_files", count_rows=False)
+    return qa.latest_ledger_versions(store.read_parts("current_ledger_files", "file", versions.schema))
 
 
 def risk_latest_status(spark: SparkSession, source_dir: str) -> DataFrame:

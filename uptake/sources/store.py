@@ -203,12 +203,19 @@ class TableStore:
                 self.spark.createDataFrame([], rest).write.mode("errorifexists").parquet(part)
             self._commit(name, version, part, None)
 
-    def replace_parts(self, df: DataFrame, name: str, column: str, values: Sequence) -> None:
+    def replace_parts(self, df: DataFrame, name: str, column: str, values: Sequence, compact_after: int | None = None) -> None:
         """Replace the rows of `name` that have one of `values` (None: null) in `column` with `df`.
 
         Only these rows are written; files with other values stay as they are.
+        With `compact_after`, that many replacements are then joined to a new full
+        version, for a column whose values keep growing in number.
         """
         self.publish(df, name, partition_by=[column], count_rows=False, kind="parts", includes=["" if v is None else str(v) for v in values])
+        if compact_after:
+            log = self._log(name)
+            full = self._full_versions(log).agg(F.max("version")).first()[0]
+            if log.where((F.col("kind") == "parts") & (F.col("version") > full)).count() >= compact_after:
+                self.publish(self.read_parts(name, column, df.schema), name, partition_by=[column], count_rows=False)
 
     def read_parts(self, name: str, column: str, schema: T.StructType) -> DataFrame:
         """The table `name`, partitioned by `column`: its latest full version with all parts replaced since.
@@ -317,9 +324,14 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
 
-    def read_appended(self, name: str) -> DataFrame:
-        """All rows appended to `name` with :meth:`append_new`."""
-        return self.spark.read.parquet(_join(self.location(name), "data"))
+    def read_appended(self, name: str, schema: T.StructType) -> DataFrame:
+        """All rows appended to `name` with :meth:`append_new`; none if nothing was ever appended."""
+        try:
+            return self.spark.read.schema(schema).parquet(_join(self.location(name), "data"))
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            return self.spark.createDataFrame([], schema)
 
 
 def materialize(df: DataFrame, store: TableStore, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

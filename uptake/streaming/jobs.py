@@ -39,10 +39,13 @@ def stream_source(spark: SparkSession, source_dir: str, name: str, max_files_per
     """A source table as a file stream with its declared schema.
 
     A table stored as a folder is streamed as is; a table stored as a single
-    local file is streamed from its folder with a file-name filter.
+    local file is streamed from its folder with a file-name filter. Every file
+    is read once, however old it is; one written anew under its old name is not
+    read again, so new rows have to arrive in new files.
     """
     path = table_path(source_dir, name)
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
+    # By default, files dated a week before the newest one are taken for processed and never read.
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if "://" not in path and os.path.isfile(path):
@@ -66,14 +69,13 @@ class StreamContext:
 
 # ------------------------------------------------------------------ dedup
 
-def dedup_events_batch(batch: DataFrame) -> DataFrame:
-    """Within one batch, the earliest delivery of each event id.
+def earliest_deliveries(events: DataFrame) -> DataFrame:
+    """The earliest delivery of each event id; ties on ``received_at`` go to the smallest row.
 
-    Ties on ``received_at`` go to the smallest row, so the choice is
-    deterministic whatever the order of rows within the batch.
+    A minimum, so it may be applied to parts first and then to their results.
     """
-    others = [c for c in batch.columns if c not in ("event_id", "received_at")]
-    first = batch.groupBy("event_id").agg(F.min(F.struct("received_at", *others)).alias("e"))
+    others = [c for c in SOURCE_SCHEMAS["app_events"].fieldNames() if c not in ("event_id", "received_at")]
+    first = events.groupBy("event_id").agg(F.min(F.struct("received_at", *others)).alias("e"))
     return first.select("event_id", *[F.col(f"e.{c}").alias(c) for c in others], F.col("e.received_at").alias("received_at"))
 
 
@@ -81,20 +83,19 @@ def app_events_dedup_stream(spark: SparkSession, source_dir: str, ctx: StreamCon
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Emit each app event once, dropping redeliveries however late they arrive.
 
-    Deliveries are read in arrival order, so the first delivery stored for an
-    id is its earliest; within a batch the earliest ``received_at`` is kept.
-    Each batch is anti-joined with the ids already stored (only the id column
-    is read), keyed on the id alone so that even a redelivery whose other
-    columns differ is dropped. The sink is partitioned by the event's
-    partition date for its readers.
+    Each batch commits its earliest deliveries. Readers take the earliest of all,
+    so neither the order of arrivals nor their split into batches matters, even
+    for deliveries that tie.
     """
     ctx = ctx or StreamContext(spark, source_dir, "app_events_dedup")
 
     def handle(batch: DataFrame, _epoch: int) -> None:
-        ctx.store.append_new("app_events_dedup", dedup_events_batch(batch), key=["event_id"], partition_by=["date"])
+        ctx.store.merge("app_events_earliest", batch, earliest_deliveries)
 
     run_available(stream_source(spark, source_dir, "app_events", max_files_per_trigger), handle, ctx.checkpoint)
-    return ctx.store.read_appended("app_events_dedup").select(*SOURCE_SCHEMAS["app_events"].fieldNames())
+    if not ctx.store.has_rows("app_events_earliest"):
+        return spark.createDataFrame([], SOURCE_SCHEMAS["app_events"])
+    return ctx.store.read_merged("app_events_earliest", earliest_deliveries).select(*SOURCE_SCHEMAS["app_events"].fieldNames())
 
 
 # -------------------------------------------------------- UPI first use
@@ -150,7 +151,7 @@ def ledger_daily_counts_stream(spark: SparkSession, source_dir: str, ctx: Stream
 
     run_available(triples, handle, ctx.checkpoint)
     return (
-        ctx.store.read_appended("ledger_txn_days")
+        ctx.store.read_appended("ledger_txn_days", triples.schema)
         .groupBy("actor_id", "txn_date")
         .agg(F.count("transaction_id").alias("txn_count"))
     )
@@ -175,7 +176,7 @@ def usage_daily_feature_stream(spark: SparkSession, source_dir: str, ctx: Stream
         ctx.store.append_new("usage_rows", batch.distinct(), key=list(USAGE_COLUMNS), partition_by=["daily_date"])
 
     run_available(rows, handle, ctx.checkpoint)
-    stored = ctx.store.read_appended("usage_rows")
+    stored = ctx.store.read_appended("usage_rows", rows.schema)
     per_user = stored.groupBy("daily_date", "feature", "actor_id").agg(F.sum("usage_count").alias("usage"))
     return per_user.groupBy("daily_date", "feature").agg(
         F.count("actor_id").alias("users"), F.sum("usage").cast("long").alias("usage")
