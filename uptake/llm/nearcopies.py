@@ -212,7 +212,9 @@ def near_copy_links(texts: DataFrame, weight: np.ndarray, least: float, size: in
         links = compared(pairs)
         members = stored(members.join(chosen, "bucket").where("node != pivot").select("bucket", "node", "met"))
     else:
-        labelled = grouped()
+        # By now most of a large group hangs together, though by different pivots. Only what lies in several groups is searched.
+        whole = stored(connected_components(links).select(F.col("actor_id").alias("node"), F.col("component_id").alias("group")))
+        labelled = members.join(whole, "node", "left").select("bucket", "node", F.coalesce("group", "node").alias("group"))
         unfinished = labelled.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("bucket")
         left = stored(labelled.join(unfinished, "bucket").select("node", "group").distinct())
         if not left.isEmpty():
