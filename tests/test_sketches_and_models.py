@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tests.builders import D0, day, signup, sources, txn, user
 from tests.helpers import duck
 from uptake.operators import models as mo
 from uptake.operators.adoption import acquisition_channel
@@ -12,6 +13,7 @@ from uptake.operators.features import RULES_BY_NAME, rule_activity
 from uptake.operators.ledger import ledger_legs
 from uptake.plans import approximate, models
 from uptake.plans.analysis import Analysis
+from uptake.sources.scratch import stored
 
 
 def test_approx_daily_transactors_within_five_percent(spark, data_root):
@@ -63,7 +65,8 @@ def test_propensity_model_beats_chance(spark, data_root):
         acquisition_channel(a.src.acquisition_details),
         rule_activity(RULES_BY_NAME["savings_qr"], txns, None, None, a.cohort, cfg),
     )
-    scores, auc = mo.adoption_propensity(frame)
+    scores = mo.adoption_propensity(stored(frame))
+    auc = mo.area_under_roc(scores.where("holdout"))
     assert auc is not None and auc >= 0.6
     assert scores.count() == a.cohort.where(F.col("onb_date") <= "2024-12-31").count()
     assert scores.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
@@ -71,10 +74,34 @@ def test_propensity_model_beats_chance(spark, data_root):
 
 def test_churn_model_beats_chance(spark, data_root):
     a = Analysis(spark, os.path.join(data_root, "sf0.1"))
-    scores, auc = mo.churn_model(mo.churn_frame(a.adoptions, a.daily, a.onboarded, a.cfg.end))
+    scores = mo.churn_model(stored(mo.churn_frame(a.adoptions, a.daily, a.onboarded, a.cfg.end)))
+    auc = mo.area_under_roc(scores.where("holdout and churned is not null").withColumnRenamed("churn_score", "score"), "churned")
     assert auc is not None and auc >= 0.6
 
 
+def test_propensity_ignores_user_rows_dated_later(spark):
+    a = Analysis(spark, sources=sources(
+        spark, acquisition=[signup(1, D0), signup(2, D0)],
+        users=[user(1, onb_success_date=day(0), city_tier="TIER_1"), user(2, onb_success_date=day(31), city_tier="TIER_1")],
+    ))
+    legs = ledger_legs(a.src.pay_transactions, ("SAVINGS",), a.cfg)
+    frame = mo.propensity_frame(
+        a.cohort, legs, a.src.fc_usage_base_static, a.src.app_events, a.src.user_base_fact,
+        acquisition_channel(a.src.acquisition_details), a.rule_activity("savings_qr"), cfg=a.cfg,
+    )
+    assert {r.actor_id: r.tier_1 for r in frame.collect()} == {1: 1, 2: 0}
+
+
+def test_only_users_who_transacted_can_churn(spark):
+    first = [txn(actor, D0, account_from_type="TPAP ACCOUNT", ui_entry_point="TIMELINE") for actor in (1, 2, 3)]
+    a = Analysis(spark, sources=sources(
+        spark, acquisition=[signup(actor, D0) for actor in (1, 2, 3)], users=[user(actor) for actor in (1, 2, 3)],
+        txns=[*first, txn(2, day(-5)), txn(3, day(-5)), txn(3, day(90))],
+    ))
+    rows = mo.churn_frame(a.adoptions, a.daily, a.onboarded, a.cfg.end).where("feature_name = 'Pay - TPAP - UPI - Phone Number'").collect()
+    assert {r.actor_id: r.churned for r in rows} == {1: None, 2: 1, 3: 0}
+
+
 def test_anomaly_scores_match_direct_computation(spark, data_root):
     src = os.path.join(data_root, "odd")
     rows = models.transaction_anomaly_scores(spark, src).collect()
@@ -103,6 +130,12 @@ def test_sampled_estimate_brackets_full_report(spark, data_root):
         if r.avg_change_ci_low is not None and r.avg_change_ci_low - 0.01 <= full[f].avg_change_per_user <= r.avg_change_ci_high + 0.01
     )
     assert inside >= 0.8 * len(est)
+    held = [
+        r.txns_before_ci_low <= full[f].total_txns_30_60_days_before <= r.txns_before_ci_high
+        and r.users_ci_low <= full[f].total_users_with_feature <= r.users_ci_high
+        for f, r in est.items()
+    ]
+    assert sum(held) >= 0.8 * len(est)
 
 
 def test_matched_uplift_has_a_row_per_feature(spark, data_root):

@@ -24,12 +24,15 @@ def _distinct_count(df: DataFrame, keys: list[str], item: str, name: str) -> Dat
 
 
 def actor_monthly_activity(legs: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Per (cohort actor, month): distinct transactions and distinct active days."""
+    """Per (cohort actor, month): distinct transactions and distinct active days.
+
+    Both come from one grouping: a transaction's days are bits of a number, one for each day of the month.
+    """
     legs = legs.where(F.col("actor_id").isNotNull() & F.col("txn_month").isNotNull())
     keys = ["actor_id", "txn_month"]
-    txns = _distinct_count(legs, keys, "transaction_id", "txn_count")
-    days = _distinct_count(legs, keys, "txn_date", "active_days")
-    return restrict_to_cohort(txns.join(days, keys).select("actor_id", "txn_month", "txn_count", "active_days"), cohort)
+    txns = legs.groupBy(*keys, "transaction_id").agg(F.expr("bit_or(shiftleft(1, day(txn_date) - 1))").alias("days"))
+    monthly = txns.groupBy(*keys).agg(F.count("transaction_id").alias("txn_count"), F.expr("bigint(bit_count(bit_or(days)))").alias("active_days"))
+    return restrict_to_cohort(monthly, cohort)
 
 
 def monthly_active_transactors(monthly: DataFrame) -> DataFrame:
@@ -134,20 +137,16 @@ def cross_attach_by_adoption_month(pre_post: DataFrame) -> DataFrame:
         "fa_month", F.trunc("feature_first_activity_date", "month")
     )
 
-    def summarise(df: DataFrame, level: str, month_col) -> DataFrame:
-        g = df.groupBy("feature_name", month_col.alias("fa_month")).agg(
-            F.count("actor_id").alias("users"),
-            F.count(F.lit(1)).alias("n"),
-            F.sum("txn_count_30_60_days_before").cast("long").alias("txns_before"),
-            F.sum("txn_count_30_60_days_after").cast("long").alias("txns_after"),
-        )
-        return g.select(
-            "feature_name", "fa_month", F.lit(level).alias("level"), "users", "txns_before", "txns_after",
-            half_up_ratio(F.col("txns_after") - F.col("txns_before"), F.col("n")).alias("avg_change_per_user"),
-        )
-
-    return summarise(rows, "month", F.col("fa_month")).unionByName(
-        summarise(rows, "all", F.lit(None).cast("date"))
+    g = rows.groupingSets([["feature_name", "fa_month"], ["feature_name"]], "feature_name", "fa_month").agg(
+        F.when(F.grouping("fa_month") == 0, "month").otherwise("all").alias("level"),
+        F.count("actor_id").alias("users"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum("txn_count_30_60_days_before").cast("long").alias("txns_before"),
+        F.sum("txn_count_30_60_days_after").cast("long").alias("txns_after"),
+    )
+    return g.select(
+        "feature_name", "fa_month", "level", "users", "txns_before", "txns_after",
+        half_up_ratio(F.col("txns_after") - F.col("txns_before"), F.col("n")).alias("avg_change_per_user"),
     )
 
 

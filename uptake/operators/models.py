@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,11 +30,19 @@ def holdout_flag(actor: Column, buckets: int = 5) -> Column:
     return F.pmod(actor, F.lit(buckets)) == 0
 
 
-def _fit_logistic(train: DataFrame, feature_cols: list[str], label_col: str = "label"):
+def _fit_logistic(train: DataFrame, feature_cols: list[str], category: str | None = None, label_col: str = "label"):
+    """A fitted pipeline over numeric columns and, if given, one indicator per value of `category`."""
+    named = []
+    if category:
+        named = [
+            StringIndexer(inputCol=category, outputCol="category_index", handleInvalid="keep"),
+            OneHotEncoder(inputCol="category_index", outputCol="category_is", handleInvalid="keep"),
+        ]
+        feature_cols = [*feature_cols, "category_is"]
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="raw_features", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol=label_col, maxIter=25, regParam=0.01)
-    return Pipeline(stages=[assembler, scaler, lr]).fit(train)
+    return Pipeline(stages=[*named, assembler, scaler, lr]).fit(train)
 
 
 def _score(model, df: DataFrame) -> DataFrame:
@@ -55,7 +63,7 @@ def area_under_roc(scored: DataFrame, label_col: str = "label") -> float | None:
 PROPENSITY_FEATURES = [
     "legs", "active_days", "qr_legs", "timeline_legs", "intent_legs", "upi_legs", "tpap_legs",
     "log_amount", "usage_rows", "usage_features", "upi_events", "app_events",
-    "full_kyc", "tier_1", "tier_2", "tier_3", "android", "ios", "referral", "paid_social", "partner",
+    "tier_1", "tier_2", "tier_3", "android", "ios", "referral", "paid_social", "partner",
 ]
 
 
@@ -87,7 +95,8 @@ def propensity_frame(
     """One row per early cohort (actor_id, onb_date): first-month features and the label.
 
     Label: a savings QR payment day from onb_date + 31 to onb_date + 180.
-    Features only use rows dated before onb_date + 31.
+    Features only use rows dated before onb_date + 31; a user row is dated by its
+    onb_success_date. The KYC level is left out: only its current value is stored.
     """
     base = cohort.where(F.col("onb_date") <= F.lit(last_onboarding)).select("actor_id", "onb_date")
     horizon = F.date_add(F.col("onb_date"), 31)
@@ -120,13 +129,10 @@ def propensity_frame(
         "actor_id", "onb_date", F.lit(1).alias("label")
     )
 
-    attrs = users.select(
-        "actor_id",
-        (F.col("current_kyc_level") == "Full KYC").cast("int").alias("full_kyc"),
-        (F.col("city_tier") == "TIER_1").cast("int").alias("tier_1"),
-        (F.col("city_tier") == "TIER_2").cast("int").alias("tier_2"),
-        (F.col("city_tier") == "TIER_3").cast("int").alias("tier_3"),
-    ).dropDuplicates(["actor_id"])
+    tiers = before_horizon(
+        users.select("actor_id", "city_tier", F.col("onb_success_date").alias("day")),
+        [F.max((F.col("city_tier") == f"TIER_{k}").cast("int")).alias(f"tier_{k}") for k in (1, 2, 3)],
+    )
     channel = acquisition_channels.select(
         "actor_id",
         (F.lower(F.col("platform")) == "android").cast("int").alias("android"),
@@ -140,31 +146,33 @@ def propensity_frame(
         .join(usage_feats, ["actor_id", "onb_date"], "left")
         .join(event_feats, ["actor_id", "onb_date"], "left")
         .join(labels, ["actor_id", "onb_date"], "left")
-        .join(attrs, "actor_id", "left")
+        .join(tiers, ["actor_id", "onb_date"], "left")
         .join(channel, "actor_id", "left")
     )
     return frame.na.fill(0, PROPENSITY_FEATURES + ["label"])
 
 
-def adoption_propensity(frame: DataFrame) -> tuple[DataFrame, float | None]:
-    """Train on users outside the holdout, score everyone; returns (scores, holdout AUC)."""
+def adoption_propensity(frame: DataFrame) -> DataFrame:
+    """Train on users outside the holdout; the frame with everyone's `score` and `holdout`.
+
+    Training passes over `frame` many times: give it a stored one.
+    """
     frame = frame.withColumn("holdout", holdout_flag(F.col("actor_id")))
     model = _fit_logistic(frame.where(~F.col("holdout")), PROPENSITY_FEATURES)
-    scored = _score(model, frame)
-    auc = area_under_roc(scored.where(F.col("holdout")))
-    return scored.select("actor_id", "onb_date", "score"), auc
+    return _score(model, frame).select("actor_id", "onb_date", "label", "holdout", "score")
 
 
 # ------------------------------------------------------------ churn model
 
-CHURN_FEATURES = ["days_30", "txns_30", "txns_90", "days_since_onboarding", "features_before", "feature_index"]
+CHURN_FEATURES = ["days_30", "txns_30", "txns_90", "days_since_onboarding", "features_before"]
 
 
 def churn_frame(adoptions: DataFrame, daily: DataFrame, onboarded: DataFrame, data_end: dt.date) -> DataFrame:
     """Per first use: activity before it and whether the user stopped transacting after it.
 
     ``churned`` is 1 when the user has no savings transaction on days 1..90
-    after first use, NULL when those 90 days extend past `data_end`.
+    after first use, NULL when those 90 days extend past `data_end` or when there
+    was nothing to stop: no savings transaction from 90 days before to first use.
     """
     a = adoptions.where(F.col("feature_name").isNotNull()).select("actor_id", "feature_name", "feature_first_activity_date")
     d = daily.where(F.col("txn_date").isNotNull() & (F.col("txn_count") > 0)).select(
@@ -176,39 +184,35 @@ def churn_frame(adoptions: DataFrame, daily: DataFrame, onboarded: DataFrame, da
         F.count(F.when(off.between(-30, -1), 1)).alias("days_30"),
         F.coalesce(F.sum(F.when(off.between(-30, -1), F.col("txn_count"))), F.lit(0)).alias("txns_30"),
         F.coalesce(F.sum(F.when(off.between(-90, -1), F.col("txn_count"))), F.lit(0)).alias("txns_90"),
+        F.count(F.when(off.between(-90, 0), 1)).alias("days_up_to"),
         F.count(F.when(off.between(1, 90), 1)).alias("days_after"),
     )
     onb = onboarded.groupBy("actor_id").agg(F.min("onb_date").alias("onb_date"))
-    # One small row per label (at most a few dozen), numbered in name order.
-    index = a.select("feature_name").distinct().select(
-        "feature_name", F.dense_rank().over(Window.orderBy("feature_name")).alias("feature_index")
-    )
     earlier = Window.partitionBy("actor_id").orderBy(F.unix_date("feature_first_activity_date")).rangeBetween(
         Window.unboundedPreceding, -1
     )
     out = (
         per.join(onb, "actor_id", "left")
-        .join(index, "feature_name")
         .withColumn("days_since_onboarding",
                     F.coalesce(day_offset(F.col("feature_first_activity_date"), F.col("onb_date")), F.lit(0)))
         .withColumn("features_before", F.count(F.lit(1)).over(earlier))
-        .withColumn("churned", F.when(F.date_add("feature_first_activity_date", 90) <= F.lit(data_end),
+        .withColumn("churned", F.when((F.date_add("feature_first_activity_date", 90) <= F.lit(data_end)) & (F.col("days_up_to") > 0),
                                       (F.col("days_after") == 0).cast("int")))
     )
     return out.na.fill(0, CHURN_FEATURES)
 
 
-def churn_model(frame: DataFrame) -> tuple[DataFrame, float | None]:
-    """Train on observed, non-holdout anchors; score all anchors; returns (scores, holdout AUC)."""
+def churn_model(frame: DataFrame) -> DataFrame:
+    """Train on observed first uses of users outside the holdout; every first use with its `churn_score` and `holdout`.
+
+    Training passes over `frame` many times: give it a stored one.
+    """
     frame = frame.withColumn("holdout", holdout_flag(F.col("actor_id")))
     observed = frame.where(F.col("churned").isNotNull()).withColumnRenamed("churned", "label")
-    model = _fit_logistic(observed.where(~F.col("holdout")), CHURN_FEATURES)
-    scored = _score(model, frame)
-    holdout = _score(model, observed.where(F.col("holdout")))
-    auc = area_under_roc(holdout)
-    return scored.select(
-        "actor_id", "feature_name", "feature_first_activity_date", "churned", F.col("score").alias("churn_score")
-    ), auc
+    model = _fit_logistic(observed.where(~F.col("holdout")), CHURN_FEATURES, category="feature_name")
+    return _score(model, frame).select(
+        "actor_id", "feature_name", "feature_first_activity_date", "churned", "holdout", F.col("score").alias("churn_score")
+    )
 
 
 # -------------------------------------------------------- anomaly scores
@@ -343,8 +347,10 @@ def sampled_cross_attach_estimate(pre_post: DataFrame, fraction: float = 0.2) ->
 
     Users (not rows) are sampled, by a hash of their id: every run takes the same
     ones, and the planner applies the test to the ledger before any shuffle.
-    Totals are scaled by 1/fraction; the interval of the average change is the
-    normal interval over the sampled anchors.
+    Totals are scaled by 1/fraction. Their intervals allow for the users left out:
+    each was taken with the same chance, so a total's variance is estimated by
+    (1 - fraction) / fraction^2 times the sampled sum of squares. The interval of
+    the average change is the normal interval over the sampled first uses.
     """
     rows = pre_post.where(F.pmod(F.xxhash64("actor_id"), F.lit(1000)) < round(1000 * fraction)).withColumn(
         "change", F.col("txn_count_30_60_days_after") - F.col("txn_count_30_60_days_before")
@@ -353,9 +359,20 @@ def sampled_cross_attach_estimate(pre_post: DataFrame, fraction: float = 0.2) ->
         F.count(F.lit(1)).alias("sampled_users"),
         F.sum("txn_count_30_60_days_before").alias("b"),
         F.sum("txn_count_30_60_days_after").alias("a"),
+        F.sum(F.col("txn_count_30_60_days_before").cast("double") ** 2).alias("b2"),
+        F.sum(F.col("txn_count_30_60_days_after").cast("double") ** 2).alias("a2"),
         F.avg("change").alias("avg_change_per_user"),
         F.stddev_samp("change").alias("sd"),
     )
+
+    def bounds(total: str, squares: str | Column, name: str) -> list[Column]:
+        """The interval of a scaled total, which is never below what the sample holds."""
+        within = F.lit(1.96 * (1 - fraction) ** 0.5) * F.sqrt(squares)
+        return [
+            F.greatest(F.col(total).cast("double"), (F.col(total) - within) / fraction).alias(f"{name}_ci_low"),
+            ((F.col(total) + within) / fraction).alias(f"{name}_ci_high"),
+        ]
+
     half = F.lit(1.96) * F.col("sd") / F.sqrt(F.col("sampled_users"))
     return g.select(
         "feature_name",
@@ -367,5 +384,8 @@ def sampled_cross_attach_estimate(pre_post: DataFrame, fraction: float = 0.2) ->
         "avg_change_per_user",
         (F.col("avg_change_per_user") - half).alias("avg_change_ci_low"),
         (F.col("avg_change_per_user") + half).alias("avg_change_ci_high"),
+        *bounds("sampled_users", "sampled_users", "users"),
+        *bounds("b", "b2", "txns_before"),
+        *bounds("a", "a2", "txns_after"),
     ).orderBy(F.col("feature_name").asc_nulls_first())
 

@@ -9,6 +9,7 @@ from uptake.operators.adoption import acquisition_channel
 from uptake.operators.features import RULES_BY_NAME, rule_activity
 from uptake.operators.ledger import ledger_legs
 from uptake.plans.analysis import Analysis
+from uptake.sources.scratch import stored
 
 
 def adoption_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -23,17 +24,15 @@ def adoption_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame
         a.cohort, legs, a.src.fc_usage_base_static, a.src.app_events, a.src.user_base_fact,
         acquisition_channel(a.src.acquisition_details), qr_days, cfg=cfg,
     )
-    scores, _ = mo.adoption_propensity(frame)
-    return scores
+    return mo.adoption_propensity(stored(frame)).select("actor_id", "onb_date", "score")
 
 
 def post_adoption_churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score each first use for the chance that the user makes no savings
-    transaction in the 90 days after it."""
+    """Score each first use for the chance that the user stops making savings
+    transactions in the 90 days after it."""
     a = Analysis(spark, source_dir)
     frame = mo.churn_frame(a.adoptions, a.daily, a.onboarded, a.cfg.end)
-    scores, _ = mo.churn_model(frame)
-    return scores
+    return mo.churn_model(stored(frame)).drop("holdout")
 
 
 def transaction_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from uptake.operators import blocks, spellings
 from uptake.operators import quality as qa
 from uptake.plans.analysis import Analysis
 from uptake.sources import Sources, TableStore
@@ -56,3 +57,14 @@ def usage_ledger_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month, on how many user-days the usage table and the ledger agree that a payment was made."""
     a = Analysis(spark, source_dir)
     return qa.usage_ledger_agreement(a.src.fc_usage_base_static, a.rule_activity("any_transaction"), a.cfg)
+
+
+def payments_under_block(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each time a user was blocked for risk, with the savings payments that still went out."""
+    src = Sources(spark, source_dir)
+    return blocks.payments_under_block(src.pay_transactions, src.risk_indicators)
+
+
+def text_near_misses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored spellings that the analysis misreads because of case or stray blanks, with the rows each concerns."""
+    return spellings.text_near_misses(Sources(spark, source_dir))
