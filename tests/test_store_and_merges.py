@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tests.builders import D0, day, frame, signup
 from tests.helpers import assert_same_bag, duck
 from uptake.plans import maintenance, tables
 from uptake.plans.sql import statement
@@ -106,6 +107,33 @@ def test_ledger_upsert_takes_each_new_file_once(spark, data_root):
     assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, qa.latest_ledger_versions(txns).collect()), key=str)
 
 
+def test_first_use_merge_reads_only_new_files(spark):
+    src = tempfile.mkdtemp(prefix="uptake-arrivals-")
+
+    def arrive(name, rows):
+        frame(spark, name, rows).coalesce(1).write.mode("append").parquet(os.path.join(src, f"{name}.parquet"))
+
+    def used(actor, d):
+        return {"actor_id": actor, "daily_date": d, "product": "pay", "feature": "Pay - Any"}
+
+    def merged():
+        return {r.actor_id: (r.first_use_date, r.last_use_date) for r in maintenance.feature_first_use_merge(spark, src).where("feature_name = 'Pay - Any'").collect()}
+
+    arrive("acquisition_details", [signup(1, D0)])
+    for name in ("pay_transactions", "user_base_fact", "risk_indicators", "app_events"):
+        arrive(name, [])
+    arrive("fc_usage_base_static", [used(1, day(5)), used(2, day(5)), used(None, day(5))])
+    assert merged() == {1: (day(5), day(5))}
+    # User 2 joins later; their earlier use still counts.
+    arrive("acquisition_details", [signup(2, day(6))])
+    arrive("fc_usage_base_static", [used(1, day(3))])
+    assert merged() == {1: (day(3), day(5)), 2: (day(5), day(5))}
+    store = TableStore.for_sources(spark, src)
+    assert [spark.read.parquet(path).count() for path in store.deltas("feature_first_use")] == [3, 1]
+    assert merged() == {1: (day(3), day(5)), 2: (day(5), day(5))}
+    assert len(store.deltas("feature_first_use")) == 2
+
+
 def test_merges_do_not_depend_on_batching(spark, data_root):
     """Merging the ledger in three parts equals resolving it at once."""
     from uptake.operators import quality as qa

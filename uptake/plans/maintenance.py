@@ -9,16 +9,34 @@ adds counts, each input file is merged only once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.operators import quality as qa
 from uptake.operators.cohort import restrict_to_cohort
+from uptake.operators.features import feature_activity
 from uptake.plans.analysis import Analysis
 from uptake.sources import SOURCE_SCHEMAS, Sources, TableStore, materialize
 from uptake.sources.reader import table_path
 
 
+def _files(spark: SparkSession, source_dir: str, source: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of a source, and its files: path, short name, and a stamp of their size and time."""
+    rows = spark.read.schema(SOURCE_SCHEMAS[source]).parquet(table_path(source_dir, source))
+    return rows, rows.select(
+        F.col("_metadata.file_path").alias("path"), F.xxhash64("_metadata.file_path").cast("string").alias("file"),
+        F.xxhash64("_metadata.file_size", "_metadata.file_modification_time").alias("stamp"),
+    ).distinct()
+
+
+def _unread(files: DataFrame, store: TableStore, seen: str) -> dict[str, str]:
+    """Path and short name of the files that the table `seen` doesn't list as they are now, whatever their date."""
+    new = files.join(store.read(seen), ["file", "stamp"], "left_anti") if store.exists(seen) else files
+    return {r.path: r.file for r in new.select("path", "file").collect()}
+
+
 def ledger_latest_version_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge ledger rows into one current row per transaction id (latest version wins).
 
@@ -28,16 +46,11 @@ def ledger_latest_version_upsert(spark: SparkSession, source_dir: str) -> DataFr
     files are not read again. A file that is gone keeps its rows.
     """
     store = TableStore.for_sources(spark, source_dir)
-    ledger = spark.read.schema(SOURCE_SCHEMAS["pay_transactions"]).parquet(table_path(source_dir, "pay_transactions"))
-    file = F.xxhash64("_metadata.file_path").cast("string").alias("file")
-    found = ledger.select(
-        F.col("_metadata.file_path").alias("path"), file, F.xxhash64("_metadata.file_size", "_metadata.file_modification_time").alias("stamp")
-    ).distinct()
+    ledger, found = _files(spark, source_dir, "pay_transactions")
     merged = store.exists("ledger_files")
     files = materialize(found, store, "ledger_files_now")
-    new = files.join(store.read("ledger_files"), ["file", "stamp"], "left_anti") if merged else files
-    names = {r.path: r.file for r in new.select("path", "file").collect()}
-    rows = ledger.where(F.col("_metadata.file_path").isin(*names)).select("*", file)
+    names = _unread(files, store, "ledger_files")
+    rows = ledger.where(F.col("_metadata.file_path").isin(*names)).select("*", F.xxhash64("_metadata.file_path").cast("string").alias("file"))
     versions = qa.latest_ledger_versions(rows, "file").hint("rebalance", "file")
     if not merged:
         store.publish(versions, "current_ledger_files", partition_by=["file"], count_rows=False)
@@ -57,12 +70,21 @@ def risk_latest_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feature_first_use_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the activity of the given sources into the stored first/last-use table.
+    """Merge the activity in new source files into the stored first/last-use table.
 
-    The result is read through the current cohort, so users who have left it
-    since an earlier merge drop out.
+    Only files that are new or were written anew since the last merge are read. A
+    first use only moves earlier and a last use only later, so a file merged twice
+    changes nothing, and rows that a rewritten file no longer holds still count.
+    The table covers every user. It is read through the current cohort: users who
+    join it bring their earlier activity along, and users who leave it drop out.
     """
     store = TableStore.for_sources(spark, source_dir)
-    analysis = Analysis(spark, source_dir)
-    store.merge("feature_first_use", qa.first_last_use(analysis.label_activity), qa.first_last_use)
-    return restrict_to_cohort(store.read_merged("feature_first_use", qa.first_last_use), analysis.cohort)
+    sources = {name: _files(spark, source_dir, name) for name in ("pay_transactions", "fc_usage_base_static", "app_events")}
+    merged = store.exists("first_use_files")
+    files = materialize(reduce(DataFrame.unionByName, [found for _, found in sources.values()]), store, "first_use_files_now")
+    names = _unread(files, store, "first_use_files")
+    if names or not merged:
+        txns, usage, events = (rows.where(F.col("_metadata.file_path").isin(*names)) for rows, _ in sources.values())
+        store.merge("feature_first_use", qa.first_last_use(feature_activity(txns, usage, events, None)), qa.first_last_use)
+        store.publish(files, "first_use_files", count_rows=False)
+    return restrict_to_cohort(store.read_merged("feature_first_use", qa.first_last_use), Analysis(spark, source_dir).cohort)
