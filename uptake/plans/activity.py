@@ -8,6 +8,7 @@ from uptake.config import DayWindow
 from uptake.operators import activity as ac
 from uptake.operators import ledger as le
 from uptake.operators import recurring as rc
+from uptake.operators import shift
 from uptake.operators.cohort import restrict_to_cohort
 from uptake.plans.analysis import Analysis
 from uptake.sources import Sources, TableStore
@@ -75,3 +76,9 @@ def recurring_payment_candidates(spark: SparkSession, source_dir: str) -> DataFr
     """Payees whom cohort users pay by hand in three or more months running, without a standing instruction."""
     a = Analysis(spark, source_dir)
     return rc.recurring_payment_candidates(a.src.pay_transactions, a.cohort, a.cfg)
+
+
+def adopter_channel_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per linked-app feature, whether adopters move transactions from savings to linked-app accounts."""
+    a = Analysis(spark, source_dir)
+    return shift.adopter_channel_shift(a.src.pay_transactions, a.cohort, a.cfg, a.rules)
