@@ -21,6 +21,7 @@ from uptake.operators import features as fe
 from uptake.operators import impact as im
 from uptake.operators import ledger as le
 from uptake.operators import restate as rs
+from uptake.operators import snapshots
 from uptake.plans.analysis import PAY_DETAILS_COLUMNS, Analysis, idle_details, matched_details
 from uptake.sources import SOURCE_SCHEMAS, Sources, TableStore, materialize
 
@@ -177,3 +178,12 @@ def pay_details_late_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     both = before.select("txn_month", F.lit(1).alias("b"), F.lit(0).alias("a")).unionByName(table.read().select("txn_month", F.lit(0).alias("b"), F.lit(1).alias("a")))
     counts = both.groupBy("txn_month").agg(F.sum("b").alias("rows_before"), F.sum("a").alias("rows_after"))
     return counts.withColumn("restated", F.col("rows_before") != F.col("rows_after"))
+
+
+def actor_monthly_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the training table of all models: each cohort user's behaviour known at a month's start, and the 90 days after."""
+    store = TableStore.for_sources(spark, source_dir)
+    a = Analysis(spark, source_dir)
+    rows = snapshots.actor_monthly_snapshots(a.savings_legs, a.label_adoptions, a.cohort, a.cfg)
+    store.publish(rows, "actor_monthly_snapshots", partition_by=["snapshot_date"], count_rows=False)
+    return store.read("actor_monthly_snapshots", rows.schema).select(rows.columns)
