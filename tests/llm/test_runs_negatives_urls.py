@@ -91,6 +91,33 @@ def test_hard_negatives_match_brute_force(spark, monkeypatch):
     assert negatives.hard_negatives(table.where("vec_id < 0")).count() == 0
 
 
+def test_hard_negatives_over_many_lanes(spark, monkeypatch):
+    monkeypatch.setattr(negatives, "WINDOW", 8)
+    monkeypatch.setattr(negatives, "LANE_BYTES", 2000)
+    rng = np.random.default_rng(5)
+    x = rng.standard_normal((250, 6)) * np.where(np.arange(250) % 9, 1, 400)[:, None]
+    x[100:160] = x[100]
+    rows = [(k, v.tolist(), int(k) % 3) for k, v in enumerate(x.astype(np.float32))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    found = negatives.hard_negatives(table, anchors="vec_id % 10 = 0", positives=3, negatives=4)
+    assert sorted(map(tuple, found.collect())) == brute_negatives(rows, 3, 4, 30, 90)
+
+
+def test_lanes_bound_what_a_search_hands_over(spark):
+    """The matches handed over do not grow with the number of shuffle partitions."""
+    rng = np.random.default_rng(6)
+    rows = [(k, v.tolist(), k % 2) for k, v in enumerate(rng.standard_normal((3000, 4)).astype(np.float32))]
+    measured = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").select("vec_id", "label", "embedding").mapInArrow(lambda b: negatives._measured(b, np.eye(4), 256), negatives._ROW)
+    packed = negatives.windows(measured)
+    asked = measured.where("vec_id < 20").selectExpr("*", f"array({-negatives.ANY}) as low", f"array({negatives.ANY}) as high")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        assert negatives.best_matches(asked, packed, True, 5).count() == 20 * 5
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_score_bounds_hold_and_rule_out():
     rng = np.random.default_rng(3)
     directions = np.linalg.qr(rng.standard_normal((8, 8)))[0]

@@ -6,9 +6,9 @@ angles of an anchor and of a window of rows to a direction bound the angle
 between them; the cosines of these bounds times the norms bound the scores. Only
 windows whose bounds overlap the scores that an anchor still looks for are scored.
 
-Anchors are compared with all rows in blocks: each block of anchors visits every
-window once, spread over as many lanes as there are shuffle partitions, and keeps
-its best matches within a lane.
+The windows are dealt over lanes of a bounded size. A task holds the windows of one
+lane, while the anchors pass by in blocks; each anchor keeps its best matches within
+the lane. There are as few lanes as this memory allows, since each gives its own matches.
 """
 
 from __future__ import annotations
@@ -24,11 +24,15 @@ from pyspark.sql import functions as F
 from uptake.sources.scratch import stored
 
 WINDOW = 512
+#: Bytes of vectors that a lane holds.
+LANE_BYTES = 32 << 20
 ANY = 1 << 62
 #: Room for rounding in stored angles, which are single-precision.
 SLACK = 1e-5
 #: Vectors up to this norm, after scaling, have inner products that doubles hold exactly.
 LONGEST = 2.0**25
+#: Inner products below this are exact in single precision.
+SINGLE = 2.0**24
 _ROW = "vec_id bigint, label int, vector binary, norm double, angles array<float>, near int, angle float"
 _WINDOW = "ids array<bigint>, labels array<int>, vectors binary, norms array<double>, nearest array<float>, farthest array<float>"
 _BLOCK = "ids array<bigint>, labels array<int>, vectors binary, norm array<double>, angles array<array<float>>, low array<array<bigint>>, high array<array<bigint>>"
@@ -120,43 +124,68 @@ def score_bounds(norm: np.ndarray, angles: np.ndarray, norms: np.ndarray, neares
     return reach(low, low < 0) - 1, reach(high, high > 0) + 1
 
 
+class _Rows:
+    """A window of rows."""
+
+    def __init__(self, row: dict):
+        self.ids, self.labels = np.array(row["ids"], np.int64), np.array(row["labels"])
+        self.vectors = np.frombuffer(row["vectors"], np.int32).reshape(len(self.ids), -1)
+        self.norms, self.nearest, self.farthest = (np.array(row[name], np.float64) for name in ("norms", "nearest", "farthest"))
+
+
+def _first(group: np.ndarray, score: np.ndarray, ids: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the `keep` best of each group, highest score and then smallest id first, and their ranks from 0."""
+    order = np.lexsort((ids, -score, group))
+    group = group[order]
+    start = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+    rank = np.arange(len(group)) - np.repeat(start, np.diff(np.r_[start, len(group)]))
+    return order[rank < keep], rank[rank < keep]
+
+
 class _Anchors:
     """A block of anchors, and the best matches found so far for each score range they ask for."""
 
     def __init__(self, row: dict, same: bool, keep: int):
         self.ids, self.labels = np.array(row["ids"], np.int64), np.array(row["labels"])
-        self.vectors = np.frombuffer(row["vectors"], np.int32).reshape(len(self.ids), -1).astype(np.float64)
+        self.vectors = np.frombuffer(row["vectors"], np.int32).reshape(len(self.ids), -1)
         self.norm, self.angles = np.array(row["norm"]), np.array(row["angles"], np.float64)
         self.low, self.high = np.array(row["low"], np.int64), np.array(row["high"], np.int64)
         self.same, self.keep = same, keep
         self.score = np.full((*self.low.shape, keep), -ANY)
         self.found = np.full(self.score.shape, ANY)
 
-    def compare(self, row: dict) -> int:
-        """Score a window against the anchors whose ranges it can reach; returns their number."""
-        low, high = score_bounds(self.norm, self.angles, np.array(row["norms"]), np.array(row["nearest"]), np.array(row["farthest"]))
-        wanted = np.maximum(self.low, self.score[:, :, -1])
-        at = np.flatnonzero(((low[:, None] <= self.high) & (high[:, None] >= wanted)).any(1))
-        ids = np.array(row["ids"], np.int64)
-        vectors = np.frombuffer(row["vectors"], np.int32).reshape(len(ids), -1)
-        if not len(at) or vectors.shape[1] != self.vectors.shape[1]:
-            return 0
-        scores = (self.vectors[at] @ vectors.T.astype(np.float64)).astype(np.int64)
-        alike = self.labels[at][:, None] == np.array(row["labels"])[None]
-        fits = (alike == self.same) & (self.ids[at][:, None] != ids[None])
-        # Rows stand in the order of their ids, so the place settles ties.
-        keys = scores * WINDOW + np.arange(WINDOW - 1, WINDOW - 1 - len(ids), -1)
+    def search(self, windows: list[_Rows]) -> None:
+        """Score all windows that the anchors' ranges can reach, the most promising ones first."""
+        bounds = [(*score_bounds(self.norm, self.angles, w.norms, w.nearest, w.farthest), w) for w in windows if w.vectors.shape[1] == self.vectors.shape[1]]
+        for low, high, rows in sorted(bounds, key=lambda b: -b[1].max()):
+            wanted = np.maximum(self.low, self.score[:, :, -1])
+            at = np.flatnonzero(((low[:, None] <= self.high) & (high[:, None] >= wanted)).any(1))
+            if len(at):
+                self._compare(at, rows)
+
+    def _compare(self, at: np.ndarray, rows: _Rows) -> None:
+        kind = np.float32 if self.norm[at].max() * rows.norms[1] < SINGLE else np.float64
+        scores = self.vectors[at].astype(kind) @ rows.vectors.T.astype(kind)
+        # Only scores that can still enter some range's matches are looked at one by one.
+        wanted = np.where(self.low[at] <= self.high[at], np.maximum(self.low[at], self.score[at, :, -1]), ANY).min(1)
+        i, j = np.nonzero(scores >= wanted.astype(kind)[:, None])
+        fits = ((self.labels[at[i]] == rows.labels[j]) == self.same) & (self.ids[at[i]] != rows.ids[j])
+        i, j = i[fits], j[fits]
+        score, ids, anchor = scores[i, j].astype(np.int64), rows.ids[j], at[i]
         for slot in range(self.low.shape[1]):
-            inside = fits & (scores >= self.low[at, slot][:, None]) & (scores <= self.high[at, slot][:, None])
-            key = np.where(inside, keys, -ANY)
-            if key.shape[1] > self.keep:
-                key = np.partition(key, -self.keep, axis=1)[:, -self.keep :]
-            score = np.where(key == -ANY, -ANY, key // WINDOW)
-            found = np.where(key == -ANY, ANY, ids[np.minimum(WINDOW - 1 - key % WINDOW, len(ids) - 1)])
-            score, found = np.c_[self.score[at, slot], score], np.c_[self.found[at, slot], found]
-            best = np.lexsort((found, -score), axis=1)[:, : self.keep]
-            self.score[at, slot], self.found[at, slot] = np.take_along_axis(score, best, 1), np.take_along_axis(found, best, 1)
-        return len(at)
+            last = self.score[anchor, slot, -1]
+            better = (score > last) | ((score == last) & (ids < self.found[anchor, slot, -1]))
+            inside = np.flatnonzero(better & (score >= self.low[anchor, slot]) & (score <= self.high[anchor, slot]))
+            if not len(inside):
+                continue
+            best, rank = _first(anchor[inside], score[inside], ids[inside], self.keep)
+            best = inside[best]
+            changed, place = np.unique(anchor[best], return_inverse=True)
+            new_score, new_found = np.full((len(changed), self.keep), -ANY), np.full((len(changed), self.keep), ANY)
+            new_score[place, rank], new_found[place, rank] = score[best], ids[best]
+            both, found = np.c_[self.score[changed, slot], new_score], np.c_[self.found[changed, slot], new_found]
+            order = np.lexsort((found, -both), axis=1)[:, : self.keep]
+            self.score[changed, slot], self.found[changed, slot] = np.take_along_axis(both, order, 1), np.take_along_axis(found, order, 1)
 
     def matches(self) -> pa.RecordBatch:
         anchor, slot, k = np.nonzero(self.score > -ANY)
@@ -171,29 +200,30 @@ def best_matches(anchors: DataFrame, rows: DataFrame, same: bool, keep: int) ->
     of each range; `rows` has windows. `same` chooses rows of the anchor's label,
     else those of others.
     """
-    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = 1 + (rows.agg(F.sum(F.octet_length("vectors"))).first()[0] or 0) // LANE_BYTES
     # Blocks of anchors that point in similar directions reach the same windows.
     near = anchors.repartitionByRange("near", "angle", "vec_id").sortWithinPartitions("near", "angle", "vec_id")
-    packed = near.select("vec_id", "label", "vector", "norm", "angles", "low", "high").mapInArrow(_blocks, _BLOCK)
-    names = packed.columns
-    blocks = packed.select("*", F.xxhash64("ids").alias("block"), F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"))
-    dealt = rows.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)).cast("int"))
-    pairs = blocks.join(dealt.select("lane", F.struct(*rows.columns).alias("window")), "lane").drop("lane")
+    blocks = near.select("vec_id", "label", "vector", "norm", "angles", "low", "high").mapInArrow(_blocks, _BLOCK)
+    asking = blocks.select("*", F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"))
+    dealt = rows.withColumns({"asks": F.lit(False), "lane": F.pmod(F.xxhash64("ids"), F.lit(lanes)).cast("int")})
+    # A lane's windows come first, then all anchors.
+    lane = dealt.unionByName(asking, allowMissingColumns=True).repartitionById(lanes, "lane").sortWithinPartitions("lane", "asks")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, _Anchors] = {}
+        held, current = [], None
         for batch in batches:
             for k in range(batch.num_rows):
-                block = batch.column("block")[k].as_py()
-                if block not in held:
-                    if len(held) == 16:
-                        yield held.pop(next(iter(held))).matches()
-                    held[block] = _Anchors({name: batch.column(name)[k].as_py() for name in names}, same, keep)
-                held[block].compare(batch.column("window")[k].as_py())
-        for anchors in held.values():
-            yield anchors.matches()
-
-    return pairs.mapInArrow(search, _MATCH)
+                row = {name: batch.column(name)[k].as_py() for name in batch.schema.names}
+                if row["lane"] != current:
+                    held, current = [], row["lane"]
+                if row["asks"]:
+                    block = _Anchors(row, same, keep)
+                    block.search(held)
+                    yield block.matches()
+                else:
+                    held.append(_Rows(row))
+
+    return lane.mapInArrow(search, _MATCH)
 
 
 def _ranked(matches: DataFrame, keep: int) -> DataFrame:
