@@ -118,6 +118,14 @@ def test_lanes_bound_what_a_search_hands_over(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_vectors_are_stored_one_by_one(spark):
+    """A stored row stays small, since a reader holds thousands of rows at a time."""
+    rows = spark.range(3000).selectExpr("id as vec_id", "1 as label", "array(float(id), float(1)) as embedding")
+    packed = negatives.windows(rows.select("vec_id", "label", "embedding").mapInArrow(lambda b: negatives._measured(b, np.eye(2), 256), negatives._ROW))
+    assert spark.read.parquet(*packed.inputFiles()).count() == 3000
+    assert packed.selectExpr("sum(size(ids))").first()[0] == 3000
+
+
 def test_score_bounds_hold_and_rule_out():
     rng = np.random.default_rng(3)
     directions = np.linalg.qr(rng.standard_normal((8, 8)))[0]

@@ -110,9 +110,12 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def windows(rows: DataFrame) -> DataFrame:
-    """Rows that point in similar directions, packed together. A hot direction, or one vector many times over, is split by vec_id."""
+    """Rows that point in similar directions, packed together. A hot direction, or one vector many times over, is split by vec_id.
+
+    They are stored one by one and packed when read: Parquet files are read in batches of thousands of rows, whatever the size of each.
+    """
     near = rows.repartitionByRange("near", "angle", "vec_id").sortWithinPartitions("near", "angle", "vec_id")
-    return stored(near.select("vec_id", "label", "vector", "norm", "angles").mapInArrow(_packed, _WINDOW))
+    return stored(near.select("vec_id", "label", "vector", "norm", "angles")).mapInArrow(_packed, _WINDOW)
 
 
 def score_bounds(norm: np.ndarray, angles: np.ndarray, norms: np.ndarray, nearest: np.ndarray, farthest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
