@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from uptake.llm import chat, languages, leaks, nearcopies, ngrams, pieces, quality, repeats, toxicity, vectors
@@ -184,6 +185,34 @@ def test_ngram_scores(spark):
         assert r.score <= 0
 
 
+def test_ngram_scores_use_every_pair(spark):
+    texts = [*ODD, *[" ".join(words(k, 60)) for k in range(30)], " ".join(words(0, 30) + words(1, 30)), " ".join(words(99, 60))]
+    rows = docs(spark, texts)
+    learned = rows.where("doc_id < 30")
+    counts = ngrams.ngram_counts(learned).cache()
+    tokens = [[w for w in (t or "").replace("\n", " ").replace("\t", " ").split(" ") if w] + ["</end>"] for t in texts]
+    one = collections.Counter(w for t in tokens[:30] for w in t)
+    two = collections.Counter(p for t in tokens[:30] for p in zip(["</end>", *t], t, strict=False))
+    assert sorted(r.n for r in counts.where("words = 2").collect()) == sorted(two.values())
+    total, lowest = sum(one.values()) + 0.5 * (len(one) + 1), set()
+    # A filter with room for all pairs, for those that occur more than once, and for none.
+    level = lambda n: 1 + int(math.log(n, 1.5))
+    repeated = sum(level(n) for n in two.values() if n > 1)
+    for room, counted in ((1 << 20, None), (repeated, None), (repeated, F.col("doc_id") < 30), (0, None)):
+        model = ngrams.fit_ngrams(learned, counts, room=room)
+        lowest.add(model.lowest)
+        for r in ngrams.score_texts(rows, model, counts, counted).collect():
+            expected = 0
+            for before, token in zip(["</end>", *tokens[r.doc_id]], tokens[r.doc_id], strict=False):
+                share = model.shares[min(int(math.log10(max(one[before], 1))) + (one[before] > 0), 6)]
+                n = two[before, token]
+                # The filter gives larger counts back as the middle of their level.
+                n = 1.5 ** (level(n) - 0.5) if n > 3 and level(n) >= model.lowest else n
+                expected += math.log10((1 - share) * (one[token] + 0.5) / total + share * min(n / max(one[before], 1), 1))
+            assert r.score == pytest.approx(expected, rel=1e-5)
+    assert model.shares.any() and len(lowest) == 3
+
+
 def test_classifiers_on_held_out_texts(spark):
     latin, other = ("ba", "do", "ki", "lu"), ("xo", "qua", "wy", "zri")
     plain = [" ".join(words(k, 40)) for k in range(80)]
