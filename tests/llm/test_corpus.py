@@ -69,6 +69,14 @@ def test_near_copies(spark):
     assert [k for k, r in found.items() if not r.kept] == [n + 2, n + 3] or {k for k, r in found.items() if not r.kept} == {n + 2, n + 3}
 
 
+def test_texts_that_meet_no_other_are_not_shuffled(spark):
+    texts = spark.range(20000).select((F.col("id") - 5000).alias("node"), F.col("id").cast("string").alias("text"))
+    found = nearcopies.marked(texts, texts.where("node % 100 = 0").select("node"))
+    assert found.where("node % 100 = 0").count() == 200 and found.count() < 210
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_near_copies_within_a_template(spark):
     template, texts = words(20, 401), []
     for k, places in enumerate(list(itertools.combinations(range(33), 2))[::2][:200]):
