@@ -5,8 +5,10 @@ import hashlib
 import itertools
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -60,6 +62,26 @@ def test_merge_of_runs_keeps_order_and_prefixes():
     assert [same for _, same in merged] == [repeats._common(a, b, 0) for a, b in zip([b"", *(s for s, _ in merged)], (s for s, _ in merged), strict=False)]
 
 
+def test_merging_takes_little_more_memory_than_its_suffixes():
+    """Neither all starts of strings nor hashes of all bytes are held at once."""
+    rng = np.random.default_rng(3)
+    # Made up for the test: every text stands there twice.
+    texts = [bytes(rng.integers(97, 123, 10_000, dtype=np.uint8)).decode() for _ in range(150)] * 2
+    owners = pa.array(range(len(texts)), pa.int64())
+    batch = pa.RecordBatch.from_arrays([owners, pa.array(texts)], ["owner", "text"])
+    keys = np.unique(np.concatenate([b.column(0).to_numpy() for b in repeats._beginnings(iter([batch]), 200)]))
+    wanted = pa.array([keys] * len(texts), pa.list_(pa.int64()))
+    runs = pa.Table.from_batches(list(repeats._runs(iter([batch.append_column("keys", wanted)]), 200, 1)))
+    tracemalloc.start()
+    try:
+        spans = repeats._merge(runs, 200)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert set(spans["owner"].to_pylist()) == set(range(len(texts)))
+    assert peak < 1500 * sum(map(len, runs["shared"]))
+
+
 def test_near_copies(spark):
     base, other = words(4, 200), words(5, 200)
     changed = [*base[:100], "changed", *base[101:]]
