@@ -71,6 +71,17 @@ def test_append_new_skips_seen_rows_with_nulls(spark):
     assert store.read_appended("s").count() == 2
 
 
+def test_append_new_writes_one_file_per_partition(spark):
+    """Rows of a day that come from many tasks end in one file; null days and keys are kept, and nothing is stored twice."""
+    store = TableStore(spark, tempfile.mkdtemp(prefix="uptake-store-"))
+    rows = spark.createDataFrame([(k, None if k % 4 == 0 else k % 4) for k in range(80)] + [(None, 1)], "k long, day int").repartition(8)
+    for _ in range(2):
+        store.append_new("s", rows, key=["k", "day"], partition_by=["day"])
+    stored = store.read_appended("s")
+    assert sorted(map(str, stored.collect())) == sorted(map(str, rows.collect()))
+    assert len(stored.inputFiles()) == 4
+
+
 def test_refresh_twice_gives_same_outputs(spark, data_root):
     src = os.path.join(data_root, "sf0.001")
     first = {r.output_name: r.row_count for r in tables.feature_adoption_refresh(spark, src).collect()}

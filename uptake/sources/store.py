usage_daily_feature_stream: write one file per day, not one per task and day

Symptom: The stream of usage rows spent far more CPU on opening, closing and listing small files than on its rows.
Evidence: Each of the tasks that append to the day-partitioned table wrote a file for every day, and reading the table back took 1731 tasks for 417,009 rows.
Fix: TableStore.append_new brings the rows of a partition together before it writes them; a partition with very many rows is still split over several tasks. The appended table of ledger_daily_counts_stream is written the same way; that query was not measured.
Effect: at 1 GB of input CPU 714 -> 299 s, shuffle 0.20 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.05 GB, longest task 53 -> 8 s, peak JVM execution memory of a task 101 -> 84 MB; at 6 GB of input CPU 891 -> 488 s, shuffle 1.06 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.28 GB, longest task 55 -> 11 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 600 -> 272 s, shuffle 0.17 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.05 GB, longest task 35 -> 7 s, peak JVM execution memory of a task 92 -> 84 MB.

@@ -319,6 +319,9 @@ class TableStore:
             batch_keys = rows.select(*key)
             again = seen.join(batch_keys, same_key(seen, batch_keys), "left_semi")
             new = rows.join(again, same_key(rows, again), "left_anti")
+        if partition_by:
+            # Else every task would write its own small file for every partition value.
+            new = new.hint("rebalance", *map(F.col, partition_by))
         writer = new.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
