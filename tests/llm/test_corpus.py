@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import math
 import random
+import re
 import tracemalloc
 
 import numpy as np
@@ -138,6 +139,18 @@ def test_benchmark_leaks(spark):
     assert {(r.doc_id, r.item_id, round(r.similarity, 3), r.first_word) for r in rows} == {(n + 1, 1, 1.0, 50), (n + 2, 1, round(25 / 27, 3), 0)}
 
 
+def test_leaks_of_repeated_ids_and_without_shuffled_texts(spark):
+    """An id on several texts is one document: where one text shares words with an item, the others are looked at too."""
+    item = words(6, 30)
+    held, shares = [*words(7, 5), *item], [*words(8, 3), *item[:5], *words(9, 40)]
+    texts = spark.createDataFrame([(5, " ".join(held)), (5, " ".join(shares)), (5, None), (6, " ".join(held)), (6, " ".join(held)), (7, " ".join(shares)), (None, " ".join(held))], "doc_id long, text string")
+    found = leaks.benchmark_leaks(texts, spark.createDataFrame([(1, " ".join(item)), (None, " ".join(item))], "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(5, 1, 1.0, 3), (6, 1, 1.0, 5)]
+    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    shuffles = re.findall(r"^\(\d+\) Exchange\b.*\nInput.*", found._jdf.queryExecution().explainString(formatted), re.M)
+    assert shuffles and not [s for s in shuffles if "text#" in s]
+
+
 def test_all_leaks_at_the_least_similarity_are_found(spark):
     items = [words(1000 + k, 31) for k in range(400)]
     # 24 of 27 shingles are left on each side: a similarity of 24 / 30.

op9_benchmark_leaks: only passages near a shared phrase are shuffled

Symptom: The search for benchmark items shuffled more than the documents' own size, and read it several times over.
Evidence: Every document's text was shuffled to meet the few documents that share five words with an item, and that join was computed anew for each later use: at 0.10 GB of documents, 128 MB of shuffle written and 354 MB read.
Fix: The words around a shared phrase are taken where it is found, stored once and used from there, so the texts are not read or joined again. The benchmark's phrases are broadcast; they do not grow with the documents.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 340 -> 299 s, shuffle 0.71 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.62 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 76 -> 102 MB; at 6 GB of input CPU 2267 -> 1557 s, shuffle 6.89 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.21 GB, longest task 44 -> 36 s, peak JVM execution memory of a task 76 -> 77 MB; with hot keys, at 0.6 GB of input CPU 226 -> 220 s, shuffle 0.22 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.19 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 76 -> 102 MB.

@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from uptake.sources.scratch import stored
+
 BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 4, 16, 4
 RADIUS = BLOCKS * BLOCK_RADIUS + BLOCKS - 1
 
@@ -56,6 +58,25 @@ def _numbered(shingles: Column) -> Column:
     return F.transform(shingles, lambda h, at: F.struct(h.alias("h"), F.size(F.filter(F.slice(shingles, 1, at + 1), lambda x: x == h)).alias("nth")))
 
 
+def _near_places(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Where texts (doc_id, all) have a shingle of an item, with the shingles around it.
+
+    A text is counted off in stretches of the item's length. `around` has the
+    stretch with the shared shingle and its neighbours, from shingle `begin` on:
+    all that a window with this shingle can cover. So no text is needed again, and
+    those that share nothing are never shuffled.
+    """
+    # Not the inner form: the planner would then filter by the size of `all`, and so compute it twice.
+    places = texts.where(F.col("doc_id").isNotNull()).select("doc_id", "all", F.posexplode_outer("all").alias("at", "shingle"))
+    # The items are few however many the documents are.
+    places = places.join(F.broadcast(known), "shingle").withColumn("stretch", F.expr("at div length"))
+    places = places.withColumn("begin", F.greatest((F.col("stretch") - 1) * F.col("length"), F.lit(0)).cast("int"))
+    return places.select(
+        "doc_id", "length", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "stretch", "begin",
+        F.slice("all", F.col("begin") + 1, 3 * F.col("length")).alias("around"),
+    ).distinct()
+
+
 def benchmark_leaks(docs: DataFrame, items: DataFrame, least: float = 0.8, size: int = 5) -> DataFrame:
     """(doc_id, item_id, similarity, first_word): items (item_id, text) that a document (doc_id, text) holds.
 
@@ -67,14 +88,13 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, least: float = 0.8, size:
     """
     item = items.select("item_id", _shingles(F.col("text"), size).alias("item_shingles")).where(F.size("item_shingles") > 0)
     known = item.select(F.size("item_shingles").alias("length"), F.posexplode("item_shingles").alias("offset", "shingle")).distinct()
-    places = docs.select("doc_id", F.posexplode(_shingles(F.col("text"), size)).alias("at", "shingle")).join(known, "shingle")
-    starts = places.groupBy("doc_id").agg(F.collect_set(F.struct(F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "length")).alias("starts"))
-    # The texts are read again for the documents with such places.
-    own = docs.select("doc_id", "text").join(starts, "doc_id").select("doc_id", "starts", _shingles(F.col("text"), size).alias("all"))
-    windows = own.select(
-        "doc_id",
-        F.explode(F.transform("starts", lambda s: F.struct(s.start.alias("start"), s.length.alias("length"), F.slice("all", s.start + 1, s.length).alias("shingles")))).alias("window"),
-    ).select("doc_id", "window.*")
+    near_places = stored(_near_places(docs.select("doc_id", _shingles(F.col("text"), size).alias("all")), known))
+    # A window that begins in one stretch shares its shingle with the item in this stretch or the next.
+    first = F.expr("start div length")
+    starts = near_places.select("doc_id", "length", "start", F.explode(F.array(first, first + 1)).alias("stretch")).distinct()
+    windows = starts.join(near_places.select("doc_id", "length", "stretch", "begin", "around").distinct(), ["doc_id", "length", "stretch"]).select(
+        "doc_id", "start", "length", F.slice("around", F.col("start") - F.col("begin") + 1, F.col("length")).alias("shingles")
+    )
     # A passage that many documents share is fingerprinted and compared once.
     windows = windows.withColumn("passage", F.xxhash64("length", "shingles"))
     passages = windows.groupBy("passage").agg(F.first("length").alias("length"), F.first("shingles").alias("shingles")).withColumn("fingerprint", _simhash(F.col("shingles")))
