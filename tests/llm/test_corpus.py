@@ -214,6 +214,29 @@ def test_vector_links_match_brute_force(spark):
     assert all(found[k].n_links <= near[k].sum() - 1 for k in range(len(x)))
 
 
+def test_near_codes_are_found_once(spark):
+    """Equal codes meet under every value they are listed by; their pairs must still be few and come from all of these."""
+    rng = random.Random(3)
+    bases = [rng.getrandbits(64) for _ in range(3)]
+    held = [bases[0]] * 30 + [base ^ sum({1 << rng.randrange(64) for _ in range(rng.randrange(14))}) for base in bases for _ in range(30)]
+    rows = [(None if k % 20 == 19 else k % 2, k, code - (1 << 64) if code >> 63 else code) for k, code in enumerate(held)]
+
+    def near(a, b):
+        apart = held[a] ^ held[b]
+        return apart.bit_count() <= vectors.RADIUS and any((apart >> 16 * k & 0xFFFF).bit_count() <= 2 for k in range(4))
+
+    expected = [(a, b) for a, b in itertools.combinations(range(len(held)), 2) if rows[a][0] is not None and rows[a][0] == rows[b][0] and near(a, b)]
+    found = vectors.near_codes(spark.createDataFrame(rows, "label int, node long, code long")).collect()
+    assert sorted(map(tuple, found)) == expected
+
+
+def test_vector_links_with_repeated_ids(spark):
+    x = np.random.default_rng(2).standard_normal((60, 64))
+    rows = [(k, (x[0] + shift).tolist(), 0) for k, shift in ((1, 0.0), (1, 0.001), (2, 0.002))] + [(100 + k, v.tolist(), 0) for k, v in enumerate(x[1:])]
+    found = vectors.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).where("vec_id < 100").collect()
+    assert sorted(map(tuple, found)) == [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False)]
+
+
 def test_ngram_scores(spark):
     texts = [*ODD, *[" ".join(words(k, 60)) for k in range(30)]]
     rows = docs(spark, texts)

op2_linked_vectors: a near pair is kept once, not under every value it shares

Symptom: With a large group of near copies among the vectors, a few tasks of the pair search ran far longer than the rest.
Evidence: Vectors with equal codes meet under 68 values, and each task wrote out all pairs of the group again: for 10,256 vectors, 29.8 million pairs (248 MB) were shuffled to find 0.5 million. The longest task took 0.78 s, 24 times the median.
Fix: A pair is kept under one of the values where it meets. For equal codes the pair's hash chooses it, so the pairs of a large group come from many tasks.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 294 -> 296 s, shuffle 0.43 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 135 -> 134 MB; at 6 GB of input CPU 1566 -> 1047 s, shuffle 10.08 -> 7.98 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 31 -> 11 s, peak JVM execution memory of a task 805 -> 336 MB; with hot keys, at 0.6 GB of input CPU 1244 -> 1016 s, shuffle 1.18 -> 1.18 GB, spill 3.99 -> 3.80 GB, read 0.36 -> 0.36 GB, longest task 98 -> 64 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -19,6 +19,8 @@ from uptake.operators.graph import connected_components
 from uptake.sources.scratch import stored
 
 BITS, BLOCKS, BLOCK_BITS = 64, 4, 16
+#: By which a block is changed to list a vector: in no bit, or in one.
+FLIPS = [0, *(1 << k for k in range(BLOCK_BITS))]
 #: Bits in which the codes of a pair may differ. A cosine of 0.93 is an angle of 22 degrees: 8 bits of 64 on average.
 RADIUS = 20
 
@@ -52,6 +54,37 @@ def codes(vectors: Column, centre: np.ndarray, rotation: np.ndarray) -> Column:
     return F.arrow_udf(code, "bigint")(vectors)
 
 
+def _block(code: str, k: Column | int) -> Column:
+    """Block `k` of a code."""
+    return F.call_function("shiftrightunsigned", F.col(code), F.lit(BLOCK_BITS) * k).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
+
+
+def _counts_here() -> Column:
+    """Whether a pair (node, other) counts under the `value` of `block` where it has met.
+
+    Near codes meet under up to 17 values of each block; one of them is enough. It
+    is in the first block that differs in at most two bits. If this block is equal,
+    the pair's hash says which flipped bit counts: a large group of near copies
+    meets everywhere, and its pairs should not all come from one task.
+    """
+    apart = [F.bit_count(_block("code", k).bitwiseXOR(_block("other_code", k))) for k in range(BLOCKS)]
+    first = F.coalesce(*[F.when(bits <= 2, F.lit(k)) for k, bits in enumerate(apart)])
+    flip, other_flip = (_block(code, F.col("block")).bitwiseXOR(F.col("value")) for code in ("code", "other_code"))
+    chosen = F.get(F.lit(FLIPS), F.pmod(F.xxhash64("node", "other"), F.lit(len(FLIPS))).cast("int"))
+    return (F.col("block") == first) & ((flip < other_flip) | ((flip == other_flip) & (flip == chosen)))
+
+
+def near_codes(coded: DataFrame) -> DataFrame:
+    """(node, other) for each two rows of `coded` (label, node, code) with one label and near codes, once."""
+    blocks = F.array(*[F.struct(F.lit(k).alias("block"), _block("code", k).alias("value")) for k in range(BLOCKS)])
+    listed = coded.select("label", "node", "code", F.explode(blocks).alias("b")).select(
+        "label", "node", "code", "b.block", F.explode(F.transform(F.lit(FLIPS), lambda f: f.bitwiseXOR(F.col("b.value")))).alias("value")
+    )
+    other = listed.select("label", "block", "value", F.col("node").alias("other"), F.col("code").alias("other_code"))
+    near = F.bit_count(F.col("code").bitwiseXOR(F.col("other_code"))) <= RADIUS
+    return listed.join(other, ["label", "block", "value"]).where((F.col("node") < F.col("other")) & near & _counts_here()).select("node", "other")
+
+
 def _cosine(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(np.einsum("ij,ij->i", _matrix(a), _matrix(b)))
 
@@ -75,16 +108,7 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     if nodes.isEmpty():
         return alone
     coded = stored(nodes.withColumn("code", codes(F.col("embedding"), *fit_rotation(nodes))))
-    flips = F.lit([0, *(1 << k for k in range(BLOCK_BITS))])
-    blocks = F.array(*[
-        F.struct(F.lit(k).alias("block"), F.shiftrightunsigned("code", BLOCK_BITS * k).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)).alias("value")) for k in range(BLOCKS)
-    ])
-    listed = coded.select("label", "node", "code", F.explode(blocks).alias("b")).select(
-        "label", "node", "code", "b.block", F.explode(F.transform(flips, lambda f: f.bitwiseXOR(F.col("b.value")))).alias("value")
-    )
-    other = listed.select("label", "block", "value", F.col("node").alias("other"), F.col("code").alias("other_code"))
-    near = F.bit_count(F.col("code").bitwiseXOR(F.col("other_code"))) <= RADIUS
-    pairs = listed.join(other, ["label", "block", "value"]).where((F.col("node") < F.col("other")) & near).select("node", "other").distinct()
+    pairs = near_codes(coded).distinct()
     cosine = F.arrow_udf(_cosine, "double")
     a = coded.select("node", F.col("embedding").alias("a"), F.col("copies").alias("copies_a"))
     b = coded.select(F.col("node").alias("other"), F.col("embedding").alias("b"), F.col("copies").alias("copies_b"))
